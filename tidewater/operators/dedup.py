@@ -35,6 +35,22 @@ def rank_versions(
     return df.withColumn(out, F.row_number().over(w).cast("bigint"))
 
 
+def version_sort_key(order_by: str, tiebreak: Sequence[str], newest_first: bool = True) -> Column:
+    """A struct whose ascending order is the version order (min = the chosen version).
+
+    ``order_by`` (a timestamp) comes first, newest or oldest first, NULL last; then each
+    tie-break column ascending with NULLs last.  Used with ``min_by`` so a version can be
+    picked in an aggregate, which combines rows map-side before the shuffle.
+    """
+    t = F.col(order_by)
+    # Microseconds since the epoch, computed on wall-clock values (no session zone).
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
+    parts = [t.isNull().alias("o_null"), (-micros if newest_first else micros).alias("o_val")]
+    for i, c in enumerate(tiebreak):
+        parts += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
+    return F.struct(*parts)
+
+
 def keep_latest(
     df: DataFrame,
     keys: Sequence[str],
