@@ -41,13 +41,15 @@ def stage_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     return layers.staging.read(spark)
 
 
-STAGED_TRIPS_SQL = f"""
+def staged_sql(start: str, end: str) -> str:
+    """Staging of ``ingested_trips`` for ``[start, end)`` in SQL."""
+    return f"""
 WITH kept AS (
   SELECT *, row_number() OVER (
       PARTITION BY pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id, fare_amount
       ORDER BY extracted_at DESC NULLS LAST, {_order_sql(STAGE_TIEBREAK)}) AS rn
   FROM (SELECT * REPLACE (CAST(passenger_count AS BIGINT) AS passenger_count) FROM ingested_trips)
-  WHERE pickup_datetime >= TIMESTAMP '{SPAN_START}' AND pickup_datetime < TIMESTAMP '{SPAN_END}'
+  WHERE pickup_datetime >= TIMESTAMP '{start}' AND pickup_datetime < TIMESTAMP '{end}'
     AND dropoff_datetime IS NOT NULL AND fare_amount >= 0 AND NOT isnan(fare_amount)
 )
 SELECT k.vendor_id, k.pickup_datetime, k.dropoff_datetime, k.passenger_count, k.trip_distance,
@@ -60,6 +62,9 @@ WHERE k.rn = 1
 """
 
 
+STAGED_TRIPS_SQL = staged_sql(SPAN_START, SPAN_END)
+
+
 def daily_trip_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Roll the stored staging table up into a fresh report table for the report window."""
     layers = Layers.fresh(spark)

@@ -29,6 +29,11 @@ class WriteRefused(ValueError):
 # ---------------------------------------------------------------------------- helpers
 
 
+def _refresh(spark: SparkSession, table: ParquetTable) -> None:
+    """Drop cached file listings of the table so views and later scans see the new files."""
+    spark.catalog.refreshByPath(table.path)
+
+
 def _read_for_rewrite(spark: SparkSession, table: ParquetTable) -> DataFrame | None:
     if not table.exists(spark):
         return None
@@ -89,6 +94,7 @@ def _publish_partitions(
     if not table.exists(spark):
         _create_empty(spark, table)
     remove_own_scratch(spark, scratch)
+    _refresh(spark, table)
 
 
 def _rewrite_whole(spark: SparkSession, table: ParquetTable, rows: DataFrame) -> None:
@@ -109,6 +115,7 @@ def _overwrite(table: ParquetTable, df: DataFrame) -> None:
     spark = df.sparkSession
     if table.partitioned and not _listed_partitions(spark, table.path, table.partition_col):
         _create_empty(spark, table)
+    _refresh(spark, table)
 
 
 def _create_empty(spark: SparkSession, table: ParquetTable) -> None:
@@ -150,6 +157,7 @@ def append(df: DataFrame, table: ParquetTable) -> None:
     if table.partitioned:
         writer = writer.partitionBy(table.partition_col)
     writer.parquet(table.path)
+    _refresh(spark, table)
 
 
 def create_replace(df: DataFrame, table: ParquetTable) -> None:
@@ -272,10 +280,11 @@ def merge(df: DataFrame, table: ParquetTable, keys: Sequence[str]) -> None:
 def create_view(spark: SparkSession, name: str, sql: str, store_at: str | None = None) -> DataFrame:
     """Define ``name`` as a view over ``sql``, so its rows follow the tables it reads.
 
-    The definition is registered in the session catalog and, when ``store_at`` is given,
-    saved there as text so another session can re-create it.
+    The definition is stored in the catalog as SQL text and resolved again on every
+    read, so new files of the tables it scans show up.  When ``store_at`` is given the
+    definition is also saved there, so another session can re-create it.
     """
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {sql}")
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {sql}")
     if store_at is not None:
         spark.createDataFrame([(name, sql)], "name string, definition string").coalesce(1).write.mode(
             "overwrite"
