@@ -41,14 +41,14 @@ def stage_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     return layers.staging.read(spark)
 
 
-def staged_sql(start: str, end: str) -> str:
-    """Staging of ``ingested_trips`` for ``[start, end)`` in SQL."""
+def staged_sql(start: str, end: str, source: str = "ingested_trips") -> str:
+    """Staging of ``source`` (a table name or parenthesised query) for ``[start, end)`` in SQL."""
     return f"""
 WITH kept AS (
   SELECT *, row_number() OVER (
       PARTITION BY pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id, fare_amount
       ORDER BY extracted_at DESC NULLS LAST, {_order_sql(STAGE_TIEBREAK)}) AS rn
-  FROM (SELECT * REPLACE (CAST(passenger_count AS BIGINT) AS passenger_count) FROM ingested_trips)
+  FROM (SELECT * REPLACE (CAST(passenger_count AS BIGINT) AS passenger_count) FROM {source})
   WHERE pickup_datetime >= TIMESTAMP '{start}' AND pickup_datetime < TIMESTAMP '{end}'
     AND dropoff_datetime IS NOT NULL AND fare_amount >= 0 AND NOT isnan(fare_amount)
 )

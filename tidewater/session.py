@@ -30,9 +30,8 @@ def work_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at storage shared by all executors"
         )
     root = tempfile.mkdtemp(prefix="tidewater-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_location(spark: SparkSession, name: str) -> str:
