@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +131,23 @@ def _create_empty(spark: SparkSession, table: ParquetTable) -> None:
         empty.write.mode("overwrite").parquet(table.path)
 
 
+@contextmanager
+def _materialized_batch(table: ParquetTable, df: DataFrame):
+    """The conformed batch, written once to scratch and read back.
+
+    Validation, the partition list and the rewrite all read this copy, so the batch's
+    upstream plan (a staging query, say) runs once, and a retried task re-reads files
+    instead of recomputing it.
+    """
+    spark = df.sparkSession
+    scratch = new_location(spark, "batch")
+    table.conform(df).write.mode("errorifexists").parquet(scratch)
+    try:
+        yield spark.read.parquet(scratch)
+    finally:
+        remove_own_scratch(spark, scratch)
+
+
 def _batch_months(table: ParquetTable, batch: DataFrame) -> list[dt.date | None]:
     """Distinct partition values of a batch; one row per month, so the list stays small."""
     rows = table.with_partition(batch).select(table.partition_col).distinct().collect()
@@ -197,9 +215,12 @@ def replace_window(
         for b in (s, e):
             if b.time() != dt.time(0):
                 raise WriteRefused(f"date window bounds must be midnight, got {b}")
-    key_ts = F.col(key).cast("timestamp_ntz")
-    inside = in_window(key_ts, s, e)
-    batch = table.conform(df)
+    with _materialized_batch(table, df) as batch:
+        _replace_window(spark, batch, table, key, s, e)
+
+
+def _replace_window(spark, batch, table, key, s, e) -> None:
+    inside = in_window(F.col(key).cast("timestamp_ntz"), s, e)
     if batch.where(~inside | F.col(key).isNull()).limit(1).count():
         raise WriteRefused(f"batch has rows with {key} outside [{s}, {e})")
     if not table.partitioned:
@@ -225,8 +246,11 @@ def delete_insert(df: DataFrame, table: ParquetTable, key: str) -> None:
     Keys match NULL-safely.  Batch repeats are kept.  When the table is partitioned by
     the month of ``key`` only the batch's months are rewritten.
     """
-    spark = df.sparkSession
-    batch = table.conform(df)
+    with _materialized_batch(table, df) as batch:
+        _delete_insert(df.sparkSession, batch, table, key)
+
+
+def _delete_insert(spark, batch, table, key) -> None:
     keys = batch.select(key).distinct()
     old = _read_for_rewrite(spark, table)
     if table.partitioned and table.partition_of == key:
@@ -253,8 +277,11 @@ def merge(df: DataFrame, table: ParquetTable, keys: Sequence[str]) -> None:
     When the partition column derives from a key column only the batch's months are
     rewritten; otherwise the whole table is.
     """
-    spark = df.sparkSession
-    batch = table.conform(df)
+    with _materialized_batch(table, df) as batch:
+        _merge(df.sparkSession, batch, table, keys)
+
+
+def _merge(spark, batch, table, keys) -> None:
     repeated = batch.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
     if repeated:
         raise WriteRefused(f"batch holds a key of {tuple(keys)} more than once")
