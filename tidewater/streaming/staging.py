@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.dedup import version_sort_key
 from tidewater.operators.enrich import bounded_broadcast, enrich
 from tidewater.plans.layers import Layers, load_seed
+from tidewater.plans.staging_jobs import STAGED_TRIPS_SQL, report_sql
 from tidewater.plans.tripschema import SPAN_END, SPAN_START, STAGED_NAMES, TRIP_KEY, UNKNOWN_PAYMENT
 from tidewater.plans.trips import STAGE_TIEBREAK, stageable, trips_report
 from tidewater.functions.values import nan_to_null
@@ -100,3 +101,9 @@ def stream_daily_report_job(spark: SparkSession, folder: str) -> DataFrame:
         spark, table_path(folder, "ingested_trips"), layers, new_location(spark, "streams/report"), with_report=True
     )
     return layers.report.read(spark)
+
+
+# The stream's end state equals batch staging of the span, and its report the daily
+# report over that staging.
+STREAM_STAGE_LATEST_SQL = STAGED_TRIPS_SQL
+STREAM_DAILY_REPORT_SQL = report_sql(f"({STAGED_TRIPS_SQL})")
