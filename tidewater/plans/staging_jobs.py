@@ -9,12 +9,18 @@ tests run them on DuckDB as an independent check.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.bounds import in_window
+from tidewater.operators.dedup import keep_latest
+from tidewater.session import materialize
+
 from tidewater.operators.dedup import rank_versions
 from tidewater.operators.enrich import enrich
-from tidewater.plans.layers import Layers, load_seed, run_report, run_staging
+from tidewater.plans.layers import Layers, run_report, run_staging
 from tidewater.plans.tripschema import RAW_NAMES, SPAN_END, SPAN_START, TRIP_KEY, UNKNOWN_PAYMENT
 from tidewater.plans.trips import STAGE_TIEBREAK, stageable, trips_report
 from tidewater.sinks.table import ParquetTable
@@ -35,8 +41,10 @@ def _order_sql(cols) -> str:
 
 def stage_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the whole span of ``ingested_trips`` into a fresh staging table and check it."""
-    layers = Layers.fresh(spark, ingestion_path=table_path(folder, "ingested_trips"))
-    load_seed(spark, layers, read_table(spark, folder, "payment_types"))
+    layers = replace(
+        Layers.fresh(spark, ingestion_path=table_path(folder, "ingested_trips")),
+        lookup=ParquetTable(table_path(folder, "payment_types")),
+    )
     run_staging(spark, layers, SPAN_START, SPAN_END)
     return layers.staging.read(spark)
 
@@ -67,14 +75,7 @@ STAGED_TRIPS_SQL = staged_sql(SPAN_START, SPAN_END)
 
 def daily_trip_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Roll the stored staging table up into a fresh report table for the report window."""
-    layers = Layers.fresh(spark)
-    layers = type(layers)(
-        ingestion=layers.ingestion,
-        lookup=layers.lookup,
-        staging=ParquetTable(table_path(folder, "staged_trips")),
-        report=layers.report,
-        check_results=layers.check_results,
-    )
+    layers = replace(Layers.fresh(spark), staging=ParquetTable(table_path(folder, "staged_trips")))
     run_report(spark, layers, REPORT_START, REPORT_END)
     return layers.report.read(spark)
 
@@ -118,8 +119,6 @@ WHERE pickup_datetime >= TIMESTAMP '{SPAN_START}' AND pickup_datetime < TIMESTAM
 
 def dedup_latest_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     """The newest loaded version of every trip key across the whole ingestion table."""
-    from tidewater.operators.dedup import keep_latest
-
     raw = read_table(spark, folder, "ingested_trips")
     return keep_latest(raw, TRIP_KEY, "extracted_at", RAW_TIEBREAK).select(*raw.columns)
 
@@ -174,8 +173,6 @@ def staging_rejects(raw: DataFrame, start, end) -> DataFrame:
     exact copies of the kept row included).  Staged rows plus rejects equal the input.
     """
     pickup, dropoff, fare = F.col("pickup_datetime"), F.col("dropoff_datetime"), F.col("fare_amount")
-    from tidewater.functions.bounds import in_window
-
     filter_reason = (
         F.when(pickup.isNull(), "no_pickup")
         .when(~in_window(pickup, start, end), "outside_window")
@@ -197,8 +194,6 @@ def staging_rejects(raw: DataFrame, start, end) -> DataFrame:
 
 def staging_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine table of ingested rows that staging the span does not keep."""
-    from tidewater.session import materialize
-
     rejects = staging_rejects(read_table(spark, folder, "ingested_trips"), SPAN_START, SPAN_END)
     return materialize(rejects, "staging_rejects")
 

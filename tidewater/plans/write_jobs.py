@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.bounds import in_window
 from tidewater.functions.keys import null_safe_match
-from tidewater.plans.layers import Layers, load_seed
+from tidewater.plans.layers import Layers
 from tidewater.plans.staging_jobs import report_sql, staged_sql
 from tidewater.plans.tripschema import SPAN_END, SPAN_START, STAGED_NAMES, TRIP_KEY
 from tidewater.plans.trips import stage_trips, trips_report
@@ -29,8 +29,10 @@ BATCH_END = "2024-02-01"
 
 def _layers_with_stored_staging(spark: SparkSession, folder: str) -> Layers:
     """Fresh layers whose staging table starts as a copy of the stored staging table."""
-    layers = Layers.fresh(spark, ingestion_path=table_path(folder, "ingested_trips"))
-    load_seed(spark, layers, read_table(spark, folder, "payment_types"))
+    layers = replace(
+        Layers.fresh(spark, ingestion_path=table_path(folder, "ingested_trips")),
+        lookup=ParquetTable(table_path(folder, "payment_types")),
+    )
     writes.create_replace(read_table(spark, folder, "staged_trips"), layers.staging)
     return layers
 
@@ -240,9 +242,11 @@ def rerun_window_diff(target: DataFrame, batch: DataFrame, start, end) -> DataFr
 
 def rerun_window_diff_job(spark: SparkSession, folder: str) -> DataFrame:
     """Preview of rerunning January 2024 against the stored staging table."""
-    layers = replace(Layers.fresh(spark, ingestion_path=table_path(folder, "ingested_trips")),
-                     staging=ParquetTable(table_path(folder, "staged_trips")))
-    load_seed(spark, layers, read_table(spark, folder, "payment_types"))
+    layers = replace(
+        Layers.fresh(spark, ingestion_path=table_path(folder, "ingested_trips")),
+        lookup=ParquetTable(table_path(folder, "payment_types")),
+        staging=ParquetTable(table_path(folder, "staged_trips")),
+    )
     return rerun_window_diff(layers.staging.read(spark), _batch(spark, layers), BATCH_START, BATCH_END)
 
 

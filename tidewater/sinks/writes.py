@@ -74,13 +74,24 @@ def _publish_partitions(
     table: ParquetTable,
     rows: DataFrame,
     months: Sequence[dt.date | None],
+    reads_target: bool = True,
 ) -> None:
-    """Replace partitions ``months`` of ``table`` with ``rows`` (which carry the partition column)."""
-    scratch = new_location(spark, "scratch")
-    rows.write.mode("errorifexists").partitionBy(table.partition_col).parquet(scratch)
-    written = _listed_partitions(spark, scratch, table.partition_col)
-    if written:
-        staged = spark.read.parquet(scratch)
+    """Replace partitions ``months`` of ``table`` with ``rows`` (which carry the partition column).
+
+    When ``rows`` reads the target's own files they are first written to scratch, so the
+    overwrite never reads what it replaces; when the target holds none of ``months``
+    (``reads_target`` false) the rows go straight to the table.
+    """
+    scratch = None
+    if reads_target:
+        scratch = new_location(spark, "scratch")
+        rows.write.mode("errorifexists").partitionBy(table.partition_col).parquet(scratch)
+        written = _listed_partitions(spark, scratch, table.partition_col)
+        staged = spark.read.parquet(scratch) if written else None
+    else:
+        staged = rows
+        written = None
+    if staged is not None:
         if table.columns is not None:
             staged = staged.select(*table.names, table.partition_col)
         (
@@ -89,15 +100,24 @@ def _publish_partitions(
             .partitionBy(table.partition_col)
             .parquet(table.path)
         )
-    for month in set(months) - written:
-        if table.exists(spark) and month in _listed_partitions(spark, table.path, table.partition_col):
+    if reads_target:
+        present = _listed_partitions(spark, table.path, table.partition_col) if table.exists(spark) else set()
+        for month in (set(months) - written) & present:
             table.empty(spark).write.mode("overwrite").parquet(table.partition_path(month))
     if not table.exists(spark):
         _create_empty(spark, table)
-    remove_own_scratch(spark, scratch)
+    if scratch is not None:
+        remove_own_scratch(spark, scratch)
     _refresh(spark, table)
 
 
+def _touches_stored(spark: SparkSession, table: ParquetTable, months: Sequence[dt.date | None]) -> bool:
+    """Whether the table already has any of ``months`` (a directory listing, no data read)."""
+    if not table.exists(spark):
+        return False
+    return bool(_listed_partitions(spark, table.path, table.partition_col) & set(months))
+
+
 def _rewrite_whole(spark: SparkSession, table: ParquetTable, rows: DataFrame) -> None:
     """Replace every row of ``table`` with ``rows``, staging through scratch first."""
     scratch = new_location(spark, "scratch")
@@ -231,13 +251,14 @@ def _replace_window(spark, batch, table, key, s, e) -> None:
         return
     months = months_of_window(s, e)
     new_rows = table.with_partition(batch)
-    old = _read_for_rewrite(spark, table)
-    if old is not None:
+    touches = _touches_stored(spark, table, months)
+    if touches:
+        old = _read_for_rewrite(spark, table)
         kept = old.where(_month_filter(table, months)).where(
             ~in_window(F.col(key).cast("timestamp_ntz"), s, e) | F.col(key).isNull()
         )
         new_rows = kept.unionByName(new_rows)
-    _publish_partitions(spark, table, new_rows, months)
+    _publish_partitions(spark, table, new_rows, months, reads_target=touches)
 
 
 def delete_insert(df: DataFrame, table: ParquetTable, key: str) -> None:
@@ -256,11 +277,12 @@ def _delete_insert(spark, batch, table, key) -> None:
     if table.partitioned and table.partition_of == key:
         months = _batch_months(table, batch)
         new_rows = table.with_partition(batch)
-        if old is not None:
+        touches = _touches_stored(spark, table, months)
+        if touches:
             scope = old.where(_month_filter(table, months))
             kept = scope.join(keys, null_safe_match(scope, keys, [key]), "left_anti")
             new_rows = kept.unionByName(new_rows)
-        _publish_partitions(spark, table, new_rows, months)
+        _publish_partitions(spark, table, new_rows, months, reads_target=touches)
         return
     rows = batch
     if old is not None:
@@ -290,11 +312,12 @@ def _merge(spark, batch, table, keys) -> None:
     if table.partitioned and table.partition_of in keys:
         months = _batch_months(table, batch)
         new_rows = table.with_partition(batch)
-        if old is not None:
+        touches = _touches_stored(spark, table, months)
+        if touches:
             scope = old.where(_month_filter(table, months))
             kept = scope.join(batch_keys, null_safe_match(scope, batch_keys, keys), "left_anti")
             new_rows = kept.unionByName(new_rows)
-        _publish_partitions(spark, table, new_rows, months)
+        _publish_partitions(spark, table, new_rows, months, reads_target=touches)
         return
     rows = batch
     if old is not None:
