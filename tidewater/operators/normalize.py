@@ -85,3 +85,35 @@ def union_drifting(dfs: Sequence[DataFrame]) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d, allowMissingColumns=True)
     return out
+
+
+def normalised_columns(schema, layout, renames: Mapping[str, str], extra: Mapping[str, object]) -> list:
+    """One projection doing all of the steps above, planned from ``schema`` alone.
+
+    Case twins are merged (lower-case twin first), names renamed by exact match and
+    lower-cased, NaN turned into NULL in floating-point columns, ``extra`` columns (such
+    as provenance literals) added, and the result laid out as ``layout`` followed by any
+    undeclared source columns.
+    """
+    fields = {f.name: f for f in schema.fields}
+    groups: dict[str, list[str]] = {}
+    for name in fields:
+        groups.setdefault(name.lower(), []).append(name)
+    exprs: dict[str, object] = {}
+    for key, names in groups.items():
+        ordered = sorted(names, key=lambda n: (n != key, names.index(n)))
+        cols = []
+        for n in ordered:
+            c = F.col(f"`{n}`")
+            if isinstance(fields[n].dataType, (DoubleType, FloatType)):
+                c = nan_to_null(c)
+            cols.append(c)
+        expr = cols[0] if len(cols) == 1 else F.coalesce(*cols)
+        target = renames.get(ordered[0], ordered[0]).lower()
+        exprs[target] = expr
+    for name, col in extra.items():
+        exprs[name] = col
+    declared = [n for n, _ in layout]
+    out = [exprs[n].alias(n) if n in exprs else F.lit(None).cast(t).alias(n) for n, t in layout]
+    out += [c.alias(n) for n, c in exprs.items() if n not in declared]
+    return out

@@ -18,14 +18,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.bounds import as_naive, parse_bound
 from tidewater.functions.values import nan_to_null
 from tidewater.operators.checks import run_checks
-from tidewater.operators.normalize import (
-    add_provenance,
-    coalesce_case_twins,
-    lowercase_columns,
-    nan_to_null_all,
-    rename_columns,
-    to_layout,
-)
+from tidewater.operators.normalize import normalised_columns
 from tidewater.plans.layers import LOOKUP_CHECKS, Layers, load_seed
 from tidewater.plans.tripschema import DECLARED_RAW, RAW_COLUMNS, RAW_NAMES, SOURCE_RENAMES
 from tidewater.session import new_location, work_root
@@ -46,15 +39,16 @@ def load_time(run_time, position: int) -> dt.datetime:
 
 
 def normalise_source(df: DataFrame, src: SourceFile, run_time) -> DataFrame:
-    """Case twins, exact renames, lower-case names, NaN to NULL, then provenance."""
-    df = lowercase_columns(rename_columns(coalesce_case_twins(df), SOURCE_RENAMES))
-    df = nan_to_null_all(df)
-    df = add_provenance(
-        df,
-        {"taxi_type": src.taxi_type, "extracted_at": load_time(run_time, src.position).isoformat(sep=" ")},
-        {"taxi_type": "string", "extracted_at": "timestamp_ntz"},
-    )
-    return to_layout(df, RAW_LAYOUT)
+    """Case twins, exact renames, lower-case names, NaN to NULL, then provenance.
+
+    The whole normalisation is planned from the source schema and applied as a single
+    projection, so it fuses into the scan and costs one analysis pass per file.
+    """
+    provenance = {
+        "taxi_type": F.lit(src.taxi_type),
+        "extracted_at": F.lit(load_time(run_time, src.position).isoformat(sep=" ")).cast("timestamp_ntz"),
+    }
+    return df.select(*normalised_columns(df.schema, RAW_LAYOUT, SOURCE_RENAMES, provenance))
 
 
 def _case_sensitive(spark: SparkSession) -> SparkSession:

@@ -11,6 +11,7 @@ appended to ``quality/check_results``.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,11 +96,40 @@ class Layers:
         return self.ingestion.read_months(spark, start, end)
 
 
+_PENDING: dict[str, list] = {}
+
+
+@contextmanager
+def batched_check_results(spark: SparkSession, layers: Layers):
+    """Collect check results of a run in memory and store them with one write at the end.
+
+    A long run (a backfill, a replay of many requests) otherwise pays one small append
+    per layer; the results are also stored if the run stops with an error.
+    """
+    key = layers.check_results.path
+    outer = key in _PENDING
+    _PENDING.setdefault(key, [])
+    try:
+        yield
+    finally:
+        if not outer:
+            rows = _PENDING.pop(key)
+            if rows:
+                writes.append(spark.createDataFrame(rows, _RESULT_DDL), layers.check_results)
+
+
+_RESULT_DDL = "table_name string, check_name string, column_name string, violations bigint, passed boolean, checked_at timestamp_ntz"
+
+
 def record_checks(spark: SparkSession, layers: Layers, results: DataFrame) -> list:
     """Store check results and return them as rows (one small row per check)."""
     stamped = results.withColumn("checked_at", F.localtimestamp())
     rows = stamped.collect()
-    writes.append(spark.createDataFrame(rows, stamped.schema), layers.check_results)
+    pending = _PENDING.get(layers.check_results.path)
+    if pending is not None:
+        pending.extend(rows)
+    else:
+        writes.append(spark.createDataFrame(rows, _RESULT_DDL), layers.check_results)
     return rows
 
 
@@ -185,11 +215,12 @@ def run_window(
     """
     order = ["ingestion", "staging", "reports"]
     first = order.index(from_layer) if from_layer else 0
-    if first <= 0 or not layers.lookup.exists(spark):
-        load_seed(spark, layers, seed, stop_on_failure)
-    if first <= 1:
-        run_staging(spark, layers, start, end, full_refresh, stop_on_failure)
-    run_report(spark, layers, start, end, full_refresh, stop_on_failure)
+    with batched_check_results(spark, layers):
+        if first <= 0 or not layers.lookup.exists(spark):
+            load_seed(spark, layers, seed, stop_on_failure)
+        if first <= 1:
+            run_staging(spark, layers, start, end, full_refresh, stop_on_failure)
+        run_report(spark, layers, start, end, full_refresh, stop_on_failure)
     s, e = report_days(start, end)
     rep = layers.report.read(spark)
     return rep.where((F.col("pickup_date") >= F.lit(s.date())) & (F.col("pickup_date") < F.lit(e.date())))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans.ingest import ingest_files, parse_run_windows
-from tidewater.plans.layers import Layers, load_seed, run_report, run_staging
+from tidewater.plans.layers import Layers, batched_check_results, load_seed, run_report, run_staging
 from tidewater.session import new_location
 from tidewater.sinks import writes
 from tidewater.sinks.table import ParquetTable
@@ -47,8 +47,9 @@ def run_requests(
     for r in month_manifest(requests).collect():
         files.setdefault(r.run_id, []).append((r.seq, r.taxi_type, r.file_name))
     log = []
-    for req in plan:
-        log.append(_run_one(spark, req, sorted(files.get(req.run_id, [])), layers, seed, landing))
+    with batched_check_results(spark, layers):
+        for req in plan:
+            log.append(_run_one(spark, req, sorted(files.get(req.run_id, [])), layers, seed, landing))
     return spark.createDataFrame(log, RUN_LOG_SCHEMA)
 
 

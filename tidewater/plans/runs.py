@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.bounds import as_naive
 from tidewater.plans.ingest import INGEST_RUN_TIME, feed_sources, ingest_files, ingest_sql
-from tidewater.plans.layers import Layers, load_seed, run_report, run_staging, run_window
+from tidewater.plans.layers import Layers, batched_check_results, load_seed, run_report, run_staging, run_window
 from tidewater.plans.staging_jobs import report_sql, staged_sql
 from tidewater.plans.tripschema import SPAN_END, SPAN_START, TRIP_KEY
 from tidewater.plans.trips import stage_trips
@@ -102,8 +102,9 @@ def backfill(
         step = f"{s.isoformat()}/{e.isoformat()}"
         if step in done:
             continue
-        run_staging(spark, layers, s, e)
-        run_report(spark, layers, s, e)
+        with batched_check_results(spark, layers):
+            run_staging(spark, layers, s, e)
+            run_report(spark, layers, s, e)
         log.mark(spark, step)
 
 

@@ -14,13 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.normalize import (
-    coalesce_case_twins,
-    lowercase_columns,
-    nan_to_null_all,
-    rename_columns,
-    to_layout,
-)
+from tidewater.operators.normalize import normalised_columns
 from tidewater.plans.ingest import RAW_LAYOUT
 from tidewater.plans.layers import Layers
 from tidewater.plans.tripschema import RAW_NAMES, SOURCE_RENAMES
@@ -32,15 +26,12 @@ from tidewater.streaming.common import read_stream, run_available, wall_clock
 def normalised_stream(spark: SparkSession, path: str, taxi_type: str) -> DataFrame:
     """One feed's file stream in the ingestion layout, stamped with batch time."""
     df = read_stream(spark, path)
-    df = nan_to_null_all(lowercase_columns(rename_columns(coalesce_case_twins(df), SOURCE_RENAMES)))
-    df = df.withColumns(
-        {
-            "taxi_type": F.lit(taxi_type),
-            # current_timestamp() is fixed per micro-batch in a stream: the batch's time.
-            "extracted_at": wall_clock(F.current_timestamp()),
-        }
-    )
-    return to_layout(df, RAW_LAYOUT)
+    extra = {
+        "taxi_type": F.lit(taxi_type),
+        # current_timestamp() is fixed per micro-batch in a stream: the batch's time.
+        "extracted_at": wall_clock(F.current_timestamp()),
+    }
+    return df.select(*normalised_columns(df.schema, RAW_LAYOUT, SOURCE_RENAMES, extra))
 
 
 def ingest_stream(
