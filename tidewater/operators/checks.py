@@ -125,3 +125,15 @@ def key_surplus(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
         .where(F.col("copies") > 1)
     )
+
+
+def scalar_sql_check(spark, table_name: str, name: str, sql: str, expected) -> DataFrame:
+    """A custom check stated as SQL returning one value, which must equal ``expected``.
+
+    The comparison is NULL-safe.  One result row in the shape of :func:`run_checks`.
+    """
+    value = spark.sql(sql).first()[0]
+    passed = value == expected if value is not None and expected is not None else value is expected
+    return spark.createDataFrame(
+        [(table_name, "custom", name, None if value is None else int(value), bool(passed))], CHECK_RESULT_SCHEMA
+    )

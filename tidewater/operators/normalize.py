@@ -117,3 +117,18 @@ def normalised_columns(schema, layout, renames: Mapping[str, str], extra: Mappin
     out = [exprs[n].alias(n) if n in exprs else F.lit(None).cast(t).alias(n) for n, t in layout]
     out += [c.alias(n) for n, c in exprs.items() if n not in declared]
     return out
+
+
+def conform(df: DataFrame, spec: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Select declared ``(name, type, description)`` columns in order, cast, described.
+
+    Descriptions travel as column metadata (``comment``), so they are kept in Parquet
+    footers and shown by :func:`describe`.
+    """
+    return df.select(*[F.col(n).cast(t).alias(n, metadata={"comment": d}) for n, t, d in spec])
+
+
+def describe(df: DataFrame) -> DataFrame:
+    """``(column, type, description)`` for every column, from the schema and its metadata."""
+    rows = [(f.name, f.dataType.simpleString(), f.metadata.get("comment")) for f in df.schema.fields]
+    return df.sparkSession.createDataFrame(rows, "column string, type string, description string")
