@@ -20,6 +20,7 @@ EXACT = [
     ("late_rows_by_month_job", "LATE_ROWS_BY_MONTH_SQL"),
     ("cross_type_key_collisions_job", "CROSS_TYPE_KEY_COLLISIONS_SQL"),
     ("reload_corrections_job", "RELOAD_CORRECTIONS_SQL"),
+    ("zone_daily_activity_job", "ZONE_DAILY_ACTIVITY_SQL"),
 ]
 
 

@@ -531,3 +531,32 @@ def approx_fare_quantiles_daily(staged: DataFrame, accuracy: int = 10_000) -> Da
 
 def approx_fare_quantiles_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_fare_quantiles_daily(read_table(spark, folder, "staged_trips"))
+
+
+# ---------------------------------------------------------------------------- zones
+
+
+def zone_daily_activity(staged: DataFrame) -> DataFrame:
+    """Trips, revenue and mean distance per pickup day and pickup zone.
+
+    A few zones (airports) hold a large share of trips; the partial aggregate folds
+    them map-side, so each zone-day reaches the shuffle as one row per map task.
+    """
+    return staged.groupBy(
+        F.col("pickup_datetime").cast("date").alias("pickup_date"), "pickup_location_id"
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.avg("trip_distance").alias("avg_distance"),
+    )
+
+
+def zone_daily_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return zone_daily_activity(read_table(spark, folder, "staged_trips"))
+
+
+ZONE_DAILY_ACTIVITY_SQL = """
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, pickup_location_id, CAST(COUNT(*) AS BIGINT) AS trips,
+       SUM(total_amount) AS revenue, AVG(trip_distance) AS avg_distance
+FROM staged_trips GROUP BY 1, 2
+"""
