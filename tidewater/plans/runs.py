@@ -22,6 +22,7 @@ from tidewater.plans.tripschema import SPAN_END, SPAN_START, TRIP_KEY
 from tidewater.plans.trips import stage_trips
 from tidewater.sinks import writes
 from tidewater.sinks.table import ParquetTable, months_of_window
+from tidewater.session import _fs_path, new_location, path_exists, remove_own_scratch
 from tidewater.sources.tables import read_table, table_path
 
 WINDOW_START = "2024-01-01"
@@ -30,23 +31,33 @@ WINDOW_END = "2024-02-01"
 
 @dataclass(frozen=True)
 class ProgressLog:
-    """Finished steps of a long run, one row per step, in a small Parquet table."""
+    """Finished steps of a long run: one empty marker file per step in a shared folder.
 
-    table: ParquetTable
+    Marking a step is a single file create (no Spark job); reading the log is one
+    directory listing.
+    """
+
+    folder: str
 
     @classmethod
     def beside(cls, layers: Layers, name: str) -> ProgressLog:
         root = layers.staging.path.rsplit("/staging/", 1)[0]
-        return cls(ParquetTable(f"{root}/_progress/{name}", (("step", "string"), ("finished_at", "timestamp_ntz"))))
+        return cls(f"{root}/_progress/{name}")
+
+    @staticmethod
+    def _marker(step: str) -> str:
+        return step.encode().hex()
 
     def done(self, spark: SparkSession) -> set[str]:
-        if not self.table.exists(spark):
+        fs, path = _fs_path(spark, self.folder)
+        if not fs.exists(path):
             return set()
-        return {r.step for r in self.table.read(spark).select("step").distinct().collect()}
+        return {bytes.fromhex(s.getPath().getName()).decode() for s in fs.listStatus(path)}
 
     def mark(self, spark: SparkSession, step: str) -> None:
-        row = spark.createDataFrame([(step, dt.datetime.now())], "step string, finished_at timestamp_ntz")
-        writes.append(row, self.table)
+        fs, _ = _fs_path(spark, self.folder)
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self._marker(step)}")
+        fs.create(marker, True).close()
 
 
 # ---------------------------------------------------------------------------- one window
@@ -150,17 +161,26 @@ def fold_loads(
     loads is one row per load time, small next to the rows themselves.
     """
     log = ProgressLog.beside(layers, log_name)
+    done = log.done(spark)
     raw = layers.read_ingestion(spark, start, end)
+    # All loads are staged by one job, written once partitioned by load; each merge then
+    # reads only its own load's folder.
+    per_load = stage_trips(raw, layers.lookup.read(spark), start, end, per_load=True).withColumn(
+        "load_id", F.date_format("extracted_at", "yyyyMMddHHmmssSSSSSS")
+    )
+    staged_loads = new_location(spark, f"{log_name}-loads")
+    per_load.drop("extracted_at").write.partitionBy("load_id").parquet(staged_loads)
     loads = [r[0] for r in raw.select("extracted_at").distinct().orderBy("extracted_at").collect()]
-    done = log.done(spark)
-    lookup = layers.lookup.read(spark)
     for load in loads:
         step = load.isoformat()
         if step in done:
             continue
-        one = raw.where(F.col("extracted_at") == F.lit(load.isoformat(sep=" ")).cast("timestamp_ntz"))
-        writes.merge(stage_trips(one, lookup, start, end), layers.staging, TRIP_KEY)
+        load_id = load.strftime("%Y%m%d%H%M%S%f")
+        path = f"{staged_loads}/load_id={load_id}"
+        batch = spark.read.parquet(path) if path_exists(spark, path) else layers.staging.empty(spark)
+        writes.merge(batch, layers.staging, TRIP_KEY, stored_batch=True)
         log.mark(spark, step)
+    remove_own_scratch(spark, staged_loads)
 
 
 def incremental_load_fold_job(spark: SparkSession, folder: str) -> DataFrame:

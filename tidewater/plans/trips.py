@@ -37,13 +37,16 @@ def stageable(raw: DataFrame, start, end) -> DataFrame:
     )
 
 
-def stage_trips(raw: DataFrame, lookup: DataFrame, start, end) -> DataFrame:
+def stage_trips(raw: DataFrame, lookup: DataFrame, start, end, per_load: bool = False) -> DataFrame:
     """Staging rows for the window ``[start, end)``.
 
     Filter, then keep the newest load of every trip key (ties by the other output
     columns, NULLs last), then label the payment code from the lookup ('unknown' for a
     NULL or unlisted code).  Filters come first: every filtered column is part of the
     key, so the order cannot change which version wins, and the filters reach the scan.
+
+    With ``per_load`` every load is staged on its own (the load time joins the key) and
+    ``extracted_at`` is kept, so all loads of a fold are staged by one job.
     """
     rows = stageable(raw, start, end).select(
         "vendor_id",
@@ -59,7 +62,8 @@ def stage_trips(raw: DataFrame, lookup: DataFrame, start, end) -> DataFrame:
         "taxi_type",
         "extracted_at",
     )
-    latest = keep_latest(rows, TRIP_KEY, "extracted_at", STAGE_TIEBREAK)
+    keys = (*TRIP_KEY, "extracted_at") if per_load else TRIP_KEY
+    latest = keep_latest(rows, keys, "extracted_at", STAGE_TIEBREAK)
     labelled = enrich(
         latest,
         lookup,
@@ -68,8 +72,9 @@ def stage_trips(raw: DataFrame, lookup: DataFrame, start, end) -> DataFrame:
         {"payment_type_name": "payment_type_name"},
         {"payment_type_name": UNKNOWN_PAYMENT},
     )
+    extra = ["extracted_at"] if per_load else []
     return labelled.select(
-        *[c for c in STAGED_NAMES if c != "row_number"], F.lit(1).cast("bigint").alias("row_number")
+        *[c for c in STAGED_NAMES if c != "row_number"], F.lit(1).cast("bigint").alias("row_number"), *extra
     )
 
 

@@ -75,14 +75,17 @@ def _publish_partitions(
     rows: DataFrame,
     months: Sequence[dt.date | None],
     reads_target: bool = True,
+    may_empty: bool = True,
 ) -> None:
     """Replace partitions ``months`` of ``table`` with ``rows`` (which carry the partition column).
 
-    When ``rows`` reads the target's own files they are first written to scratch, so the
-    overwrite never reads what it replaces; when the target holds none of ``months``
-    (``reads_target`` false) the rows go straight to the table.
+    A dynamic partition overwrite stages its output and swaps partitions only at commit,
+    so ``rows`` may read the partitions it replaces.  Only when a month may end up with
+    no rows (``may_empty``, a window delete) are the rows first written to scratch, whose
+    listing tells which months must be emptied explicitly.
     """
     scratch = None
+    reads_target = reads_target and may_empty
     if reads_target:
         scratch = new_location(spark, "scratch")
         rows.write.mode("errorifexists").partitionBy(table.partition_col).parquet(scratch)
@@ -152,13 +155,17 @@ def _create_empty(spark: SparkSession, table: ParquetTable) -> None:
 
 
 @contextmanager
-def _materialized_batch(table: ParquetTable, df: DataFrame):
+def _materialized_batch(table: ParquetTable, df: DataFrame, stored: bool = False):
     """The conformed batch, written once to scratch and read back.
 
     Validation, the partition list and the rewrite all read this copy, so the batch's
     upstream plan (a staging query, say) runs once, and a retried task re-reads files
-    instead of recomputing it.
+    instead of recomputing it.  A batch that is already stored files (``stored``) is
+    used as it is.
     """
+    if stored:
+        yield table.conform(df)
+        return
     spark = df.sparkSession
     scratch = new_location(spark, "batch")
     table.conform(df).write.mode("errorifexists").parquet(scratch)
@@ -261,13 +268,13 @@ def _replace_window(spark, batch, table, key, s, e) -> None:
     _publish_partitions(spark, table, new_rows, months, reads_target=touches)
 
 
-def delete_insert(df: DataFrame, table: ParquetTable, key: str) -> None:
+def delete_insert(df: DataFrame, table: ParquetTable, key: str, stored_batch: bool = False) -> None:
     """Remove every stored row whose ``key`` value occurs in the batch, then insert the batch.
 
     Keys match NULL-safely.  Batch repeats are kept.  When the table is partitioned by
     the month of ``key`` only the batch's months are rewritten.
     """
-    with _materialized_batch(table, df) as batch:
+    with _materialized_batch(table, df, stored_batch) as batch:
         _delete_insert(df.sparkSession, batch, table, key)
 
 
@@ -282,7 +289,8 @@ def _delete_insert(spark, batch, table, key) -> None:
             scope = old.where(_month_filter(table, months))
             kept = scope.join(keys, null_safe_match(scope, keys, [key]), "left_anti")
             new_rows = kept.unionByName(new_rows)
-        _publish_partitions(spark, table, new_rows, months, reads_target=touches)
+        # Every rewritten month receives batch rows, so none can end up empty.
+        _publish_partitions(spark, table, new_rows, months, reads_target=touches, may_empty=False)
         return
     rows = batch
     if old is not None:
@@ -292,32 +300,42 @@ def _delete_insert(spark, batch, table, key) -> None:
     _rewrite_whole(spark, table, rows)
 
 
-def merge(df: DataFrame, table: ParquetTable, keys: Sequence[str]) -> None:
+def merge(df: DataFrame, table: ParquetTable, keys: Sequence[str], stored_batch: bool = False) -> None:
     """Upsert by primary key: every stored row of a batch key is replaced by the batch row.
 
     Keys match NULL-safely.  A batch holding a key twice is refused before any write.
     When the partition column derives from a key column only the batch's months are
     rewritten; otherwise the whole table is.
     """
-    with _materialized_batch(table, df) as batch:
+    with _materialized_batch(table, df, stored_batch) as batch:
         _merge(df.sparkSession, batch, table, keys)
 
 
 def _merge(spark, batch, table, keys) -> None:
-    repeated = batch.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
-    if repeated:
+    by_month = table.partitioned and table.partition_of in keys
+    # One small aggregate answers both questions: is any key repeated, and which
+    # months does the batch touch (one row per month).
+    per_key = table.with_partition(batch) if by_month else batch.withColumn("__m", F.lit(None).cast("date"))
+    month_col = table.partition_col if by_month else "__m"
+    summary = (
+        per_key.groupBy(*keys, month_col).agg(F.count(F.lit(1)).alias("__n"))
+        .groupBy(month_col).agg(F.max("__n").alias("__max"))
+        .collect()
+    )
+    if any(r["__max"] > 1 for r in summary):
         raise WriteRefused(f"batch holds a key of {tuple(keys)} more than once")
     batch_keys = batch.select(*keys)
     old = _read_for_rewrite(spark, table)
-    if table.partitioned and table.partition_of in keys:
-        months = _batch_months(table, batch)
+    if by_month:
+        months = [r[month_col] for r in summary]
         new_rows = table.with_partition(batch)
         touches = _touches_stored(spark, table, months)
         if touches:
             scope = old.where(_month_filter(table, months))
             kept = scope.join(batch_keys, null_safe_match(scope, batch_keys, keys), "left_anti")
             new_rows = kept.unionByName(new_rows)
-        _publish_partitions(spark, table, new_rows, months, reads_target=touches)
+        # Every rewritten month receives batch rows, so none can end up empty.
+        _publish_partitions(spark, table, new_rows, months, reads_target=touches, may_empty=False)
         return
     rows = batch
     if old is not None:
