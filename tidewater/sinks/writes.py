@@ -76,6 +76,7 @@ def _publish_partitions(
     months: Sequence[dt.date | None],
     reads_target: bool = True,
     may_empty: bool = True,
+    filled: set | None = None,
 ) -> None:
     """Replace partitions ``months`` of ``table`` with ``rows`` (which carry the partition column).
 
@@ -103,7 +104,9 @@ def _publish_partitions(
             .partitionBy(table.partition_col)
             .parquet(table.path)
         )
-    if reads_target:
+    if filled is not None:
+        written = set(filled)
+    if reads_target or filled is not None:
         present = _listed_partitions(spark, table.path, table.partition_col) if table.exists(spark) else set()
         for month in (set(months) - written) & present:
             table.empty(spark).write.mode("overwrite").parquet(table.partition_path(month))
@@ -114,6 +117,11 @@ def _publish_partitions(
     _refresh(spark, table)
 
 
+def _whole_months(s: dt.datetime, e: dt.datetime) -> bool:
+    """Whether ``[s, e)`` starts and ends on month boundaries (covers whole months)."""
+    return all(b == dt.datetime(b.year, b.month, 1) for b in (s, e))
+
+
 def _touches_stored(spark: SparkSession, table: ParquetTable, months: Sequence[dt.date | None]) -> bool:
     """Whether the table already has any of ``months`` (a directory listing, no data read)."""
     if not table.exists(spark):
@@ -258,6 +266,12 @@ def _replace_window(spark, batch, table, key, s, e) -> None:
         return
     months = months_of_window(s, e)
     new_rows = table.with_partition(batch)
+    if _whole_months(s, e):
+        # No stored row of these months lies outside the window, so nothing is kept:
+        # the batch replaces the months, and months it has no rows for are emptied.
+        filled = set(_batch_months(table, batch))
+        _publish_partitions(spark, table, new_rows, months, reads_target=False, filled=filled)
+        return
     touches = _touches_stored(spark, table, months)
     if touches:
         old = _read_for_rewrite(spark, table)

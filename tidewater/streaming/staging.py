@@ -72,9 +72,13 @@ def stage_latest_stream(
         staged = _labelled(batch, layers.lookup.read(session))
         writes.merge(staged, layers.staging, TRIP_KEY)
         if with_report:
-            days = bounded_broadcast(batch.select(F.col("pickup_datetime").cast("date").alias("d")).distinct())
-            touched = layers.staging.read(session).join(
-                days, F.col("pickup_datetime").cast("date") == F.col("d"), "left_semi"
+            # Only the months holding touched days are scanned (one row per month here).
+            days = batch.select(F.col("pickup_datetime").cast("date").alias("d")).distinct()
+            months = [r[0] for r in days.select(F.trunc("d", "MM")).distinct().collect()]
+            part = layers.staging.partition_col
+            stored = layers.staging.read(session, with_partition=True).where(F.col(part).isin(months))
+            touched = stored.drop(part).join(
+                bounded_broadcast(days), F.col("pickup_datetime").cast("date") == F.col("d"), "left_semi"
             )
             writes.delete_insert(trips_report(touched), layers.report, "pickup_date")
 
