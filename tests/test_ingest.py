@@ -1,5 +1,4 @@
 import datetime as dt
-import math
 import os
 
 import pyarrow as pa
@@ -8,7 +7,6 @@ import pytest
 from conftest import assert_same_rows
 
 from tidewater.plans import ingest as ig
-from tidewater.plans.layers import Layers
 from tidewater.session import new_location
 from tidewater.sources.files import NothingLoaded, SourceFile, month_manifest
 

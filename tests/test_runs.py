@@ -1,13 +1,12 @@
 import time
 
+import pytest
 from conftest import assert_same_rows
 
 from tidewater.plans import runs
 from tidewater.plans.layers import ChecksFailed, Layers, run_window
 from tidewater.sources.tables import read_table, table_path
 
-import pytest
-
 
 def test_run_trip_window_matches_sql(spark, odd):
     assert_same_rows(runs.run_trip_window_job(spark, odd), odd, runs.RUN_TRIP_WINDOW_SQL)
@@ -41,12 +40,10 @@ def test_backfill_order_and_repeats_do_not_matter(spark, sf01):
     seed = read_table(spark, sf01, "payment_types")
     months = runs.month_windows("2024-01-01", "2024-04-01")
     runs.backfill(spark, layers, seed, None, None, months=list(reversed(months)) + months[:1], log_name="a")
-    once = runs.report_sql  # keep import used
     got = sorted(tuple(r) for r in layers.report.read(spark).collect())
     other = Layers.fresh(spark, ingestion_path=table_path(sf01, "ingested_trips"))
     runs.backfill(spark, other, seed, "2024-01-01", "2024-04-01", log_name="b")
     assert got == sorted(tuple(r) for r in other.report.read(spark).collect())
-    assert once
 
 
 def test_end_to_end_matches_sql(spark, odd):

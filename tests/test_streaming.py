@@ -1,9 +1,10 @@
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from conftest import assert_same_rows
 
-from tidewater.plans import runs, staging_jobs
+from tidewater.plans import staging_jobs
 from tidewater.plans.layers import Layers, load_seed
 from tidewater.session import new_location
 from tidewater.sources.tables import read_table
@@ -52,7 +53,6 @@ def test_out_of_order_loads_and_restart(spark, small):
     st.stage_latest_stream(spark, landing, layers, cp, with_report=True, max_files_per_trigger=7)
     assert_same_rows(layers.staging.read(spark), small, staging_jobs.STAGED_TRIPS_SQL)
     assert_same_rows(layers.report.read(spark), small, staging_jobs.report_sql(f"({staging_jobs.STAGED_TRIPS_SQL})"))
-    assert runs  # the batch path and the stream share staging rules
 
 
 def test_stream_ingest_matches_batch_ingest(spark, odd):
@@ -66,7 +66,7 @@ def test_stream_ingest_matches_batch_ingest(spark, odd):
     want = sorted((tuple(r[:-1]) for r in duckdb_rows(odd, ig.INGEST_TRIP_FILES_SQL)), key=str)
     assert len(got) == len(want)
     assert [tuple("nan" if v != v else v for v in r) for r in got] == [tuple("nan" if v != v else v for v in r) for r in want]
-    per_type = {r.taxi_type: r.n for r in df.groupBy("taxi_type").agg(__import__("pyspark.sql.functions", fromlist=["x"]).countDistinct("extracted_at").alias("n")).collect()}
+    per_type = {r.taxi_type: r.n for r in df.groupBy("taxi_type").agg(F.countDistinct("extracted_at").alias("n")).collect()}
     assert per_type == {"yellow": 1, "green": 1}
 
 

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.bounds import as_naive, parse_bound
 from tidewater.functions.values import nan_to_null
-from tidewater.operators.checks import run_checks
 from tidewater.operators.normalize import normalised_columns
-from tidewater.plans.layers import LOOKUP_CHECKS, Layers, load_seed
+from tidewater.plans.layers import Layers, load_seed
 from tidewater.plans.tripschema import DECLARED_RAW, RAW_COLUMNS, RAW_NAMES, SOURCE_RENAMES
 from tidewater.session import new_location, work_root
 from tidewater.sinks import writes
 from tidewater.sinks.table import ParquetTable
-from tidewater.sources.files import SourceFile, bound_date, load_sources, month_manifest
+from tidewater.sources.files import SourceFile, load_sources, month_manifest
 from tidewater.sources.tables import read_table, table_path
 
 RAW_LAYOUT = tuple((n, t) for n, t, _ in RAW_COLUMNS)
@@ -260,10 +259,6 @@ def load_payment_types_job(spark: SparkSession, folder: str) -> DataFrame:
 LOAD_PAYMENT_TYPES_SQL = "SELECT payment_type_id, payment_type_name FROM payment_types"
 
 
-def payment_type_checks(spark: SparkSession, lookup: DataFrame) -> DataFrame:
-    return run_checks(lookup, "payment_types", LOOKUP_CHECKS)
-
-
 # ---------------------------------------------------------------------------- run requests
 
 
@@ -335,8 +330,3 @@ SELECT run_id, start_ts, end_ts,
   COALESCE(start_ts IS NOT NULL AND end_ts IS NOT NULL AND start_ts < end_ts, false) AS stage_valid
 FROM p
 """
-
-
-def manifest_bound_dates(requests: DataFrame) -> DataFrame:
-    """Bound dates as the manifest reads them (helper for run planning)."""
-    return requests.select("run_id", bound_date("start_date").alias("start_day"), bound_date("end_date").alias("end_day"))

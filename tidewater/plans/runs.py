@@ -21,7 +21,7 @@ from tidewater.plans.staging_jobs import report_sql, staged_sql
 from tidewater.plans.tripschema import SPAN_END, SPAN_START, TRIP_KEY
 from tidewater.plans.trips import stage_trips
 from tidewater.sinks import writes
-from tidewater.sinks.table import ParquetTable, months_of_window
+from tidewater.sinks.table import months_of_window
 from tidewater.session import _fs_path, new_location, path_exists, remove_own_scratch
 from tidewater.sources.tables import read_table, table_path
 

@@ -22,7 +22,7 @@ from tidewater.operators.dedup import rank_versions_skew_safe
 from tidewater.operators.enrich import enrich
 from tidewater.plans.layers import Layers, run_report, run_staging
 from tidewater.plans.tripschema import RAW_NAMES, SPAN_END, SPAN_START, TRIP_KEY, UNKNOWN_PAYMENT
-from tidewater.plans.trips import STAGE_TIEBREAK, stageable, trips_report
+from tidewater.plans.trips import STAGE_TIEBREAK, stageable
 from tidewater.sinks.table import ParquetTable
 from tidewater.sources.tables import read_table, table_path
 

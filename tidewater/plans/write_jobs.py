@@ -19,6 +19,7 @@ from tidewater.plans.layers import Layers
 from tidewater.plans.staging_jobs import report_sql, staged_sql
 from tidewater.plans.tripschema import SPAN_END, SPAN_START, STAGED_NAMES, TRIP_KEY
 from tidewater.plans.trips import stage_trips, trips_report
+from tidewater.session import materialize
 from tidewater.sinks import writes
 from tidewater.sinks.table import ParquetTable
 from tidewater.sources.tables import read_table, table_path
@@ -247,7 +248,9 @@ def rerun_window_diff_job(spark: SparkSession, folder: str) -> DataFrame:
         lookup=ParquetTable(table_path(folder, "payment_types")),
         staging=ParquetTable(table_path(folder, "staged_trips")),
     )
-    return rerun_window_diff(layers.staging.read(spark), _batch(spark, layers), BATCH_START, BATCH_END)
+    # The batch feeds three aggregates and a join: write it once instead of restaging it.
+    batch = materialize(_batch(spark, layers), "rerun_batch")
+    return rerun_window_diff(layers.staging.read(spark), batch, BATCH_START, BATCH_END)
 
 
 RERUN_WINDOW_DIFF_SQL = f"""
