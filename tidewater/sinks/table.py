@@ -56,6 +56,13 @@ class ParquetTable:
             cols.append(self.partition_col)
         return df.select(*cols)
 
+    def stored_types(self, spark: SparkSession) -> dict:
+        """Column types as stored: declared ones, or one footer's (no schema merge)."""
+        if self.columns is not None:
+            return {n: t for n, t in self.columns}
+        fields = spark.read.parquet(self.path).schema.fields
+        return {f.name: f.dataType for f in fields if f.name != self.partition_col}
+
     def read_months(self, spark: SparkSession, start, end) -> DataFrame:
         """Scan only the partitions overlapping ``[start, end)`` (all rows if unpartitioned).
 
@@ -105,8 +112,3 @@ def months_of_window(start, end) -> list[dt.date]:
         out.append(dt.date(y, m, 1))
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
     return out
-
-
-def partition_filter(table: ParquetTable, months: Sequence[dt.date]) -> Column:
-    """Predicate on the partition column selecting ``months`` (pruned at planning time)."""
-    return F.col(table.partition_col).isin([F.lit(m) for m in months]) if months else F.lit(False)

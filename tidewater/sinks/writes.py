@@ -201,7 +201,7 @@ def append(df: DataFrame, table: ParquetTable) -> None:
     spark = df.sparkSession
     batch = df
     if table.exists(spark):
-        stored = {f.name: f.dataType for f in table.read(spark).schema.fields}
+        stored = table.stored_types(spark)
         batch = df.select(
             *[F.col(c).cast(stored[c]).alias(c) if c in stored else F.col(c) for c in df.columns]
         )
