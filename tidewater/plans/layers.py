@@ -156,13 +156,19 @@ def run_staging(
     full_refresh: bool = False,
     stop_on_failure: bool = False,
 ) -> list:
-    """Stage ``[start, end)`` from the ingestion layer into the staging table, then check it."""
+    """Stage ``[start, end)`` from the ingestion layer into the staging table, then check it.
+
+    The checks cover the months the run rewrote (partition-pruned), so a backfill's
+    checking cost grows with each window, not with the whole table; the table-wide
+    suite is ``quality_check_suite``.
+    """
     staged = stage_trips(layers.read_ingestion(spark, start, end), layers.lookup.read(spark), start, end)
     if full_refresh:
         writes.full_refresh(staged, layers.staging)
     else:
         writes.replace_window(staged, layers.staging, "pickup_datetime", start, end)
-    rows = record_checks(spark, layers, run_checks(layers.staging.read(spark), "staged_trips", STAGING_CHECKS))
+    checked = layers.staging.read_months(spark, start, end)
+    rows = record_checks(spark, layers, run_checks(checked, "staged_trips", STAGING_CHECKS))
     _enforce(rows, stop_on_failure, "staged_trips")
     return rows
 
@@ -185,14 +191,17 @@ def run_report(
     full_refresh: bool = False,
     stop_on_failure: bool = False,
 ) -> list:
-    """Rebuild the report rows of the window's days from the staging table, then check it."""
+    """Rebuild the report rows of the window's days from the staging table, then check them.
+
+    As for staging, the checks cover the months the run rewrote.
+    """
     s, e = report_days(start, end)
     report = trips_report(layers.staging.read_months(spark, s, e), s, e)
     if full_refresh:
         writes.full_refresh(report, layers.report)
     else:
         writes.replace_window(report, layers.report, "pickup_date", s, e, granularity="date")
-    rows = record_checks(spark, layers, run_checks(layers.report.read(spark), "trips_report", REPORT_CHECKS))
+    rows = record_checks(spark, layers, run_checks(layers.report.read_months(spark, s, e), "trips_report", REPORT_CHECKS))
     _enforce(rows, stop_on_failure, "trips_report")
     return rows
 

@@ -22,7 +22,7 @@ from tidewater.plans.tripschema import SPAN_END, SPAN_START, TRIP_KEY
 from tidewater.plans.trips import stage_trips
 from tidewater.sinks import writes
 from tidewater.sinks.table import months_of_window
-from tidewater.session import _fs_path, new_location, path_exists, remove_own_scratch
+from tidewater.session import fs_path, new_location, path_exists, remove_own_scratch
 from tidewater.sources.tables import read_table, table_path
 
 WINDOW_START = "2024-01-01"
@@ -49,13 +49,13 @@ class ProgressLog:
         return step.encode().hex()
 
     def done(self, spark: SparkSession) -> set[str]:
-        fs, path = _fs_path(spark, self.folder)
+        fs, path = fs_path(spark, self.folder)
         if not fs.exists(path):
             return set()
         return {bytes.fromhex(s.getPath().getName()).decode() for s in fs.listStatus(path)}
 
     def mark(self, spark: SparkSession, step: str) -> None:
-        fs, _ = _fs_path(spark, self.folder)
+        fs, _ = fs_path(spark, self.folder)
         marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self._marker(step)}")
         fs.create(marker, True).close()
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.bounds import as_naive, in_window
 from tidewater.functions.keys import null_safe_match
-from tidewater.session import _fs_path, new_location, remove_own_scratch
+from tidewater.session import fs_path, new_location, remove_own_scratch
 from tidewater.sinks.table import ParquetTable, months_of_window
 
 
@@ -36,13 +36,9 @@ def _refresh(spark: SparkSession, table: ParquetTable) -> None:
 
 
 def _read_for_rewrite(spark: SparkSession, table: ParquetTable) -> DataFrame | None:
+    """The stored rows with their partition column, or None for a table not yet written."""
     if not table.exists(spark):
         return None
-    if table.columns is not None:
-        schema = ", ".join(f"`{n}` {t}" for n, t in table.columns)
-        if table.partitioned:
-            schema += f", `{table.partition_col}` date"
-        return spark.read.schema(schema).parquet(table.path)
     return table.read(spark, with_partition=table.partitioned)
 
 
@@ -56,7 +52,7 @@ def _month_filter(table: ParquetTable, months: Sequence[dt.date | None]):
 
 def _listed_partitions(spark: SparkSession, folder: str, col: str) -> set[dt.date | None]:
     """Partition values present under ``folder``, from a directory listing (no data read)."""
-    fs, hpath = _fs_path(spark, folder)
+    fs, hpath = fs_path(spark, folder)
     out: set[dt.date | None] = set()
     if not fs.exists(hpath):
         return out

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import _fs_path
+from tidewater.session import fs_path
 
 _EPOCH = "1970-01-01 00:00:00"
 
@@ -16,7 +16,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
     The file source lists a folder for new files; a one-file dataset is watched through
     a glob matching just that file.
     """
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
