@@ -231,5 +231,5 @@ def run_window(
             run_staging(spark, layers, start, end, full_refresh, stop_on_failure)
         run_report(spark, layers, start, end, full_refresh, stop_on_failure)
     s, e = report_days(start, end)
-    rep = layers.report.read(spark)
+    rep = layers.report.read_months(spark, s, e)
     return rep.where((F.col("pickup_date") >= F.lit(s.date())) & (F.col("pickup_date") < F.lit(e.date())))
