@@ -252,7 +252,21 @@ def replace_window(
 
 def _replace_window(spark, batch, table, key, s, e) -> None:
     inside = in_window(F.col(key).cast("timestamp_ntz"), s, e)
-    if batch.where(~inside | F.col(key).isNull()).limit(1).count():
+    outside = ~inside | F.col(key).isNull()
+    # One aggregate over the stored batch: rows outside the window, and (for a
+    # partitioned table) the months the batch fills, one row per month.
+    if table.partitioned:
+        profile = (
+            table.with_partition(batch)
+            .groupBy(table.partition_col)
+            .agg(F.count_if(outside).alias("__outside"))
+            .collect()
+        )
+        bad = sum(r["__outside"] for r in profile)
+        filled = {r[table.partition_col] for r in profile}
+    else:
+        bad = batch.where(outside).limit(1).count()
+    if bad:
         raise WriteRefused(f"batch has rows with {key} outside [{s}, {e})")
     if not table.partitioned:
         old = _read_for_rewrite(spark, table)
@@ -265,7 +279,6 @@ def _replace_window(spark, batch, table, key, s, e) -> None:
     if _whole_months(s, e):
         # No stored row of these months lies outside the window, so nothing is kept:
         # the batch replaces the months, and months it has no rows for are emptied.
-        filled = set(_batch_months(table, batch))
         _publish_partitions(spark, table, new_rows, months, reads_target=False, filled=filled)
         return
     touches = _touches_stored(spark, table, months)
