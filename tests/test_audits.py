@@ -21,6 +21,7 @@ EXACT = [
     ("cross_type_key_collisions_job", "CROSS_TYPE_KEY_COLLISIONS_SQL"),
     ("reload_corrections_job", "RELOAD_CORRECTIONS_SQL"),
     ("zone_daily_activity_job", "ZONE_DAILY_ACTIVITY_SQL"),
+    ("report_freshness_job", "REPORT_FRESHNESS_SQL"),
 ]
 
 

@@ -36,7 +36,7 @@ from tidewater.plans.tripschema import (
     TRIP_KEY,
     UNKNOWN_PAYMENT,
 )
-from tidewater.plans.trips import trips_report
+from tidewater.plans.trips import STAGE_TIEBREAK, stage_trips, trips_report
 from tidewater.sources.tables import read_table
 
 KEY_SQL = ", ".join(TRIP_KEY)
@@ -560,3 +560,42 @@ SELECT CAST(pickup_datetime AS DATE) AS pickup_date, pickup_location_id, CAST(CO
        SUM(total_amount) AS revenue, AVG(trip_distance) AS avg_distance
 FROM staged_trips GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------------------- freshness
+
+
+def report_freshness(staged_with_loads: DataFrame) -> DataFrame:
+    """Per pickup day and taxi type: trips, the loads their kept versions came from, and the
+    latest of those load times, to show which days a rerun of late loads would change."""
+    return staged_with_loads.groupBy(
+        F.col("pickup_datetime").cast("date").alias("pickup_date"), "taxi_type"
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"),
+        F.count_distinct("extracted_at").cast("bigint").alias("loads"),
+        F.min("extracted_at").alias("first_load"),
+        F.max("extracted_at").alias("latest_load"),
+    )
+
+
+def report_freshness_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Freshness of the span's report days, from staging the ingestion table with load times."""
+    staged = stage_trips(
+        read_table(spark, folder, "ingested_trips"), read_table(spark, folder, "payment_types"),
+        SPAN_START, SPAN_END, with_load_time=True,
+    )
+    return report_freshness(staged)
+
+
+REPORT_FRESHNESS_SQL = f"""
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY {KEY_SQL}
+      ORDER BY extracted_at DESC NULLS LAST, {_order_sql(STAGE_TIEBREAK)}) AS rn
+  FROM (SELECT * REPLACE (CAST(passenger_count AS BIGINT) AS passenger_count) FROM ingested_trips)
+  WHERE pickup_datetime >= TIMESTAMP '{SPAN_START}' AND pickup_datetime < TIMESTAMP '{SPAN_END}'
+    AND dropoff_datetime IS NOT NULL AND fare_amount >= 0 AND NOT isnan(fare_amount))
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, taxi_type, CAST(COUNT(*) AS BIGINT) AS trips,
+       CAST(COUNT(DISTINCT extracted_at) AS BIGINT) AS loads, MIN(extracted_at) AS first_load,
+       MAX(extracted_at) AS latest_load
+FROM v WHERE rn = 1 GROUP BY 1, 2
+"""

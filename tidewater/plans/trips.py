@@ -37,7 +37,9 @@ def stageable(raw: DataFrame, start, end) -> DataFrame:
     )
 
 
-def stage_trips(raw: DataFrame, lookup: DataFrame, start, end, per_load: bool = False) -> DataFrame:
+def stage_trips(
+    raw: DataFrame, lookup: DataFrame, start, end, per_load: bool = False, with_load_time: bool = False
+) -> DataFrame:
     """Staging rows for the window ``[start, end)``.
 
     Filter, then keep the newest load of every trip key (ties by the other output
@@ -46,7 +48,8 @@ def stage_trips(raw: DataFrame, lookup: DataFrame, start, end, per_load: bool =
     key, so the order cannot change which version wins, and the filters reach the scan.
 
     With ``per_load`` every load is staged on its own (the load time joins the key) and
-    ``extracted_at`` is kept, so all loads of a fold are staged by one job.
+    ``extracted_at`` is kept, so all loads of a fold are staged by one job;
+    ``with_load_time`` keeps the kept version's ``extracted_at`` as a last column.
     """
     rows = stageable(raw, start, end).select(
         "vendor_id",
@@ -72,7 +75,7 @@ def stage_trips(raw: DataFrame, lookup: DataFrame, start, end, per_load: bool =
         {"payment_type_name": "payment_type_name"},
         {"payment_type_name": UNKNOWN_PAYMENT},
     )
-    extra = ["extracted_at"] if per_load else []
+    extra = ["extracted_at"] if per_load or with_load_time else []
     return labelled.select(
         *[c for c in STAGED_NAMES if c != "row_number"], F.lit(1).cast("bigint").alias("row_number"), *extra
     )
