@@ -54,3 +54,34 @@ def test_fold_matches_batch_staging(spark, small):
     t = time.time()
     assert_same_rows(runs.incremental_load_fold_job(spark, small), small, runs.INCREMENTAL_LOAD_FOLD_SQL)
     print("fold seconds", time.time() - t)
+
+
+def test_backfill_resumes_after_a_stop(spark, small, monkeypatch):
+    layers = Layers.fresh(spark, ingestion_path=table_path(small, "ingested_trips"))
+    seed = read_table(spark, small, "payment_types")
+    ran = []
+    real = runs.run_staging
+
+    def failing_after_two(spark_, layers_, s, e, *a, **k):
+        if len(ran) == 2:
+            raise RuntimeError("stopped")  # simulated stop in the third month
+        ran.append(s)
+        return real(spark_, layers_, s, e, *a, **k)
+
+    monkeypatch.setattr(runs, "run_staging", failing_after_two)
+    with pytest.raises(RuntimeError):
+        runs.backfill(spark, layers, seed, "2024-01-01", "2024-05-01")
+    log = runs.ProgressLog.beside(layers, "backfill")
+    assert len(log.done(spark)) == 2
+    monkeypatch.setattr(runs, "run_staging", real)
+    resumed = []
+    monkeypatch.setattr(runs, "run_report", lambda sp, la, s, e, *a, **k: (resumed.append(s), real_report(sp, la, s, e)))
+    runs.backfill(spark, layers, seed, "2024-01-01", "2024-05-01")
+    assert [s.month for s in resumed] == [3, 4]
+    assert len(log.done(spark)) == 4
+
+
+def real_report(spark, layers, s, e):
+    from tidewater.plans.layers import run_report
+
+    return run_report(spark, layers, s, e)
