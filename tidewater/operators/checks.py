@@ -14,9 +14,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHECK_RESULT_SCHEMA = (
-    "table_name string, check_name string, column_name string, violations bigint, passed boolean"
+CHECK_RESULT_COLUMNS = (
+    ("table_name", "string"),
+    ("check_name", "string"),
+    ("column_name", "string"),
+    ("violations", "bigint"),
+    ("passed", "boolean"),
 )
+CHECK_RESULT_SCHEMA = ", ".join(f"{n} {t}" for n, t in CHECK_RESULT_COLUMNS)
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.bounds import as_naive
 from tidewater.operators.checks import (
-    CHECK_RESULT_SCHEMA,
+    CHECK_RESULT_COLUMNS,
     custom_check,
     non_negative,
     not_null,
@@ -32,6 +32,9 @@ from tidewater.session import new_location
 from tidewater.sinks import writes
 from tidewater.sinks.table import ParquetTable
 
+# Stored check results: one row per check and run.
+_RESULT_COLUMNS = CHECK_RESULT_COLUMNS + (("checked_at", "timestamp_ntz"),)
+
 # The 17 declared checks, per layer.
 LOOKUP_CHECKS = (not_null("payment_type_id"), not_null("payment_type_name"), unique("payment_type_id"))
 STAGING_CHECKS = (
@@ -74,11 +77,7 @@ class Layers:
             lookup=ParquetTable(f"{root}/ingestion/payment_lookup", LOOKUP_COLUMNS),
             staging=ParquetTable(f"{root}/staging/trips", STAGED_COLUMNS, "pickup_datetime", "pickup_month"),
             report=ParquetTable(f"{root}/reports/trips_report", REPORT_COLUMNS, "pickup_date", "pickup_month"),
-            check_results=ParquetTable(
-                f"{root}/quality/check_results",
-                tuple(tuple(x.split(" ")) for x in CHECK_RESULT_SCHEMA.split(", "))
-                + (("checked_at", "timestamp_ntz"),),
-            ),
+            check_results=ParquetTable(f"{root}/quality/check_results", _RESULT_COLUMNS),
         )
 
     @classmethod
@@ -118,7 +117,7 @@ def batched_check_results(spark: SparkSession, layers: Layers):
                 writes.append(spark.createDataFrame(rows, _RESULT_DDL), layers.check_results)
 
 
-_RESULT_DDL = "table_name string, check_name string, column_name string, violations bigint, passed boolean, checked_at timestamp_ntz"
+_RESULT_DDL = ", ".join(f"{n} {t}" for n, t in _RESULT_COLUMNS)
 
 
 def record_checks(spark: SparkSession, layers: Layers, results: DataFrame) -> list:
