@@ -42,7 +42,7 @@ _VALUES = {lower: _byte_values(lower) for lower in (True, False)}
 
 
 @lru_cache(maxsize=4)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of an odd base modulo 2**64, and their inverses."""
 
     def series(base: int) -> np.ndarray:
@@ -66,13 +66,18 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word; see ``located_words``, without the places."""
+    return located_words(texts, lower)[:2]
+
+
+def located_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash every word; ``lower`` reads A-Z as a-z.
 
     Returns the hashes in text order and, for each text, the index of its first word (with
-    the number of words as a last entry).
+    the number of words as a last entry), and where each word starts in the bytes of ``utf8``.
     """
     if not len(texts):
-        return np.zeros(0, np.uint64), np.zeros(1, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.int64)
     data, at = utf8(texts)
     values, hashes, places = _VALUES[lower], [], []
     begin, end = int(at[0]), int(at[-1])
@@ -92,14 +97,15 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
         first[edges] = inside[edges]  # a new text starts a new word
         starts = np.flatnonzero(first)
         if len(starts):
-            up, down = _powers(1 << max(20, (stop - begin - 1).bit_length()))
+            up, down = powers(1 << max(20, (stop - begin - 1).bit_length()))
             sums = np.add.reduceat(values[part] * up[: len(part)], starts)
             hashes.append(mix(sums * down[starts]))
             places.append(starts + begin)
         begin = stop
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(places), at)
+        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64), np.zeros(0, np.int64)
+    place = np.concatenate(places)
+    return np.concatenate(hashes), np.searchsorted(place, at), place
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
