@@ -19,7 +19,7 @@ from tidewater.llm.columns import let
 BUCKETS = 4096
 GRAM = 4
 #: At most so many labelled URLs are used for training, chosen by the hash of the URL.
-MOST_LABELLED = 5000
+MOST_LABELLED = 3000
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -62,11 +62,11 @@ def train(labelled: DataFrame, steps: int = 300, decay: float = 1e-3) -> UrlMode
     by hash count.  Without any rows the model blocks nothing.
     """
     host, path = split_url(F.col("url"))
-    rows = (
-        labelled.where("blocked is not null")
-        .select(_grams(host, path).alias("grams"), F.col("blocked").cast("int").alias("y"), F.xxhash64("url").alias("h"))
-        .orderBy("h", "y").limit(MOST_LABELLED).collect()
+    chosen = (
+        labelled.where("blocked is not null").select("url", F.col("blocked").cast("int").alias("y"))
+        .orderBy(F.xxhash64("url"), "url", "y").limit(MOST_LABELLED)
     )
+    rows = chosen.select(_grams(host, path).alias("grams"), "y").collect()
     if not rows:
         return UrlModel((0.0,) * BUCKETS, -1.0)
     x, y = np.zeros((len(rows), BUCKETS), np.float32), np.array([r.y for r in rows], np.float32)
