@@ -72,11 +72,13 @@ def train(labelled: DataFrame, steps: int = 300, decay: float = 1e-3) -> UrlMode
     x, y = np.zeros((len(rows), BUCKETS), np.float32), np.array([r.y for r in rows], np.float32)
     for i, r in enumerate(rows):
         x[i, r.grams] = 1
+    # Both labels weigh the same, however few URLs are blocked.
+    share = np.where(y > 0, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum())).astype(np.float32)
     weights, bias, speed = np.zeros(BUCKETS, np.float32), 0.0, 4.0 / x.sum(1).mean()
     for _ in range(steps):
-        wrong = 1 / (1 + np.exp(-(x @ weights + bias))) - y
-        weights -= speed * (x.T @ wrong / len(y) + decay * weights)
-        bias -= speed * float(wrong.mean())
+        wrong = (1 / (1 + np.exp(-(x @ weights + bias))) - y) * share
+        weights -= speed * (x.T @ wrong + decay * weights)
+        bias -= speed * float(wrong.sum())
     return UrlModel(tuple(map(float, weights)), float(bias))
 
 
