@@ -224,16 +224,24 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     links = materialize(_verified(materialize(near, "pairs"), docs, n, percent), "links")
     label = materialize(components(links), "components")
 
-    named = index.join(label.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
+    # Members and centre by centre, not by entry: near copies share many entries, but few centres.
+    named = label.withColumnRenamed("node", "doc_id")
+    members = (
+        index.join(hubs.select("entry", F.col("doc_id").alias("centre")), "entry")
+        .groupBy("centre", "doc_id", "size")
+        .agg(F.min("own").alias("own"), F.collect_list("entry").alias("entries"))
+        .join(named, "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
     )
-    centre = hubs.join(label.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "entry", F.coalesce("component", "doc_id").alias("centre")
+    homes = named.select(F.col("doc_id").alias("centre"), F.col("component").alias("home"))
+    members = members.join(homes, "centre", "left").withColumn(
+        "loose", F.col("component") != F.coalesce("home", "centre")
     )
-    loose = named.join(centre, "entry").where("component <> centre")
+    once = ~F.col("b.loose") | (F.col("a.doc_id") < F.col("b.doc_id"))
     rest = (
-        loose.alias("a").join(named.alias("b"), "entry")
-        .where((F.col("a.component") != F.col("b.component")) & _may_link(percent))
+        members.where("loose").alias("a").join(members.alias("b"), "centre")
+        .where(once)
+        .where((F.col("a.component") != F.col("b.component")) & _may_link(percent) & F.arrays_overlap("a.entries", "b.entries"))
         .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
         .distinct()
         .join(near, ["a", "b"], "left_anti")
