@@ -115,10 +115,7 @@ def train(docs: DataFrame) -> Tagger:
         for batch in batches:
             out = []
             for text in batch.column(0).to_pylist():
-                for m in re.finditer(r"[^0-9@]{0,60}[0-9@][^\n]{0,90}", text):
-                    out.append(m[0])
-                    if len(out) % 8 == 0:
-                        break
+                out += [text[max(0, m.start() - 60) : m.end()] for m in re.finditer(r"[0-9@][^\n]{0,90}", text)]
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], ["text"])
 
     hinted = docs.select(F.col("text").cast("string").alias("text")).where(F.col("text").rlike("[0-9@]"))
