@@ -174,7 +174,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFr
                 [batch.column(0).cast(pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"]
             )
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select("a").distinct().union(pairs.select("b").distinct()).distinct().toDF("doc_id")
     sets = materialize(
         docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(whole, "doc_id long, shingles array<long>"),
         "sets",
