@@ -1,4 +1,4 @@
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from tidewater.plans import assets
 from tidewater.session import new_location
@@ -21,4 +21,12 @@ def test_asset_from_list_of_dicts(spark):
 
 def test_query_layers_matches_sql(spark, odd):
     assert_same_rows(assets.query_layers_sql_job(spark, odd), odd, assets.QUERY_LAYERS_SQL)
-    assert spark.table("staging.trips").count() == spark.read.parquet(f"{odd}/staged_trips.parquet").count()
+    assert spark.table("staging_trips").count() == spark.read.parquet(f"{odd}/staged_trips.parquet").count()
+
+
+def test_stored_tables_of_the_same_names_stay(spark, odd):
+    spark.sql("CREATE DATABASE IF NOT EXISTS staging")
+    spark.range(3).write.mode("overwrite").saveAsTable("staging.trips")
+    assets.query_layers_sql_job(spark, odd).collect()
+    assert spark.table("staging.trips").count() == 3
+    spark.sql("DROP DATABASE staging CASCADE")

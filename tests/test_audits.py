@@ -1,7 +1,7 @@
 import math
 
 import pytest
-from conftest import assert_same_rows, duckdb_rows
+from comparison import assert_same_rows, duckdb_rows
 
 from tidewater.plans import audit_jobs as aj
 

@@ -4,7 +4,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from tidewater.plans import ingest as ig
 from tidewater.session import new_location

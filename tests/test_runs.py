@@ -1,7 +1,7 @@
 import time
 
 import pytest
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from tidewater.plans import runs
 from tidewater.plans.layers import ChecksFailed, Layers, run_window

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidewater.operators.dedup import keep_latest, rank_versions, rank_versions_skew_safe
+from tidewater.operators.dedup import keep_latest, rank_versions
 
 KEYS = ["k1", "k2"]
 
@@ -24,16 +24,13 @@ def _skewed(spark):
     return hot.unionByName(cold)
 
 
-def test_skew_safe_rank_equals_plain_rank(spark):
-    df = _skewed(spark)
-    plain = rank_versions(df, KEYS, "t", ["v"])
-    safe = rank_versions_skew_safe(df, KEYS, "t", ["v"], heavy_rows=1000)
-    assert safe.count() == df.count()
-    cols = ["k1", "k2", "t", "v", "row_number"]
-    assert sorted(map(tuple, plain.select(cols).collect()), key=str) == sorted(map(tuple, safe.select(cols).collect()), key=str)
-    per_key = safe.groupBy(KEYS).agg(F.min("row_number").alias("lo"), F.max("row_number").alias("hi"),
-                                     F.count("*").alias("n"), F.countDistinct("row_number").alias("d"))
-    assert per_key.where("lo != 1 OR hi != n OR d != n").count() == 0
+def test_ranks_run_without_gaps(spark):
+    ranked = rank_versions(_skewed(spark), KEYS, "t", ["v"])
+    per_key = ranked.groupBy(KEYS).agg(
+        F.min("row_number").alias("lo"), F.max("row_number").alias("hi"),
+        F.count("*").alias("n"), F.countDistinct("row_number").alias("d"),
+    )
+    assert ranked.count() == 3300 and per_key.where("lo != 1 OR hi != n OR d != n").count() == 0
 
 
 def test_keep_latest_limits_rows_before_the_shuffle(spark):

@@ -1,4 +1,4 @@
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from tidewater.plans import staging_jobs as sj
 

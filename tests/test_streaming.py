@@ -2,7 +2,7 @@ import os
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from tidewater.plans import staging_jobs
 from tidewater.plans.layers import Layers, load_seed
@@ -58,7 +58,7 @@ def test_out_of_order_loads_and_restart(spark, small):
 def test_stream_ingest_matches_batch_ingest(spark, odd):
     from tidewater.plans import ingest as ig
     from tidewater.streaming import ingest as si
-    from conftest import duckdb_rows
+    from comparison import duckdb_rows
 
     df = si.stream_ingest_trip_files_job(spark, odd)
     cols = [c for c in df.columns if c != "extracted_at"]

@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from tidewater.plans import write_jobs as wj
 from tidewater.session import new_location
@@ -113,3 +113,12 @@ JOBS = [
 @pytest.mark.parametrize("job,sql", JOBS)
 def test_write_jobs_match_sql(spark, odd, job, sql):
     assert_same_rows(getattr(wj, job)(spark, odd), odd, getattr(wj, sql))
+
+
+def test_append_refuses_values_that_would_change(spark):
+    table = ParquetTable(new_location(spark, "append"))
+    writes.append(spark.createDataFrame([(1,)], "n long"), table)
+    writes.append(spark.createDataFrame([(2.0,), (None,)], "n double"), table)
+    with pytest.raises(Exception, match="cannot hold 1.7"):
+        writes.append(spark.createDataFrame([(1.7,)], "n double"), table)
+    assert sorted(map(str, (r.n for r in table.read(spark).collect()))) == ["1", "2", "None"]

@@ -12,7 +12,8 @@ def nan_to_null(col: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def is_missing(col: Column | str) -> Column:
-    """True for NULL or NaN."""
+def wall_micros(col: Column | str) -> Column:
+    """Microseconds from 1970-01-01 to a wall-clock time, whatever the session's time zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | F.isnan(c)
+    minutes = (F.unix_date(F.to_date(c)).cast("bigint") * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")

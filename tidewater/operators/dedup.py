@@ -8,11 +8,12 @@ only tie when they are exact copies, so the kept row is fully determined.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.values import wall_micros
+
 ROW_NUMBER = "row_number"
 
 
@@ -30,72 +31,13 @@ def rank_versions(
 ) -> DataFrame:
     """Number the rows of each key 1..n, newest first (``ROW_NUMBER() OVER (...)``).
 
-    NULL key parts group together, as in SQL's PARTITION BY.  One shuffle on the key.
+    NULL key parts group together, as in SQL's PARTITION BY.  One shuffle on the key; the
+    rows of one key are sorted in one task, which spills to disk when they exceed its memory.
     """
     w = Window.partitionBy(*keys).orderBy(*version_order(order_by, tiebreak))
     return df.withColumn(out, F.row_number().over(w).cast("bigint"))
 
 
-# A key with more rows than this is numbered by the range-partitioned path below.
-HEAVY_KEY_ROWS = 2_000_000
-# Bound on the number of heavy keys whose list is broadcast to split the input.
-HEAVY_KEYS_BROADCAST = 100_000
-
-
-def rank_versions_skew_safe(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: str,
-    tiebreak: Sequence[str],
-    out: str = ROW_NUMBER,
-    heavy_rows: int = HEAVY_KEY_ROWS,
-) -> DataFrame:
-    """:func:`rank_versions` that stays balanced when one key holds a large share of rows.
-
-    Rows per key are counted first (a map-side combined aggregate).  Keys with at most
-    ``heavy_rows`` rows take the plain window.  Rows of heavier keys are range-partitioned
-    on (key, version order), which splits a hot key over many tasks; each task numbers
-    its slice locally, and the slice offsets come from a small table of per-task counts
-    (one row per heavy key and task), prefix-summed in task order.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    hk = [f"__h_{i}" for i in range(len(keys))]
-    heavy = counts.where(F.col("__n") > heavy_rows).select(*[F.col(k).alias(h) for k, h in zip(keys, hk)])
-    n_heavy = heavy.limit(HEAVY_KEYS_BROADCAST + 1).count()
-    if n_heavy == 0:
-        return rank_versions(df, keys, order_by, tiebreak, out)
-    heavy_b = F.broadcast(heavy) if n_heavy <= HEAVY_KEYS_BROADCAST else heavy
-    match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(h)) for k, h in zip(keys, hk)])
-    light_rows = df.join(heavy_b, match, "left_anti")
-    heavy_rows_df = df.join(heavy_b, match, "left_semi")
-    order = version_order(order_by, tiebreak)
-    n_parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    sliced = heavy_rows_df.repartitionByRange(n_parts, *[F.col(k).asc_nulls_first() for k in keys], *order)
-    sliced = sliced.withColumn("__part", F.spark_partition_id())
-    local = sliced.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__part", *keys).orderBy(*order))
-    )
-    ok = [f"__o_{i}" for i in range(len(keys))]
-    per_part = local.groupBy(*keys, "__part").agg(F.count(F.lit(1)).alias("__cnt"))
-    offsets = per_part.select(
-        *[F.col(k).alias(o) for k, o in zip(keys, ok)],
-        F.col("__part").alias("__o_part"),
-        F.coalesce(
-            F.sum("__cnt").over(
-                Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("__offset"),
-    )
-    on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(o)) for k, o in zip(keys, ok)]) & (
-        F.col("__part") == F.col("__o_part")
-    )
-    heavy_out = local.join(offsets, on).select(
-        *df.columns, (F.col("__offset") + F.col("__local")).cast("bigint").alias(out)
-    )
-    return rank_versions(light_rows, keys, order_by, tiebreak, out).unionByName(heavy_out)
-
-
 def version_sort_key(order_by: str, tiebreak: Sequence[str], newest_first: bool = True) -> Column:
     """A struct whose ascending order is the version order (min = the chosen version).
 
@@ -104,8 +46,7 @@ def version_sort_key(order_by: str, tiebreak: Sequence[str], newest_first: bool
     picked in an aggregate, which combines rows map-side before the shuffle.
     """
     t = F.col(order_by)
-    # Microseconds since the epoch, computed on wall-clock values (no session zone).
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
+    micros = wall_micros(t)
     parts = [t.isNull().alias("o_null"), (-micros if newest_first else micros).alias("o_val")]
     for i, c in enumerate(tiebreak):
         parts += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]

@@ -110,7 +110,8 @@ def normalised_columns(schema, layout, renames: Mapping[str, str], extra: Mappin
             cols.append(c)
         expr = cols[0] if len(cols) == 1 else F.coalesce(*cols)
         target = renames.get(ordered[0], ordered[0]).lower()
-        exprs[target] = expr
+        # Two source columns for one name: the first fills the row, the second its gaps.
+        exprs[target] = F.coalesce(exprs[target], expr) if target in exprs else expr
     for name, col in extra.items():
         exprs[name] = col
     declared = [n for n, _ in layout]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans.layers import Layers
-from tidewater.session import new_location, work_root
+from tidewater.session import new_location
 from tidewater.sinks import writes
 from tidewater.sinks.table import ParquetTable
 from tidewater.sources.tables import read_table, table_path
@@ -97,24 +97,21 @@ FROM staged_trips GROUP BY 1, 2
 
 
 def register_layers(spark: SparkSession, layers: Layers) -> None:
-    """Expose the layers as catalog tables ``ingestion.trips``, ``ingestion.payment_lookup``,
-    ``staging.trips`` and ``reports.trips_report`` (external tables over the layer paths).
+    """Expose the layers to SQL as temporary views of this session.
+
+    The views are ``ingestion_trips``, ``ingestion_payment_lookup``, ``staging_trips`` and
+    ``reports_trips_report``; layers without a table are left out.  Stored tables of the
+    catalog are never touched.
     """
-    root = work_root(spark)
     names = {
-        ("ingestion", "trips"): layers.ingestion,
-        ("ingestion", "payment_lookup"): layers.lookup,
-        ("staging", "trips"): layers.staging,
-        ("reports", "trips_report"): layers.report,
+        "ingestion_trips": layers.ingestion,
+        "ingestion_payment_lookup": layers.lookup,
+        "staging_trips": layers.staging,
+        "reports_trips_report": layers.report,
     }
-    for db in ("ingestion", "staging", "reports"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/catalog/{db}.db'")
-    for (db, name), table in names.items():
-        spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
+    for name, table in names.items():
         if table.exists(spark):
-            spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{table.path}'")
-            if table.partitioned:
-                spark.sql(f"ALTER TABLE {db}.{name} RECOVER PARTITIONS")
+            table.read(spark).createOrReplaceTempView(name)
 
 
 def query(spark: SparkSession, sql: str, **params) -> DataFrame:
@@ -153,8 +150,8 @@ def query_layers_sql_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     register_layers(spark, layers)
     sql = LAYER_COMPARISON_SQL.format(
-        ingestion="ingestion.trips",
-        staging="staging.trips",
+        ingestion="ingestion_trips",
+        staging="staging_trips",
         start="CAST(:start AS TIMESTAMP_NTZ)",
         end="CAST(:end AS TIMESTAMP_NTZ)",
     )

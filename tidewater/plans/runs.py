@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.bounds import as_naive
+from tidewater.functions.values import wall_micros
 from tidewater.plans.ingest import INGEST_RUN_TIME, feed_sources, ingest_files, ingest_sql
 from tidewater.plans.layers import Layers, batched_check_results, load_seed, run_report, run_staging, run_window
 from tidewater.plans.staging_jobs import report_sql, staged_sql
@@ -166,7 +167,7 @@ def fold_loads(
     # All loads are staged by one job, written once partitioned by load; each merge then
     # reads only its own load's folder.
     per_load = stage_trips(raw, layers.lookup.read(spark), start, end, per_load=True).withColumn(
-        "load_id", F.date_format("extracted_at", "yyyyMMddHHmmssSSSSSS")
+        "load_id", wall_micros("extracted_at")
     )
     staged_loads = new_location(spark, f"{log_name}-loads")
     per_load.drop("extracted_at").write.partitionBy("load_id").parquet(staged_loads)
@@ -175,7 +176,7 @@ def fold_loads(
         step = load.isoformat()
         if step in done:
             continue
-        load_id = load.strftime("%Y%m%d%H%M%S%f")
+        load_id = (load - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
         path = f"{staged_loads}/load_id={load_id}"
         batch = spark.read.parquet(path) if path_exists(spark, path) else layers.staging.empty(spark)
         writes.merge(batch, layers.staging, TRIP_KEY, stored_batch=True)

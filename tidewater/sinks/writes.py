@@ -14,8 +14,9 @@ import datetime as dt
 from collections.abc import Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tidewater.functions.bounds import as_naive, in_window
 from tidewater.functions.keys import null_safe_match
@@ -65,6 +66,12 @@ def _listed_partitions(spark: SparkSession, folder: str, col: str) -> set[dt.dat
     return out
 
 
+def _by_month(table: ParquetTable, rows: DataFrame) -> DataFrame:
+    """Rows grouped by the table's partitions, so that files follow the size of the data and
+    not tasks times months; adaptive execution splits large months and joins small ones."""
+    return rows.hint("rebalance", F.col(table.partition_col)) if table.partitioned else rows
+
+
 def _publish_partitions(
     spark: SparkSession,
     table: ParquetTable,
@@ -85,7 +92,7 @@ def _publish_partitions(
     reads_target = reads_target and may_empty
     if reads_target:
         scratch = new_location(spark, "scratch")
-        rows.write.mode("errorifexists").partitionBy(table.partition_col).parquet(scratch)
+        _by_month(table, rows).write.mode("errorifexists").partitionBy(table.partition_col).parquet(scratch)
         written = _listed_partitions(spark, scratch, table.partition_col)
         staged = spark.read.parquet(scratch) if written else None
     else:
@@ -95,7 +102,7 @@ def _publish_partitions(
         if table.columns is not None:
             staged = staged.select(*table.names, table.partition_col)
         (
-            staged.write.mode("overwrite")
+            _by_month(table, staged).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(table.partition_col)
             .parquet(table.path)
@@ -136,7 +143,7 @@ def _rewrite_whole(spark: SparkSession, table: ParquetTable, rows: DataFrame) ->
 
 def _overwrite(table: ParquetTable, df: DataFrame) -> None:
     out = table.with_partition(df)
-    writer = out.write.mode("overwrite")
+    writer = _by_month(table, out).write.mode("overwrite")
     if table.partitioned:
         writer = writer.partitionBy(table.partition_col)
     writer.parquet(table.path)
@@ -188,21 +195,33 @@ def _batch_months(table: ParquetTable, batch: DataFrame) -> list[dt.date | None]
 # ---------------------------------------------------------------------------- strategies
 
 
+def _fitted(field: StructField, stored: str) -> Column:
+    """The column as the stored type; a value that would change raises an error."""
+    column = F.col(field.name)
+    if field.dataType.simpleString() == stored:
+        return column
+    fitted = column.try_cast(stored)
+    changed = column.isNotNull() & ~fitted.cast(field.dataType).eqNullSafe(column)
+    message = F.concat(F.lit(f"{field.name}: {stored} cannot hold "), column.cast("string"))
+    return F.when(changed, F.raise_error(message)).otherwise(fitted).alias(field.name)
+
+
 def append(df: DataFrame, table: ParquetTable) -> None:
     """Add the batch's rows; existing rows stay.  Running it twice adds the rows twice.
 
     Columns new to the table are written as they are; readers merge schemas, so older
-    files show them as NULL.  Existing columns are cast to the table's stored types.
+    files show them as NULL.  Existing columns are cast to the table's stored types; a value
+    that the stored type cannot hold fails the append, and nothing is added.
     """
     spark = df.sparkSession
     batch = df
     if table.exists(spark):
         stored = table.stored_types(spark)
         batch = df.select(
-            *[F.col(c).cast(stored[c]).alias(c) if c in stored else F.col(c) for c in df.columns]
+            *[_fitted(f, stored[f.name]) if f.name in stored else F.col(f.name) for f in df.schema]
         )
     out = table.with_partition(table.conform(batch))
-    writer = out.write.mode("append")
+    writer = _by_month(table, out).write.mode("append")
     if table.partitioned:
         writer = writer.partitionBy(table.partition_col)
     writer.parquet(table.path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.values import wall_micros
 from tidewater.session import fs_path
 
 _EPOCH = "1970-01-01 00:00:00"
@@ -37,8 +38,7 @@ def event_time(col: str) -> Column:
     Watermarks need a zoned timestamp; this conversion is arithmetic, so it does not
     depend on the session time zone or its daylight-saving shifts.
     """
-    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(col)))
+    return F.timestamp_micros(wall_micros(col))
 
 
 def wall_clock(col: Column) -> Column:
