@@ -29,6 +29,8 @@ from tidewater.session import materialize
 SKETCH_BITS = 18
 #: Index entries longer than this are split by indexing pairs of shingles.
 RARE = 16
+#: So many document ids at most, a few dozen MB, are sent to every executor.
+MOST_SENT = 1_000_000
 #: Texts are turned into sets so many rows at a time.
 ROWS = 500
 
@@ -175,6 +177,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFr
             )
 
     wanted = pairs.select("a").distinct().union(pairs.select("b").distinct()).distinct().toDF("doc_id")
+    if wanted.limit(MOST_SENT + 1).count() <= MOST_SENT:
+        wanted = F.broadcast(wanted)  # else both sides are shuffled, with all texts
     sets = materialize(
         docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(whole, "doc_id long, shingles array<long>"),
         "sets",
