@@ -4,7 +4,8 @@ Two documents link when their sets' Jaccard similarity reaches ``percent``.  Shi
 put in one global order, roughly rarest first.  Linked sets share at least ``percent`` of
 their shingles, so they must meet in the first few of each.  Only these prefixes are indexed:
 a rare shingle by itself, frequent shingles as pairs, for which prefixes reach a little
-further.  What meets in the index is verified on the whole sets.
+further.  What meets in the index is compared by the parity bits of the sets, which bound
+their difference from below, and what may still link is verified on the whole sets.
 
 Groups of thousands of near copies would still give millions of pairs.  So each index entry
 first compares its members with one of them, the one with the fewest shingles of its own.
@@ -63,6 +64,17 @@ def _sketch(docs: DataFrame, n: int) -> np.ndarray:
     return sketch
 
 
+def _parity(found: np.ndarray) -> np.ndarray:
+    """One bit per slot, about as many slots as shingles: whether the slot holds an odd number.
+
+    Every shingle that only one of two sets holds flips one bit, so the sets differ in at
+    least as many shingles as their parities differ in bits.
+    """
+    slots = 1 << max(6, (len(found) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _bands(percent: int) -> np.ndarray:
     """Set sizes at which bands begin; linked sets lie in the same band or in neighbours."""
     edges = [1]
@@ -77,12 +89,12 @@ def _classes(band: int, edges: np.ndarray, percent: int) -> int:
 
 
 def _prefixes(docs: DataFrame, n: int, percent: int, sketch: np.ndarray) -> DataFrame:
-    """Per document: size and identity of its set, and the prefix of it that must be indexed."""
+    """Per document: size, identity and parity of its set, and the prefix that must be indexed."""
     edges = _bands(percent)
 
     def describe(batches):
         for batch in batches:
-            size, one, two, prefix = [], [], [], []
+            size, one, two, prefix, parity = [], [], [], [], []
             for _, found in _sets(batch, n):
                 m = len(found)
                 size.append(m)
@@ -90,7 +102,9 @@ def _prefixes(docs: DataFrame, n: int, percent: int, sketch: np.ndarray) -> Data
                 two.append(int(np.add.reduce(mix(found ^ np.uint64(0x5BD1E995))) if m else 0))
                 if m * (100 - percent) < percent:  # too small to link with any other set
                     prefix.append(None)
+                    parity.append(None)
                     continue
+                parity.append(_parity(found))
                 order = np.lexsort((found, sketch[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]))
                 found = found[order]
                 spare = m + (-percent * m // 100)  # shingles that a linked set may lack
@@ -109,12 +123,13 @@ def _prefixes(docs: DataFrame, n: int, percent: int, sketch: np.ndarray) -> Data
                     pa.array(np.array(one, np.uint64).view(np.int64)),
                     pa.array(np.array(two, np.uint64).view(np.int64)),
                     pa.array(prefix, pa.list_(pa.int64())),
+                    pa.array(parity, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "key1", "key2", "prefix"],
+                ["doc_id", "n_shingles", "key1", "key2", "prefix", "parity"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, key1 long, key2 long, prefix array<long>"
+        describe, "doc_id long, n_shingles long, key1 long, key2 long, prefix array<long>, parity array<long>"
     )
 
 
@@ -166,6 +181,29 @@ def _may_link(percent: int):
     return most * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size"))
 
 
+def _close(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose parities leave room for a link."""
+
+    def fitted(mine, other):
+        """The parity with half the slots, where the other set has only half as many."""
+        half = F.size(mine) / 2
+        halves = F.slice(mine, 1, half.cast("int")), F.slice(mine, half.cast("int") + 1, half.cast("int"))
+        folded = F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(mine) > F.size(other), folded).otherwise(mine)
+
+    x, y = F.col("x.parity"), F.col("y.parity")
+    bits = F.zip_with(fitted(x, y), fitted(y, x), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    sets = described.where("parity is not null").select("doc_id", F.struct("n_shingles", "parity").alias("set"))
+    return (
+        pairs.join(sets.toDF("a", "x"), "a")
+        .join(sets.toDF("b", "y"), "b")
+        .where(differ * (100 + percent) <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles")))
+        .select("a", "b")
+        .distinct()
+    )
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets are similar enough."""
 
@@ -225,7 +263,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
         .distinct()
     )
-    links = materialize(_verified(materialize(near, "pairs"), docs, n, percent), "links")
+    links = materialize(_verified(materialize(_close(near, described, percent), "pairs"), docs, n, percent), "links")
     label = materialize(components(links), "components")
 
     # Members and centre by centre, not by entry: near copies share many entries, but few centres.
@@ -250,7 +288,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         .distinct()
         .join(near, ["a", "b"], "left_anti")
     )
-    more = _verified(materialize(rest, "pairs"), docs, n, percent)
+    more = _verified(materialize(_close(rest, described, percent), "pairs"), docs, n, percent)
     label = components(links.union(more))
     return (
         described.join(classes, ["key1", "key2", "n_shingles"], "left")
