@@ -19,6 +19,16 @@ def test_asset_from_list_of_dicts(spark):
     assert [r.v for r in out.collect()] == ["a"]
 
 
+def test_view_asset_follows_its_table(spark):
+    table = ParquetTable(new_location(spark, "asset"))
+    assets.materialize(spark, lambda s: [{"id": 1}], table)
+    view = assets.materialize(spark, lambda s: f"SELECT id + 1 AS next FROM parquet.`{table.path}`", "next_ids", "view")
+    assert [r.next for r in view.collect()] == [2]
+    assets.materialize(spark, lambda s: [{"id": 5}], table, "append")
+    assert sorted(r.next for r in spark.table("next_ids").collect()) == [2, 6]
+    spark.sql("DROP VIEW next_ids")
+
+
 def test_query_layers_matches_sql(spark, odd):
     assert_same_rows(assets.query_layers_sql_job(spark, odd), odd, assets.QUERY_LAYERS_SQL)
     assert spark.table("staging_trips").count() == spark.read.parquet(f"{odd}/staged_trips.parquet").count()

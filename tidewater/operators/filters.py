@@ -5,35 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewater.functions.bounds import in_window
-
-
-def all_of(preds: Sequence[Column]) -> Column:
-    return reduce(lambda a, b: a & b, preds, F.lit(True))
-
-
-def not_null_pred(cols: Sequence[str]) -> Column:
-    return all_of([F.col(c).isNotNull() for c in cols])
-
 
 def non_negative_pred(cols: Sequence[str]) -> Column:
     """``c >= 0`` with NULL and NaN failing (Spark orders NaN above every number)."""
-    return all_of([(F.col(c) >= 0) & ~F.isnan(F.col(c)) for c in cols])
-
-
-def require_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep rows where every column in ``cols`` is set."""
-    return df.where(not_null_pred(cols))
-
-
-def require_non_negative(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep rows where every column in ``cols`` is a number >= 0."""
-    return df.where(non_negative_pred(cols))
-
-
-def window_filter(df: DataFrame, col: str, start, end) -> DataFrame:
-    """Keep rows with ``start <= col < end``."""
-    return df.where(in_window(col, start, end))
+    return reduce(lambda a, b: a & b, [(F.col(c) >= 0) & ~F.isnan(F.col(c)) for c in cols], F.lit(True))

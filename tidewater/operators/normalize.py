@@ -1,8 +1,7 @@
 """Column normalisation for drifting source schemas.
 
-Applied per source file, in this order: merge case twins, rename by an exact-case map,
-lower-case every name, turn NaN into NULL, stamp provenance.  All steps are projections,
-so they fuse into the scan's whole-stage codegen.
+Per source file, case twins are merged, names mapped and lower-cased, NaN turned into NULL
+and provenance stamped, all in one projection that fuses into the scan's code.
 """
 
 from __future__ import annotations
@@ -16,79 +15,8 @@ from pyspark.sql.types import DoubleType, FloatType
 from tidewater.functions.values import nan_to_null
 
 
-def coalesce_case_twins(df: DataFrame) -> DataFrame:
-    """Merge columns whose names differ only by case into one.
-
-    The all-lower-case twin wins and the others fill its NULLs, in column order; with
-    no lower-case twin the first one wins.  Needs a case-sensitive session to see the
-    twins at all.
-    """
-    groups: dict[str, list[str]] = {}
-    for c in df.columns:
-        groups.setdefault(c.lower(), []).append(c)
-    if all(len(g) == 1 for g in groups.values()):
-        return df
-    cols = []
-    done: set[str] = set()
-    for c in df.columns:
-        key = c.lower()
-        if key in done:
-            continue
-        done.add(key)
-        names = groups[key]
-        if len(names) == 1:
-            cols.append(F.col(f"`{c}`"))
-            continue
-        ordered = sorted(names, key=lambda n: (n != key, names.index(n)))
-        cols.append(F.coalesce(*[F.col(f"`{n}`") for n in ordered]).alias(ordered[0]))
-    return df.select(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns by exact name; map entries for absent columns are ignored."""
-    present = {old: new for old, new in mapping.items() if old in df.columns}
-    return df.withColumnsRenamed(present) if present else df
-
-
-def lowercase_columns(df: DataFrame) -> DataFrame:
-    """Lower-case every column name."""
-    return df.toDF(*[c.lower() for c in df.columns])
-
-
-def nan_to_null_all(df: DataFrame) -> DataFrame:
-    """Turn NaN into NULL in every floating-point column (as pandas treats missing data)."""
-    floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
-    if not floats:
-        return df
-    return df.select(*[nan_to_null(F.col(f"`{c}`")).alias(c) if c in floats else F.col(f"`{c}`") for c in df.columns])
-
-
-def add_provenance(df: DataFrame, values: Mapping[str, object], types: Mapping[str, str]) -> DataFrame:
-    """Stamp constant provenance columns (feed, load time) as typed literals."""
-    return df.withColumns({k: F.lit(v).cast(types[k]) for k, v in values.items()})
-
-
-def to_layout(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """Declared columns first, in order (missing ones as typed NULLs), then any extras.
-
-    Present columns keep their values and types; undeclared source columns pass through.
-    """
-    names = [n for n, _ in columns]
-    out = [F.col(n) if n in df.columns else F.lit(None).cast(t).alias(n) for n, t in columns]
-    out += [F.col(c) for c in df.columns if c not in names]
-    return df.select(*out)
-
-
-def union_drifting(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Union all by name: missing columns become NULL, numeric types widen, duplicates stay."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
-
-
 def normalised_columns(schema, layout, renames: Mapping[str, str], extra: Mapping[str, object]) -> list:
-    """One projection doing all of the steps above, planned from ``schema`` alone.
+    """The projection that normalises a source, planned from ``schema`` alone.
 
     Case twins are merged (lower-case twin first), names renamed by exact match and
     lower-cased, NaN turned into NULL in floating-point columns, ``extra`` columns (such

@@ -25,8 +25,8 @@ STRATEGIES = ("append", "create+replace", "truncate+insert", "merge", "delete+in
 
 def materialize(
     spark: SparkSession,
-    fn: Callable[[SparkSession], DataFrame | Iterable[Mapping]],
-    table: ParquetTable,
+    fn: Callable[[SparkSession], DataFrame | Iterable[Mapping] | str],
+    table: ParquetTable | str,
     strategy: str = "create+replace",
     *,
     keys: tuple[str, ...] = (),
@@ -39,9 +39,12 @@ def materialize(
     """Run ``fn`` and write its rows to ``table`` with ``strategy``; return the table.
 
     A list of dicts is turned into a DataFrame (schema inferred from the rows).
-    ``full_refresh`` ignores the strategy and rebuilds the table.
+    ``full_refresh`` ignores the strategy and rebuilds the table.  For the strategy ``view``,
+    ``fn`` returns the view's SQL and ``table`` is its name.
     """
     out = fn(spark)
+    if strategy == "view":
+        return writes.create_view(spark, table, out)
     df = out if isinstance(out, DataFrame) else spark.createDataFrame(list(out))
     if full_refresh or strategy == "create+replace":
         writes.create_replace(df, table)

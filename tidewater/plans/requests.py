@@ -90,7 +90,9 @@ def _run_one(spark, req, files, layers: Layers, seed: DataFrame, landing: str) -
         reported = True
         return _row(req, loaded, skipped, rows, staged, reported, "succeeded", None)
     except NothingLoaded as exc:
-        return _row(req, loaded, len(files), rows, staged, reported, "failed", str(exc)[:500])
+        return _row(req, loaded, len(files), rows, staged, reported, "failed", str(exc))
+    except Exception as exc:  # recorded with the request; the later ones still run
+        return _row(req, loaded, skipped, rows, staged, reported, "failed", str(exc))
 
 
 def _row(req, loaded, skipped, rows, staged, reported, status, message) -> tuple:
