@@ -89,6 +89,25 @@ def test_stream_ingest_restart_loads_each_file_once(spark, small):
     assert spark.read.parquet(target).count() == spark.read.parquet(f"{small}/ingested_trips.parquet").count()
 
 
+def test_streams_and_batches_share_a_table(spark, small):
+    from tidewater.plans.ingest import feed_sources, ingest_files
+    from tidewater.plans.layers import Layers
+    from tidewater.sinks import writes
+    from tidewater.streaming import ingest as si
+
+    table, sources = Layers.fresh(spark).ingestion, feed_sources(small)
+    ingest_files(spark, sources, "2025-01-01", table)
+    once = table.read(spark).count()
+    si.ingest_stream(spark, [(s.taxi_type, s.path) for s in sources], table.path, new_location(spark, "cp"))
+    assert table.read(spark).count() == 2 * once
+    ingest_files(spark, sources, "2025-01-03", table)
+    assert table.read(spark).count() == 3 * once
+    log, rows = new_location(spark, "log"), table.read(spark).limit(5).cache()
+    for _ in range(2):  # the second is a replay
+        writes.append_once(rows, table, 0, log)
+    assert table.read(spark).count() == 3 * once + 5
+
+
 def test_stream_quality_monitor_matches_sql(spark, odd):
     from tidewater.streaming import monitor
 

@@ -61,7 +61,7 @@ class ParquetTable:
         if self.columns is not None:
             return {n: t for n, t in self.columns}
         fields = spark.read.parquet(self.path).schema.fields
-        return {f.name: f.dataType for f in fields if f.name != self.partition_col}
+        return {f.name: f.dataType.simpleString() for f in fields if f.name != self.partition_col}
 
     def read_months(self, spark: SparkSession, start, end) -> DataFrame:
         """Scan only the partitions overlapping ``[start, end)`` (all rows if unpartitioned).

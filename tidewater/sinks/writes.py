@@ -11,6 +11,7 @@ Untouched partitions are never read or written.  One writer per table is assumed
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
 
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructField
 
 from tidewater.functions.bounds import as_naive, in_window
 from tidewater.functions.keys import null_safe_match
-from tidewater.session import fs_path, new_location, remove_own_scratch
+from tidewater.session import fs_path, new_location, path_exists, remove_own_scratch
 from tidewater.sinks.table import ParquetTable, months_of_window
 
 
@@ -206,6 +207,15 @@ def _fitted(field: StructField, stored: str) -> Column:
     return F.when(changed, F.raise_error(message)).otherwise(fitted).alias(field.name)
 
 
+def _fitted_batch(df: DataFrame, table: ParquetTable) -> DataFrame:
+    """The batch in the table's stored types, with its partition column, grouped by month."""
+    spark = df.sparkSession
+    if table.exists(spark):
+        stored = table.stored_types(spark)
+        df = df.select(*[_fitted(f, stored[f.name]) if f.name in stored else F.col(f.name) for f in df.schema])
+    return _by_month(table, table.with_partition(table.conform(df)))
+
+
 def append(df: DataFrame, table: ParquetTable) -> None:
     """Add the batch's rows; existing rows stay.  Running it twice adds the rows twice.
 
@@ -213,18 +223,34 @@ def append(df: DataFrame, table: ParquetTable) -> None:
     files show them as NULL.  Existing columns are cast to the table's stored types; a value
     that the stored type cannot hold fails the append, and nothing is added.
     """
-    spark = df.sparkSession
-    batch = df
-    if table.exists(spark):
-        stored = table.stored_types(spark)
-        batch = df.select(
-            *[_fitted(f, stored[f.name]) if f.name in stored else F.col(f.name) for f in df.schema]
-        )
-    out = table.with_partition(table.conform(batch))
-    writer = _by_month(table, out).write.mode("append")
+    writer = _fitted_batch(df, table).write.mode("append")
     if table.partitioned:
         writer = writer.partitionBy(table.partition_col)
     writer.parquet(table.path)
+    _refresh(df.sparkSession, table)
+
+
+def append_once(df: DataFrame, table: ParquetTable, batch: int, log: str) -> None:
+    """Append a numbered batch to a partitioned table, once however often it is replayed.
+
+    The batch is written to a folder of its own under ``log``, which must lie on the table's
+    file system and belong to one stream.  Its files are then moved into the table one by
+    one.  A replay finds the complete folder and moves only what is still there.
+    """
+    spark = df.sparkSession
+    fs, root = fs_path(spark, log)
+    attempts = [s.getPath().toString() for s in fs.listStatus(root)] if fs.exists(root) else []
+    mine = [a for a in attempts if a.rsplit("/", 1)[-1].startswith(f"{batch}-") and path_exists(spark, f"{a}/_SUCCESS")]
+    folder = mine[0] if mine else f"{log}/{batch}-{uuid.uuid4().hex}"
+    if not mine:
+        _fitted_batch(df, table).write.partitionBy(table.partition_col).parquet(folder)
+    for month in _listed_partitions(spark, folder, table.partition_col):
+        goal = fs_path(spark, table.partition_path(month))[1]
+        fs.mkdirs(goal)
+        for status in fs.listStatus(fs_path(spark, f"{folder}/{goal.getName()}")[1]):
+            file = status.getPath()
+            if not fs.rename(file, fs_path(spark, f"{goal}/{file.getName()}")[1]):
+                raise OSError(f"could not move {file} to {goal}")
     _refresh(spark, table)
 
 

@@ -3,8 +3,8 @@
 Each feed's landing folder is a file stream; rows are normalised exactly as the batch
 loader does (case twins, renames, lower-case names, NaN to NULL, taxi type) and stamped
 with the processing time of the micro-batch that read them, which is one value per file
-because a file is never split across batches.  The sink is Spark's file sink, whose
-commit log makes every batch land exactly once, also across stops and restarts.
+because a file is never split across batches.  Every batch lands exactly once, also across
+stops and restarts, as plain files of the table: batch loads can share it.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from tidewater.plans.ingest import RAW_LAYOUT
 from tidewater.plans.layers import Layers
 from tidewater.plans.tripschema import RAW_NAMES, SOURCE_RENAMES
 from tidewater.session import new_location, work_root
+from tidewater.sinks import writes
+from tidewater.sinks.table import ParquetTable
 from tidewater.sources.tables import table_path
 from tidewater.streaming.common import read_stream, run_available, wall_clock
 
@@ -42,7 +44,8 @@ def ingest_stream(
 ) -> None:
     """Append every file available now under the feeds' folders to the ingestion table.
 
-    ``feeds`` are ``(taxi_type, landing path)`` pairs.  Progress lives in ``checkpoint``;
+    ``feeds`` are ``(taxi_type, landing path)`` pairs.  Progress lives in ``checkpoint``
+    and a folder beside it;
     rerunning with the same checkpoint loads only files not yet committed.
     """
     child = spark.newSession()
@@ -52,9 +55,12 @@ def ingest_stream(
     rows = streams[0]
     for s in streams[1:]:
         rows = rows.unionByName(s, allowMissingColumns=True)
-    rows = rows.withColumn("pickup_month", F.trunc(F.col("pickup_datetime").cast("date"), "MM"))
-    writer = rows.writeStream.format("parquet").option("path", target_path).partitionBy("pickup_month")
-    run_available(writer, checkpoint)
+    table = ParquetTable(target_path, None, "pickup_datetime", "pickup_month")
+
+    def land(batch: DataFrame, number: int) -> None:
+        writes.append_once(batch, table, number, f"{checkpoint}-batches")
+
+    run_available(rows.writeStream.foreachBatch(land), checkpoint)
 
 
 def stream_ingest_trip_files_job(spark: SparkSession, folder: str) -> DataFrame:
