@@ -8,7 +8,7 @@ from comparison import assert_same_rows
 
 from tidewater.plans import ingest as ig
 from tidewater.session import new_location
-from tidewater.sources.files import NothingLoaded, SourceFile, month_manifest
+from tidewater.sources.files import NothingLoaded, SourceFile, load_sources, month_manifest
 
 
 def test_ingest_feeds_matches_sql(spark, odd):
@@ -171,3 +171,27 @@ def test_drifting_files(spark, drifting_files):
 def test_no_file_loads_is_an_error(spark, drifting_files):
     with pytest.raises(NothingLoaded):
         ig.ingest_files(spark, _sources(drifting_files, ["2024-04"]), "2025-01-01", ig.ingestion_table(spark))
+
+
+def test_damaged_data_is_skipped(spark, drifting_files):
+    # Deliberately corrupted for the test: the footer is sound, the first pages are not.
+    broken = f"{drifting_files}/yellow_tripdata_2024-02.parquet"
+    with open(broken, "r+b") as f:
+        f.seek(4)
+        f.write(b"\xff" * 60)
+    target = ig.ingestion_table(spark)
+    report = ig.ingest_files(spark, _sources(drifting_files, ["2024-01", "2024-02"]), "2025-01-01", target)
+    rows = {os.path.basename(r.file): r for r in report.collect()}
+    assert rows["yellow_tripdata_2024-02.parquet"].status == "skipped"
+    assert rows["yellow_tripdata_2024-02.parquet"].error
+    assert rows["yellow_tripdata_2024-01.parquet"].rows == 3
+    assert rows["green_tripdata_2024-01.parquet"].rows == 1
+    assert target.read(spark).count() == 4
+
+
+def test_a_failure_of_the_table_is_raised(spark, drifting_files):
+    def refuse(rows):
+        raise OSError("the table is gone")
+
+    with pytest.raises(OSError, match="the table is gone"):
+        load_sources(spark, _sources(drifting_files, ["2024-02"]), lambda df, src: df, refuse)
