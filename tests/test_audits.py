@@ -4,6 +4,8 @@ import pytest
 from comparison import assert_same_rows, duckdb_rows
 
 from tidewater.plans import audit_jobs as aj
+from tidewater.plans.layers import Layers
+from tidewater.sinks.writes import append, create_replace, truncate_insert
 
 EXACT = [
     ("check_unique_job", "CHECK_UNIQUE_SQL"),
@@ -84,3 +86,21 @@ def test_approx_quantiles_within_one_percent_rank(spark, sf01):
             exact_rank = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == est]
             assert ranks and min(abs(x - exact_rank) for x in ranks) <= max(0.01 * n, 0)
+
+
+def test_descriptions_are_stored_and_kept(spark, odd):
+    rows = {(r.table_name, r.column_name): r for r in aj.document_layer_tables_job(spark, odd).collect()}
+    bare = {c for (t, c), r in rows.items() if r.description is None}
+    assert bare == {
+        "rate_code_id", "store_and_fwd_flag", "improvement_surcharge", "congestion_surcharge",
+        "airport_fee", "ehail_fee", "trip_type",
+    }
+    assert [c for (t, c), r in rows.items() if r.primary_key and t == "payment_types"] == ["payment_type_id"]
+    assert len(rows) == 2 + 23 + 17 + 11
+
+    layers = Layers.fresh(spark)
+    staged = spark.read.parquet(f"{odd}/staged_trips.parquet")
+    for write in (create_replace, append, truncate_insert):
+        write(staged, layers.staging)
+        found = aj.data_dictionary(spark, {"staged_trips": (layers.staging, ())})
+        assert found.where("description is null").count() == 0

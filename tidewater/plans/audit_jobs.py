@@ -26,9 +26,10 @@ from tidewater.operators.checks import (
 from tidewater.operators.dedup import keep_latest, version_sort_key
 from tidewater.operators.enrich import bounded_broadcast
 from tidewater.operators.rollup import row_counts, top_k
-from tidewater.plans.layers import LOOKUP_CHECKS, REPORT_CHECKS, STAGING_CHECKS
+from tidewater.plans.layers import LOOKUP_CHECKS, REPORT_CHECKS, STAGING_CHECKS, Layers
 from tidewater.plans.staging_jobs import RAW_TIEBREAK, _order_sql, report_sql
 from tidewater.plans.tripschema import (
+    REPORT_KEY,
     SPAN_END,
     SPAN_START,
     STORE_FLAGS,
@@ -37,6 +38,8 @@ from tidewater.plans.tripschema import (
     UNKNOWN_PAYMENT,
 )
 from tidewater.plans.trips import STAGE_TIEBREAK, stage_trips, trips_report
+from tidewater.sinks.table import ParquetTable
+from tidewater.sinks.writes import create_replace
 from tidewater.sources.tables import read_table
 
 KEY_SQL = ", ".join(TRIP_KEY)
@@ -259,6 +262,40 @@ def describe_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
+def data_dictionary(spark: SparkSession, tables: dict[str, tuple[ParquetTable, tuple[str, ...]]]) -> DataFrame:
+    """Every column of stored tables with its type, description and whether it is part of the key.
+
+    ``tables`` maps a name to the table and its key.  All is read from the files' footers.
+    """
+    rows = []
+    for name, (table, key) in tables.items():
+        fields = [f for f in spark.read.parquet(table.path).schema.fields if f.name != table.partition_col]
+        for pos, f in enumerate(fields, start=1):
+            rows.append((name, pos, f.name, f.dataType.simpleString(), f.metadata.get("comment"), f.name in key))
+    return spark.createDataFrame(
+        rows,
+        "table_name string, position int, column_name string, data_type string, description string, primary_key boolean",
+    )
+
+
+def document_layer_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the tables of all layers with their column descriptions; return the data dictionary."""
+    layers = Layers.fresh(spark)
+    create_replace(read_table(spark, folder, "payment_types"), layers.lookup)
+    create_replace(read_table(spark, folder, "ingested_trips"), layers.ingestion)
+    create_replace(read_table(spark, folder, "staged_trips"), layers.staging)
+    create_replace(trips_report(layers.staging.read(spark)), layers.report)
+    return data_dictionary(
+        spark,
+        {
+            "payment_types": (layers.lookup, ("payment_type_id",)),
+            "ingested_trips": (layers.ingestion, ()),
+            "staged_trips": (layers.staging, TRIP_KEY),
+            "trips_report": (layers.report, REPORT_KEY),
+        },
+    )
+
+
 def table_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of every stored table, repeats included."""
     return row_counts({name: read_table(spark, folder, name) for name in STORED_TABLES})

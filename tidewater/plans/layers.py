@@ -26,7 +26,15 @@ from tidewater.operators.checks import (
     run_checks,
     unique,
 )
-from tidewater.plans.tripschema import LOOKUP_COLUMNS, REPORT_COLUMNS, STAGED_COLUMNS
+from tidewater.plans.tripschema import (
+    LOOKUP_COLUMNS,
+    LOOKUP_COMMENTS,
+    RAW_COMMENTS,
+    REPORT_COLUMNS,
+    REPORT_COMMENTS,
+    STAGED_COLUMNS,
+    STAGED_COMMENTS,
+)
 from tidewater.plans.trips import stage_trips, trips_report
 from tidewater.session import new_location
 from tidewater.sinks import writes
@@ -73,10 +81,14 @@ class Layers:
     def at(cls, root: str) -> Layers:
         """Layer tables under ``root``; the ingestion layer is partitioned by pickup month."""
         return cls(
-            ingestion=ParquetTable(f"{root}/ingestion/trips", None, "pickup_datetime", "pickup_month"),
-            lookup=ParquetTable(f"{root}/ingestion/payment_lookup", LOOKUP_COLUMNS),
-            staging=ParquetTable(f"{root}/staging/trips", STAGED_COLUMNS, "pickup_datetime", "pickup_month"),
-            report=ParquetTable(f"{root}/reports/trips_report", REPORT_COLUMNS, "pickup_date", "pickup_month"),
+            ingestion=ParquetTable(f"{root}/ingestion/trips", None, "pickup_datetime", "pickup_month", RAW_COMMENTS),
+            lookup=ParquetTable(f"{root}/ingestion/payment_lookup", LOOKUP_COLUMNS, comments=LOOKUP_COMMENTS),
+            staging=ParquetTable(
+                f"{root}/staging/trips", STAGED_COLUMNS, "pickup_datetime", "pickup_month", STAGED_COMMENTS
+            ),
+            report=ParquetTable(
+                f"{root}/reports/trips_report", REPORT_COLUMNS, "pickup_date", "pickup_month", REPORT_COMMENTS
+            ),
             check_results=ParquetTable(f"{root}/quality/check_results", _RESULT_COLUMNS),
         )
 

@@ -59,6 +59,9 @@ DECLARED_RAW = {
     "total_amount": "double",
 }
 
+# Descriptions stored with the tables; columns that pass through undeclared have none.
+RAW_COMMENTS = {n: text for n, _, text in RAW_COLUMNS if n in DECLARED_RAW or n in ("taxi_type", "extracted_at")}
+
 STAGED_COLUMNS = (
     ("vendor_id", "bigint"),
     ("pickup_datetime", "timestamp_ntz"),
@@ -78,6 +81,10 @@ STAGED_COLUMNS = (
     ("taxi_type", "string"),
     ("row_number", "bigint"),
 )
+STAGED_COMMENTS = {n: RAW_COMMENTS[n] for n, _ in STAGED_COLUMNS if n in RAW_COMMENTS} | {
+    "payment_type_name": "Payment method, or unknown for a code without a name",
+    "row_number": "Place among the versions of the trip, newest first; always 1 here",
+}
 STAGED_NAMES = tuple(n for n, _ in STAGED_COLUMNS)
 
 REPORT_COLUMNS = (
@@ -93,10 +100,24 @@ REPORT_COLUMNS = (
     ("avg_trip_distance", "double"),
     ("avg_fare_amount", "double"),
 )
+REPORT_COMMENTS = {
+    "pickup_date": "Day the trips began",
+    "taxi_type": "Source feed: yellow or green",
+    "payment_type_name": "Payment method of the trips",
+    "trip_count": "Number of trips",
+    "total_passengers": "Passengers carried",
+    "total_distance": "Miles driven",
+    "total_fare_amount": "Sum of the fares",
+    "total_tip_amount": "Sum of the tips",
+    "total_amount": "Sum charged to passengers",
+    "avg_trip_distance": "Mean miles per trip",
+    "avg_fare_amount": "Mean fare per trip",
+}
 REPORT_NAMES = tuple(n for n, _ in REPORT_COLUMNS)
 REPORT_KEY = ("pickup_date", "taxi_type", "payment_type_name")
 
 LOOKUP_COLUMNS = (("payment_type_id", "bigint"), ("payment_type_name", "string"))
+LOOKUP_COMMENTS = {"payment_type_id": "Payment method code", "payment_type_name": "Name of the payment method"}
 
 # Source-feed column names that the ingestion layer renames (exact case), applied before
 # every name is lower-cased.

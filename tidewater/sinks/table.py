@@ -3,12 +3,13 @@
 A table is a plain Parquet dataset at ``path``.  When ``partition_of`` is set, rows are
 stored under ``<partition_col>=<first day of month>/`` folders derived from that column,
 so window writes rewrite only the months they touch and window reads prune the rest.
+Column descriptions are stored in the files' footers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ class ParquetTable:
     columns: tuple[tuple[str, str], ...] | None = None
     partition_of: str | None = None
     partition_col: str = "part_month"
+    comments: Mapping[str, str] | None = None
 
     @property
     def names(self) -> tuple[str, ...] | None:
@@ -33,6 +35,11 @@ class ParquetTable:
     def partitioned(self) -> bool:
         return self.partition_of is not None
 
+    def _ddl(self) -> str:
+        """The declared columns with their descriptions, as a Spark schema string."""
+        texts = {n: c.replace("'", "\\'") for n, c in (self.comments or {}).items()}
+        return ", ".join(f"`{n}` {t}" + (f" COMMENT '{texts[n]}'" if n in texts else "") for n, t in self.columns)
+
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)
 
@@ -43,7 +50,7 @@ class ParquetTable:
         empty table still has its columns); open tables merge the schemas of their files.
         """
         if self.columns is not None:
-            schema = ", ".join(f"`{n}` {t}" for n, t in self.columns)
+            schema = self._ddl()
             if self.partitioned:
                 schema += f", `{self.partition_col}` date"
             df = spark.read.schema(schema).parquet(self.path)
@@ -79,7 +86,7 @@ class ParquetTable:
     def empty(self, spark: SparkSession) -> DataFrame:
         if self.columns is None:
             raise ValueError(f"table {self.path} has no declared columns")
-        return spark.createDataFrame([], ", ".join(f"`{n}` {t}" for n, t in self.columns))
+        return spark.createDataFrame([], self._ddl())
 
     def partition_value(self) -> Column:
         return month_start(self.partition_of)
@@ -94,10 +101,13 @@ class ParquetTable:
         return f"{self.path}/{self.partition_col}={value}"
 
     def conform(self, df: DataFrame) -> DataFrame:
-        """Select the declared columns in order and cast them to the declared types."""
-        if self.columns is None:
+        """Select the declared columns in order, cast to the declared types, with descriptions."""
+        if self.columns is not None:
+            df = df.select(*[F.col(n).cast(t).alias(n) for n, t in self.columns])
+        if not self.comments:
             return df
-        return df.select(*[F.col(n).cast(t).alias(n) for n, t in self.columns])
+        described = {n: {"comment": text} for n, text in self.comments.items()}
+        return df.select(*[F.col(f"`{n}`").alias(n, metadata=described.get(n, {})) for n in df.columns])
 
 
 def months_of_window(start, end) -> list[dt.date]:

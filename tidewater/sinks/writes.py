@@ -264,10 +264,8 @@ def truncate_insert(df: DataFrame, table: ParquetTable) -> None:
     spark = df.sparkSession
     if table.exists(spark):
         stored = table.read(spark).schema
-        aligned = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in stored.fields])
-    else:
-        aligned = table.conform(df)
-    _overwrite(table, aligned)
+        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in stored.fields])
+    _overwrite(table, table.conform(df))
 
 
 def replace_window(
