@@ -1,4 +1,4 @@
-"""Reports on the history of trips: monthly revenue, versions over time, and fleet peaks.
+"""Reports on the history of trips: monthly revenue, versions, restatements, and fleet peaks.
 
 As elsewhere, each ``*_job(spark, folder)`` reads stored tables from ``folder`` and the SQL
 constants state the same results in plain SQL.
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.values import nan_to_null
 from tidewater.operators.dedup import keep_latest
 from tidewater.plans.staging_jobs import RAW_TIEBREAK, staged_sql
-from tidewater.plans.trips import stage_trips
+from tidewater.plans.trips import STAGE_TIEBREAK, stage_trips, stageable
 from tidewater.plans.tripschema import RAW_COLUMNS, SPAN_END, SPAN_START, TRIP_KEY
 from tidewater.session import new_location
 from tidewater.sinks import writes
@@ -138,6 +138,85 @@ FROM changed WINDOW w AS (PARTITION BY {_KEY_SQL} ORDER BY extracted_at)
 """
 
 
+# ---------------------------------------------------------------------------- restatements
+
+
+def report_restatements(raw: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """How each day's trips and revenue changed from month to month, as later loads arrived.
+
+    A month's newest version of a trip takes the place of the one that stood before it, so
+    it adds its own amount and takes the old one back.  Only these changes are added up; no
+    month's state is staged again.
+    """
+    loaded = stageable(raw, start, end).where("extracted_at is not null").select(
+        *TRIP_KEY,
+        *[c for c in STAGE_TIEBREAK if c != "passenger_count"],
+        nan_to_null("passenger_count").cast("bigint").alias("passenger_count"),
+        "extracted_at",
+        F.trunc(F.col("extracted_at").cast("date"), "MM").alias("as_of_month"),
+    )
+    newest = keep_latest(loaded, [*TRIP_KEY, "as_of_month"], "extracted_at", STAGE_TIEBREAK)
+    amount = F.coalesce(nan_to_null("total_amount"), F.lit(0.0))
+    added = F.struct("taxi_type", F.lit(1).alias("trips"), amount.alias("amount"))
+    before = F.lag(added).over(Window.partitionBy(*TRIP_KEY).orderBy("as_of_month"))
+    removed = F.struct("before.taxi_type", F.lit(-1).alias("trips"), (-F.col("before.amount")).alias("amount"))
+    changes = (
+        newest.withColumn("before", before)
+        .select(
+            F.col("pickup_datetime").cast("date").alias("pickup_date"),
+            "as_of_month",
+            F.inline(F.when(F.col("before").isNull(), F.array(added)).otherwise(F.array(added, removed))),
+        )
+        .groupBy("pickup_date", "taxi_type", "as_of_month")
+        .agg(F.sum("trips").alias("trips"), F.sum("amount").alias("amount"))
+    )
+    by_day = Window.partitionBy("pickup_date", "taxi_type").orderBy("as_of_month")  # one row per month
+    states = changes.select(
+        "pickup_date",
+        "taxi_type",
+        "as_of_month",
+        F.sum("trips").over(by_day).alias("trip_count"),
+        (F.round(F.sum("amount").over(by_day), 2) + 0.0).alias("revenue"),
+    )
+    return states.select(
+        "*",
+        (F.col("trip_count") - F.lag("trip_count", 1, 0).over(by_day)).alias("count_change"),
+        F.round(F.col("revenue") - F.lag("revenue", 1, 0.0).over(by_day), 2).alias("revenue_change"),
+    ).where("count_change <> 0 or revenue_change <> 0")
+
+
+def report_restatements_job(spark: SparkSession, folder: str) -> DataFrame:
+    return report_restatements(read_table(spark, folder, "ingested_trips"))
+
+
+REPORT_RESTATEMENTS_SQL = f"""
+WITH t AS (
+  SELECT * REPLACE (CAST(trunc(CASE WHEN isnan(passenger_count) THEN NULL ELSE passenger_count END) AS BIGINT) AS passenger_count)
+  FROM ingested_trips
+  WHERE pickup_datetime >= '{SPAN_START}' AND pickup_datetime < '{SPAN_END}'
+    AND dropoff_datetime IS NOT NULL AND fare_amount >= 0 AND NOT isnan(fare_amount)
+), months AS (SELECT DISTINCT date_trunc('month', extracted_at) AS m FROM t WHERE extracted_at IS NOT NULL
+), standing AS (
+  SELECT m, CAST(pickup_datetime AS DATE) AS d, taxi_type, total_amount
+  FROM months JOIN t ON extracted_at < m + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY m, {_KEY_SQL}
+    ORDER BY extracted_at DESC, {", ".join(f"{c} NULLS LAST" for c in STAGE_TIEBREAK)}) = 1
+), states AS (
+  SELECT days.d, days.taxi_type, months.m, COUNT(s.m) AS n,
+         round(COALESCE(SUM(s.total_amount) FILTER (WHERE NOT isnan(s.total_amount)), 0), 2) AS r
+  FROM months CROSS JOIN (SELECT DISTINCT d, taxi_type FROM standing) days
+  LEFT JOIN standing s ON s.m = months.m AND s.d = days.d AND s.taxi_type IS NOT DISTINCT FROM days.taxi_type
+  GROUP BY ALL
+), changes AS (
+  SELECT *, n - lag(n, 1, 0) OVER w AS dn, round(r - lag(r, 1, 0) OVER w, 2) AS dr
+  FROM states WINDOW w AS (PARTITION BY d, taxi_type ORDER BY m)
+)
+SELECT d AS pickup_date, taxi_type, CAST(m AS DATE) AS as_of_month, n AS trip_count, r AS revenue,
+       dn AS count_change, dr AS revenue_change
+FROM changes WHERE dn <> 0 OR dr <> 0
+"""
+
+
 # ---------------------------------------------------------------------------- fleet
 
 
