@@ -9,6 +9,7 @@ REPORTS = [
     ("monthly_revenue_summary_job", "MONTHLY_REVENUE_SUMMARY_SQL"),
     ("trip_version_history_job", "TRIP_VERSION_HISTORY_SQL"),
     ("report_restatements_job", "REPORT_RESTATEMENTS_SQL"),
+    ("settled_revenue_report_job", "SETTLED_REVENUE_REPORT_SQL"),
     ("peak_trips_under_way_job", "PEAK_TRIPS_UNDER_WAY_SQL"),
 ]
 

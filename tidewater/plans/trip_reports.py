@@ -1,4 +1,4 @@
-"""Reports on the history of trips: monthly revenue, versions, restatements, and fleet peaks.
+"""Reports on the history of trips: revenue, versions, restatements, refunds and fleet peaks.
 
 As elsewhere, each ``*_job(spark, folder)`` reads stored tables from ``folder`` and the SQL
 constants state the same results in plain SQL.
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.bounds import in_window
 from tidewater.functions.values import nan_to_null
 from tidewater.operators.dedup import keep_latest
 from tidewater.plans.staging_jobs import RAW_TIEBREAK, staged_sql
@@ -217,6 +218,85 @@ FROM changes WHERE dn <> 0 OR dr <> 0
 """
 
 
+# ---------------------------------------------------------------------------- settled revenue
+
+_RIDE = ("taxi_type", *[c for c in TRIP_KEY if c != "fare_amount"])
+
+
+def settled_revenue_report(raw: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """What rides earned per day and taxi type, refunds deducted, beside the staged revenue.
+
+    A corrected fare is a new trip to staging, so both count there.  Here only the latest load
+    of a ride's charges counts, and the latest of its refunds (negative fares).
+    """
+    whole = nan_to_null("passenger_count").cast("bigint")
+    fares = raw.where(
+        in_window("pickup_datetime", start, end)
+        & F.col("dropoff_datetime").isNotNull()
+        & nan_to_null("fare_amount").isNotNull()
+    ).select(*TRIP_KEY, *[whole.alias(c) if c == "passenger_count" else c for c in STAGE_TIEBREAK], "extracted_at")
+    fares = fares.withColumn("refund", F.col("fare_amount") < 0)
+    latest_load = F.max("extracted_at").over(Window.partitionBy(*_RIDE, "refund"))
+    counting = (
+        keep_latest(fares, [*_RIDE, "refund", "fare_amount"], "extracted_at", STAGE_TIEBREAK)
+        .withColumn("latest_load", latest_load)
+        .where(F.col("extracted_at").eqNullSafe(F.col("latest_load")))
+    )
+    day, amount, none = F.col("pickup_datetime").cast("date").alias("pickup_date"), nan_to_null("total_amount"), F.lit(0.0)
+    rides = counting.groupBy(*_RIDE).agg(
+        F.max((~F.col("refund")).cast("bigint")).alias("rides"),
+        F.sum(F.when(~F.col("refund"), amount)).alias("charged"),
+        F.sum(F.when(F.col("refund"), amount)).alias("refunded"),
+    ).select(day, "taxi_type", "rides", "charged", "refunded", none.alias("reported"))
+    trips = keep_latest(fares.where("not refund"), TRIP_KEY, "extracted_at", STAGE_TIEBREAK).select(
+        day, "taxi_type", F.lit(0).cast("bigint").alias("rides"), none.alias("charged"), none.alias("refunded"), amount.alias("reported")
+    )
+
+    def cents(value):
+        return F.round(F.coalesce(value, none), 2) + none
+
+    return rides.union(trips).groupBy("pickup_date", "taxi_type").agg(
+        F.sum("rides").alias("rides"),
+        cents(F.sum("charged")).alias("charged"),
+        cents(F.sum("refunded")).alias("refunded"),
+        cents(F.coalesce(F.sum("charged"), none) + F.coalesce(F.sum("refunded"), none)).alias("settled"),
+        cents(F.sum("reported")).alias("reported"),
+    )
+
+
+def settled_revenue_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return settled_revenue_report(read_table(spark, folder, "ingested_trips"))
+
+
+SETTLED_REVENUE_REPORT_SQL = f"""
+WITH t AS (
+  SELECT * REPLACE (CAST(trunc(CASE WHEN isnan(passenger_count) THEN NULL ELSE passenger_count END) AS BIGINT) AS passenger_count,
+                    CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END AS total_amount),
+         total_amount AS amount_order, CAST(pickup_datetime AS DATE) AS d, fare_amount < 0 AS refund
+  FROM ingested_trips
+  WHERE pickup_datetime >= '{SPAN_START}' AND pickup_datetime < '{SPAN_END}'
+    AND dropoff_datetime IS NOT NULL AND fare_amount IS NOT NULL AND NOT isnan(fare_amount)
+), last_load AS (
+  SELECT * FROM t QUALIFY rank() OVER (PARTITION BY {", ".join(_RIDE)}, refund ORDER BY extracted_at DESC NULLS LAST) = 1
+), counting AS (
+  SELECT * FROM last_load QUALIFY row_number() OVER (PARTITION BY {", ".join(_RIDE)}, fare_amount
+    ORDER BY {", ".join(f"{c} NULLS LAST" for c in STAGE_TIEBREAK).replace("total_amount", "amount_order")}) = 1
+), trips AS (
+  SELECT * FROM t WHERE NOT refund QUALIFY row_number() OVER (PARTITION BY {_KEY_SQL} ORDER BY extracted_at DESC NULLS LAST,
+    {", ".join(f"{c} NULLS LAST" for c in STAGE_TIEBREAK).replace("total_amount", "amount_order")}) = 1
+), reported AS (SELECT d, taxi_type, SUM(total_amount) AS r FROM trips GROUP BY ALL
+), earned AS (
+  SELECT d, taxi_type,
+    COUNT(DISTINCT row({", ".join(_RIDE)})) FILTER (WHERE NOT refund) AS rides,
+    COALESCE(SUM(total_amount) FILTER (WHERE NOT refund), 0) AS c, COALESCE(SUM(total_amount) FILTER (WHERE refund), 0) AS b
+  FROM counting GROUP BY ALL
+)
+SELECT e.d AS pickup_date, e.taxi_type, rides, round(c, 2) AS charged, round(b, 2) AS refunded,
+       round(c + b, 2) AS settled, round(COALESCE(r, 0), 2) AS reported
+FROM earned e LEFT JOIN reported p ON p.d = e.d AND p.taxi_type IS NOT DISTINCT FROM e.taxi_type
+"""
+
+
 # ---------------------------------------------------------------------------- fleet
 
 
