@@ -23,3 +23,11 @@ def test_shared_passages_are_found_where_they_are(spark, monkeypatch):
         assert len(got[i].passages) == 1 and got[i].passages[0].documents in (2, 3)
         assert start <= got[i].passages[0].start < got[i].passages[0].end <= end + 40
     assert repeats.find_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_short_runs_that_recur_in_different_documents_are_no_passage(spark):
+    # Made-up words.  Each document has its own order of phrases that all others use too.
+    rng = random.Random(3)
+    phrases = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(6)) for _ in range(2000)]
+    rows = [(i, " ".join(rng.sample(phrases, 100))) for i in range(60)]
+    assert repeats.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect() == []

@@ -2,12 +2,15 @@
 
 A gear rolling hash of the last 16 bytes decides where a chunk begins, always at a word.  So
 cuts depend on the text around them only: an insertion moves the text behind it but changes
-one or two chunks.  Chunks are compared by digest over the whole corpus, and runs of chunks
-that other documents hold too are reported as repeated passages.
+one or two chunks.  Short chunks recur by chance, so what is compared over the whole corpus is
+the digest of stretches: from each chunk on, as many chunks as make up the least passage
+length.  Stretches that another document holds as a whole are reported as repeated passages.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +24,8 @@ from tidewater.session import materialize
 BLOCK = 6 << 20
 #: One in so many words begins a chunk, so a chunk has four words on average.
 CHUNK = 4
-#: Shortest run of repeated chunks to report, in words.  A shared passage loses a part of a
-#: chunk at either end, so this finds passages of 50 words almost surely.
+#: Shortest stretch to compare, in words.  A shared passage loses a part of a chunk at either
+#: end, so this finds passages of 50 words almost surely.
 LEAST_WORDS = 16
 GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
 GEAR[ord("A") : ord("Z") + 1] = GEAR[ord("a") : ord("z") + 1]
@@ -36,12 +39,27 @@ def gear(data: np.ndarray) -> np.ndarray:
     return hashed
 
 
-def chunks(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cut texts into chunks: their digests, texts, numbers of words, and the bytes they begin and end at."""
+class Stretches(NamedTuple):
+    """Chunks of texts, and the stretches of whole chunks that are compared."""
+
+    #: For each chunk its text, its number of words, and the bytes it begins and ends at.
+    owner: np.ndarray
+    words: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    #: For each stretch its digest, its first chunk and the chunk after its last.
+    digest: np.ndarray
+    first: np.ndarray
+    stop: np.ndarray
+
+
+def stretches(texts: pa.ChunkedArray, least_words: int) -> Stretches:
+    """Cut texts into chunks; from each chunk on, the fewest chunks with ``least_words`` words are a stretch."""
     data, at = utf8(texts)
     words, first, place = located_words(texts)
     if not len(words):
-        return (np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(4)))
+        none = np.zeros(0, np.int64)
+        return Stretches(none, none, none, none, np.zeros(0, np.uint64), none, none)
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     base = int(at[0])
     hashed = gear(data[base : int(at[-1])])
@@ -49,33 +67,33 @@ def chunks(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     cut = (hashed[place - base - 1] < (1 << 16) // CHUNK) & (place - at[owner] >= 16)
     cut[first[:-1][np.diff(first) > 0]] = True
     start = np.flatnonzero(cut)
-    up, down = powers(1 << max(20, len(words).bit_length()))
-    digest = mix(np.add.reduceat(words * up[: len(words)], start) * down[start])
     after = np.append(start[1:], len(words))
     last = owner[start] != np.append(owner[start[1:]], -1)
     end = np.where(last, at[owner[start] + 1], np.append(place[start[1:]], 0))
-    return digest, owner[start], after - start, place[start], end
+    # A stretch ends with a chunk of its own text.
+    stop = np.searchsorted(after, start + least_words) + 1
+    whole = np.flatnonzero(stop <= np.searchsorted(start, first[owner[start] + 1]))
+    up, down = powers(1 << max(20, len(words).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)], dtype=np.uint64)])
+    digest = mix((sums[after[stop[whole] - 1]] - sums[start[whole]]) * down[start[whole]])
+    return Stretches(owner[start], after - start, place[start], end, digest, whole, stop[whole])
 
 
-def _kinds(table: pa.Table) -> list[tuple[np.ndarray, list[np.ndarray]]]:
-    """Chunk digests, counted once for each text that holds them."""
-    digest, owner, *_ = chunks(table["text"])
-    order = np.lexsort((owner, digest))
-    fresh = np.ones(len(order), bool)
-    fresh[1:] = (np.diff(digest[order]) != 0) | (np.diff(owner[order]) != 0)
-    once = np.zeros(len(order), bool)
-    once[order] = fresh
-    return [(digest, [once, np.zeros(len(order), bool)])]
+def _covered(parts: Stretches, which: np.ndarray) -> np.ndarray:
+    """The chunks that lie in any of the given stretches."""
+    n = len(parts.owner) + 1
+    return np.cumsum(np.bincount(parts.first[which], minlength=n) - np.bincount(parts.stop[which], minlength=n))[:-1] > 0
 
 
 def find_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The documents that share passages with others.
+    """The documents that share passages of ``least_words`` words or more with others.
 
     ``docs`` needs (doc_id, text); other columns are ignored.  Returns (doc_id, n_words,
     passages) for each row with a repeated passage: the words in its passages, and for each
     passage where it starts and ends (in characters, end exclusive), its words, and the number
-    of documents that hold its rarest chunk.  Words are compared with A-Z read as a-z and
-    blanks ignored.
+    of documents that hold its rarest stretch of ``least_words`` words.  Stretches that overlap
+    or touch are one passage, also if different documents hold them.  Words are compared with
+    A-Z read as a-z and blanks ignored.
 
     Repeats within one text alone do not count.  Rows that repeat a text or a doc_id count as
     separate documents.  Null and empty texts, and empty tables, give no rows.
@@ -83,29 +101,42 @@ def find_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("length(text) > 0")
     blocks = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    answers = materialize(count_keys(rows, _kinds, blocks).select("block", "kind", "part", "counts"), "chunks")
+
+    def kinds(texts: pa.Table) -> list[tuple[np.ndarray, list[np.ndarray]]]:
+        """Digests of stretches, counted once for each text that holds them."""
+        parts = stretches(texts["text"], least_words)
+        digest, owner = parts.digest, parts.owner[parts.first]
+        order = np.lexsort((owner, digest))
+        fresh = np.ones(len(order), bool)
+        fresh[1:] = (np.diff(digest[order]) != 0) | (np.diff(owner[order]) != 0)
+        once = np.zeros(len(order), bool)
+        once[order] = fresh
+        return [(digest, [once, np.zeros(len(order), bool)])]
+
+    answers = materialize(count_keys(rows, kinds, blocks).select("block", "kind", "part", "counts"), "stretches")
 
     def report(texts: pa.Table, counts: pa.Table) -> pa.Table:
         ids, n_words, passages = [], [], []
-        digest, owner, words, start, end = chunks(texts["text"])
-        holders = read_answers(counts, 0, digest)[0]
-        repeated = np.flatnonzero(holders > 1)
+        parts = stretches(texts["text"], least_words)
+        holders = read_answers(counts, 0, parts.digest)[0]
+        shared = holders > 1
+        repeated = np.flatnonzero(_covered(parts, shared))
         if len(repeated):
-            apart = (np.diff(repeated) > 1) | (np.diff(owner[repeated]) != 0)
-            first = np.concatenate([[0], np.flatnonzero(apart) + 1])
-            length = np.add.reduceat(words[repeated], first)
-            most = np.minimum.reduceat(holders[repeated], first)
+            owner, start, end = parts.owner[repeated], parts.start[repeated], parts.end[repeated]
+            first = np.flatnonzero(np.concatenate([[True], (np.diff(repeated) > 1) | (np.diff(owner) != 0)]))
             last = np.append(first[1:], len(repeated)) - 1
+            length = np.add.reduceat(parts.words[repeated], first)
+            begin = np.searchsorted(parts.first[shared], repeated[first])
+            fewest = np.minimum.reduceat(holders[shared], begin)
             data, at = utf8(texts["text"])
-            for i in np.flatnonzero(length >= least_words):
-                text, a, b = owner[repeated[first[i]]], start[repeated[first[i]]], end[repeated[last[i]]]
+            for text, a, b, n, held in zip(owner[first], start[first], end[last], length.tolist(), fewest.tolist()):
                 if not ids or ids[-1] != text:
                     ids.append(text), n_words.append(0), passages.append([])
                     done, chars = at[text], 0
                 chars += int(np.count_nonzero((data[done:a] & 0xC0) != 0x80))
                 size = int(np.count_nonzero((data[a:b] & 0xC0) != 0x80))
-                passages[-1].append({"start": chars, "end": chars + size, "words": int(length[i]), "documents": int(most[i])})
-                n_words[-1] += int(length[i])
+                passages[-1].append({"start": chars, "end": chars + size, "words": n, "documents": held})
+                n_words[-1] += n
                 done, chars = b, chars + size
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("words", pa.int64()), ("documents", pa.int64())]))
         return pa.Table.from_arrays(
