@@ -3,8 +3,9 @@
 Each source's documents are cut into blocks of about equal text.  With a target weight w, the
 source's i-th block may start at time i / w and is due at (i + 1) / w.  Always taking the
 released block that is due first keeps every source within one block of its target at any
-time (proportionate-fair scheduling).  The schedule repeats after ``PERIOD`` blocks, so only
-one period is worked out; Spark computes every document's slot from it.
+time (proportionate-fair scheduling).  Weights are taken as exact fractions and the schedule
+runs over the whole length, so no rounding adds up however long the text is.  It is worked out
+on the driver, one step per block (10,000 per GB); Spark looks every document's slot up in it.
 
 When a source runs out, the others share its weight from there on: a new phase.  So every
 document gets a place, and phase 0 is the part that holds the full target mixture.
@@ -13,68 +14,65 @@ document gets a place, and phase 0 is the part that holds the full target mixtur
 from __future__ import annotations
 
 import heapq
+import math
+from array import array
+from collections.abc import Iterable, Iterator
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Characters of text in a block.
 BLOCK = 100_000
-#: Blocks after which the schedule repeats; weights are rounded to multiples of 1 / PERIOD.
-PERIOD = 1000
+#: Blocks of a source whose slots are sent to the executors as one row.
+PART = 1000
 #: Documents that are numbered together, about.
 BUCKET = 5000
 
 
-def shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Whole blocks per period for each source, at least one, as near to the weights as possible."""
-    total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
-    out = {s: max(1, int(x)) for s, x in exact.items()}
-    for step in iter(lambda: period - sum(out.values()), 0):
-        if step > 0:
-            out[max(out, key=lambda s: (exact[s] - out[s], s))] += 1
-        else:
-            out[min((s for s in out if out[s] > 1), key=lambda s: (exact[s] - out[s], s))] -= 1
-    return out
-
-
-def schedule(blocks: dict[str, int], period: int) -> dict[str, list[int]]:
-    """The slots of each source's blocks in one period: released blocks, earliest deadline first."""
-    due = lambda s, i: -(-(i + 1) * period // blocks[s])
-    released: list[list[tuple[int, str, int]]] = [[] for _ in range(period)]
-    for s, n in blocks.items():
-        for i in range(n):
-            released[i * period // n].append((due(s, i), s, i))
-    ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {s: [] for s in blocks}
-    for slot in range(period):
-        for job in released[slot]:
-            heapq.heappush(ready, job)
-        slots[heapq.heappop(ready)[1]].append(slot)
-    return slots
-
-
-def phases(lengths: dict[str, int], weights: dict[str, float], period: int) -> list[tuple]:
-    """Rows (source, phase, first block, end block, first slot, slots of a period) until all is placed."""
-    done, start, rows, phase = dict.fromkeys(lengths, 0), 0, [], 0
-    while active := [s for s in lengths if done[s] < lengths[s]]:
-        slots = schedule(shares({s: weights[s] for s in active}, max(period, len(active))), max(period, len(active)))
-        size = max(period, len(active))
-
-        def last_slot(s: str) -> int:
-            i = lengths[s] - done[s] - 1
-            return i // len(slots[s]) * size + slots[s][i % len(slots[s])]
-
-        stop = min(map(last_slot, active)) + 1
-        for s in active:
-            taken = stop // size * len(slots[s]) + sum(x < stop % size for x in slots[s])
-            rows.append((s, phase, done[s], done[s] + taken, start, size, slots[s]))
-            done[s] += taken
-        start, phase = start + stop, phase + 1
-    return rows
-
-
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block: int = BLOCK, period: int = PERIOD) -> DataFrame:
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, array]:
+    """The slots of each source's blocks, up to the slot where the first source runs out."""
+    exact = {s: Fraction(weights[s]) for s in blocks}
+    unit = math.lcm(*(w.denominator for w in exact.values()))
+    share = {s: int(w * unit) for s, w in exact.items()}
+    total = sum(share.values())
+    slots = {s: array("q") for s in blocks}
+    # Only the next block of each source: waiting for its release, or ready and due.
+    waiting, ready, slot = [(0, s) for s in sorted(blocks)], [], 0
+    while True:
+        while waiting and waiting[0][0] <= slot:
+            s = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(len(slots[s]) + 1) * total // share[s]), s))
+        s = heapq.heappop(ready)[1]
+        slots[s].append(slot)
+        if len(slots[s]) == blocks[s]:
+            return slots
+        heapq.heappush(waiting, (len(slots[s]) * total // share[s], s))
+        slot += 1
+
+
+def phases(lengths: dict[str, int], weights: dict[str, float]) -> Iterator[tuple[str, int, int, array]]:
+    """(source, phase, first block, slots from there on) until all blocks are placed."""
+    done, start, phase = dict.fromkeys(lengths, 0), 0, 0
+    while left := {s: n - done[s] for s, n in lengths.items() if done[s] < n}:
+        placed = schedule(left, weights)
+        for s, slots in placed.items():
+            yield s, phase, done[s], array("q", (start + slot for slot in slots))
+            done[s] += len(slots)
+        start, phase = start + sum(map(len, placed.values())), phase + 1
+
+
+def _parts(plan: Iterable[tuple[str, int, int, array]]) -> Iterator[tuple]:
+    """Rows (source, part, phase, first block, end block, slots), none across parts of ``PART`` blocks."""
+    for s, phase, first, slots in plan:
+        at, stop = first, first + len(slots)
+        while at < stop:
+            end = min(stop, (at // PART + 1) * PART)
+            yield s, at // PART, phase, at, end, slots[at - first : end - first].tolist()
+            at = end
+
+
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block: int = BLOCK) -> DataFrame:
     """Place every document in the mixture: struct columns ``row`` (the input) and ``found``.
 
     ``docs`` needs (doc_id, text, source).  ``found`` holds slot (the document's block in the
@@ -86,7 +84,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block:
     of its text.  Sources that ``weights`` leaves out weigh as much as the lightest one.  A
     null source is a source of its own; null and empty texts count one character.  Repeated
     rows are placed one after the other, and an empty table stays empty.  There is one row per
-    source on the driver, so sources should be thousands at most.
+    source and one number per block on the driver, so sources should be thousands at most.
     """
     row = docs.select(F.struct("*").alias("row"))
     rows = row.select(
@@ -105,9 +103,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block:
         given = {name: chars**0.5 for name, chars in sizes.items()}
     else:
         given = {name: weights.get(name[1:] if name else None, min(weights.values())) for name in sizes}
-    plan = phases({s: -(-n // block) for s, n in sorted(sizes.items())}, given, period)
+    plan = _parts(phases({s: -(-n // block) for s, n in sorted(sizes.items())}, given))
     plan = docs.sparkSession.createDataFrame(
-        plan, "name string, phase int, first long, stop long, slot long, size long, slots array<long>"
+        list(plan), "name string, part long, phase int, first long, stop long, slots array<long>"
     )
     inside = Window.partitionBy("name", "bucket").orderBy("chance").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
@@ -116,10 +114,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block:
         .withColumn("start", F.col("offset") + F.col("inside"))
         .withColumn("block", F.floor(F.col("start") / block))
     )
-    # One row per source and phase: as small as the list of weights.
-    placed = placed.join(F.broadcast(plan), (placed["name"] == plan["name"]) & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("stop")))
-    turn, n = F.col("block") - F.col("first"), F.size("slots")
-    slot = F.col("slot") + F.floor(turn / n) * F.col("size") + F.get("slots", (turn % n).cast("int"))
+    # One number per block of text: small beside the documents.
+    same_part = (placed["name"] == plan["name"]) & (F.floor(F.col("block") / PART) == plan["part"])
+    placed = placed.join(F.broadcast(plan), same_part & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("stop")))
+    slot = F.get("slots", (F.col("block") - F.col("first")).cast("int"))
     return placed.select("row", F.struct(slot.alias("slot"), "start", "block", "phase").alias("found"))
 
 
