@@ -28,14 +28,15 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def count_keys(rows: DataFrame, kinds: Kinds, blocks: int) -> DataFrame:
+def count_keys(rows: DataFrame, kinds: Kinds, blocks: int, earliest: bool = False) -> DataFrame:
     """Sum two weights of every key over all rows.
 
     ``rows`` has a long column ``block``; ``kinds`` turns a block's rows into its keys, one
     array for each kind, each with two arrays of weights that are 0 or 1.  Returns packed
     answers per block for ``read_answers``.  Their columns first and second add up to the
     weights of all keys of a kind, firsts to the number of keys with a first weight, and
-    seconds to those whose weights all count as second too.
+    seconds to those whose weights all count as second too.  With ``earliest``, a third number
+    for each key is 1 in the block with the smallest number that holds it, and 0 in the others.
     """
     bits = int(blocks - 1).bit_length()
 
@@ -61,7 +62,13 @@ def count_keys(rows: DataFrame, kinds: Kinds, blocks: int) -> DataFrame:
             np.bincount(place, np.frombuffer(b"".join(part), np.uint32), len(found)).astype(np.uint32)
             for part in zip(*table["weights"].to_pylist())
         ]
-        back = [[t[place[a:b]].tobytes() for t in totals] for a, b in zip(cuts, cuts[1:])]
+        if earliest:
+            block = np.repeat(table["block"].to_numpy(), list(map(len, keys)))
+            order = np.lexsort((block, place))
+            leads = np.diff(place[order], prepend=-1) != 0
+            mine = np.zeros(len(place), np.uint32)
+            mine[order] = leads
+        back = [[t[place[a:b]].tobytes() for t in totals] + ([mine[a:b].tobytes()] if earliest else []) for a, b in zip(cuts, cuts[1:])]
         once = np.zeros(len(keys), np.int64)
         once[0] = 1  # the range's sums go with one of its answers
         first, second = totals
@@ -75,7 +82,7 @@ def count_keys(rows: DataFrame, kinds: Kinds, blocks: int) -> DataFrame:
 
 
 def read_answers(answers: pa.Table, kind: int, keys: np.ndarray) -> list[np.ndarray]:
-    """The two sums of each of a block's keys, given in the order of ``keys``."""
+    """The numbers answered for each of a block's keys, given in the order of ``keys``."""
     mine = answers.filter(pa.array(answers["kind"].to_numpy() == kind)).sort_by("part")
     place = np.unique(keys, return_inverse=True)[1]
     counts = list(zip(*mine["counts"].to_pylist())) or [(), ()]
