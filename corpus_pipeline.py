@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.decontaminate import find_leaks
+from tidewater.llm import decontaminate
 from tidewater.llm.mix_sources import interleave
 from tidewater.llm.personal_data import mask_personal_data, train
 from tidewater.llm.quality_rules import keep_clean_documents
@@ -34,8 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold passages of the benchmark."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return decontaminate.drop_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def mask(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,9 +10,11 @@ item's words agree.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -86,6 +88,19 @@ class _Items:
         return best
 
 
+def _passes(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
+    """The ids and texts of the benchmark's items, about ``PASS_WORDS`` words at a time."""
+    ids, texts, size = [], [], 0
+    for item in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
+        ids.append(item[0]), texts.append(item[1])
+        size += len(item[1].split())
+        if size >= PASS_WORDS:
+            yield ids, texts
+            ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Overlaps between documents and benchmark items.
 
@@ -124,13 +139,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return docs.mapInArrow(match, result)
 
-    found, ids, texts, size = docs.sparkSession.createDataFrame([], result), [], [], 0
-    for item in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
-        ids.append(item[0]), texts.append(item[1])
-        size += len(item[1].split())
-        if size >= PASS_WORDS:
-            found, ids, texts, size = found.union(one_pass(ids, texts)), [], [], 0
-    return found.union(one_pass(ids, texts)) if ids else found
+    found = docs.sparkSession.createDataFrame([], result)
+    for ids, texts in _passes(benchmark):
+        found = found.union(one_pass(ids, texts))
+    return found
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that overlap with no benchmark item, as ``find_leaks`` has it.
+
+    Each row is judged by its own text, so null and repeated doc_ids do no harm.
+    """
+    for items in _passes(benchmark):
+        docs = _without(docs, docs.sparkSession.sparkContext.broadcast(items))
+    return docs
+
+
+def _without(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    text = docs.columns.index("text")
+
+    def keep(batches):
+        items = _Items(*shared.value)
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 200):
+                part = batch.slice(begin, 200)
+                clean = np.ones(part.num_rows, bool)
+                clean[[t for t, _ in items.overlaps(*word_hashes(part.column(text)))]] = False
+                yield part.filter(pa.array(clean))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
