@@ -8,7 +8,7 @@ from comparison import assert_same_rows
 
 from tidewater.plans import ingest as ig
 from tidewater.session import new_location
-from tidewater.sources.files import NothingLoaded, SourceFile, load_sources, month_manifest
+from tidewater.sources.files import NothingLoaded, SourceFile, load_sources, month_manifest, scan_sources
 
 
 def test_ingest_feeds_matches_sql(spark, odd):
@@ -189,9 +189,25 @@ def test_damaged_data_is_skipped(spark, drifting_files):
     assert target.read(spark).count() == 4
 
 
+def test_files_with_the_same_columns_share_a_scan(spark, tmp_path):
+    # Made-up files: three sets of columns over 40 files, one of them listed twice.
+    kinds = [pa.table({"a": [1, 2]}), pa.table({"a": [1.5]}), pa.table({"a": [1], "b": ["x"]})]
+    sources = []
+    for i in range(40):
+        _write(tmp_path / f"{i} %.parquet", kinds[i % 3])
+        sources.append(SourceFile(str(tmp_path / f"{i} %.parquet"), f"t{i}", i))
+    sources.append(SourceFile(sources[0].path, "again", 40))
+    rows, report = scan_sources(spark, sources, lambda df: df)
+    assert str(rows._jdf.queryExecution().optimizedPlan()).count("Relation [") == 3
+    got = sorted((r["__source"].position, r["__source"].taxi_type, r.a) for r in rows.collect())
+    want = [(i, f"t{i}", v) for i in range(40) for v in kinds[i % 3]["a"].to_pylist()] + [(40, "again", 1), (40, "again", 2)]
+    assert got == sorted(want)
+    assert [r[3] for r in report] == [len(kinds[i % 3]) for i in range(40)] + [2]
+
+
 def test_a_failure_of_the_table_is_raised(spark, drifting_files):
     def refuse(rows):
         raise OSError("the table is gone")
 
     with pytest.raises(OSError, match="the table is gone"):
-        load_sources(spark, _sources(drifting_files, ["2024-02"]), lambda df, src: df, refuse)
+        load_sources(spark, _sources(drifting_files, ["2024-02"]), lambda df: df, refuse)

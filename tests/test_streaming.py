@@ -75,7 +75,7 @@ def test_stream_ingest_restart_loads_each_file_once(spark, small):
 
     landing = new_location(spark, "landing")
     files = _split_by_load(small, landing, newest_first=False)
-    target, cp = new_location(spark, "ingest"), new_location(spark, "cp")
+    target, cp = Layers.fresh(spark).ingestion, new_location(spark, "cp")
     hidden = new_location(spark, "hidden")
     os.makedirs(hidden)
     later = files[5:]
@@ -86,7 +86,7 @@ def test_stream_ingest_restart_loads_each_file_once(spark, small):
     for f in later:
         os.rename(os.path.join(hidden, os.path.basename(f)), f)
     si.ingest_stream(spark, [("yellow", landing)], target, cp)
-    assert spark.read.parquet(target).count() == spark.read.parquet(f"{small}/ingested_trips.parquet").count()
+    assert target.read(spark).count() == spark.read.parquet(f"{small}/ingested_trips.parquet").count()
 
 
 def test_streams_and_batches_share_a_table(spark, small):
@@ -98,13 +98,13 @@ def test_streams_and_batches_share_a_table(spark, small):
     table, sources = Layers.fresh(spark).ingestion, feed_sources(small)
     ingest_files(spark, sources, "2025-01-01", table)
     once = table.read(spark).count()
-    si.ingest_stream(spark, [(s.taxi_type, s.path) for s in sources], table.path, new_location(spark, "cp"))
+    si.ingest_stream(spark, [(s.taxi_type, s.path) for s in sources], table, new_location(spark, "cp"))
     assert table.read(spark).count() == 2 * once
     ingest_files(spark, sources, "2025-01-03", table)
     assert table.read(spark).count() == 3 * once
-    log, rows = new_location(spark, "log"), table.read(spark).limit(5).cache()
+    rows = table.read(spark).limit(5).withColumn("load", F.lit("one")).cache()
     for _ in range(2):  # the second is a replay
-        writes.append_once(rows, table, 0, log)
+        writes.put_loads(rows, table)
     assert table.read(spark).count() == 3 * once + 5
 
 

@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from comparison import assert_same_rows
 
 from tidewater.plans import write_jobs as wj
@@ -115,10 +117,93 @@ def test_write_jobs_match_sql(spark, odd, job, sql):
     assert_same_rows(getattr(wj, job)(spark, odd), odd, getattr(wj, sql))
 
 
-def test_append_refuses_values_that_would_change(spark):
-    table = ParquetTable(new_location(spark, "append"))
-    writes.append(spark.createDataFrame([(1,)], "n long"), table)
-    writes.append(spark.createDataFrame([(2.0,), (None,)], "n double"), table)
-    with pytest.raises(Exception, match="cannot hold 1.7"):
-        writes.append(spark.createDataFrame([(1.7,)], "n double"), table)
-    assert sorted(map(str, (r.n for r in table.read(spark).collect()))) == ["1", "2", "None"]
+STRATEGIES = {
+    "append": writes.append,
+    "truncate+insert": writes.truncate_insert,
+    "create+replace": writes.create_replace,
+    "merge": lambda df, t: writes.merge(df, t, ["id", "day"]),
+    "delete+insert": lambda df, t: writes.delete_insert(df, t, "day"),
+    "time_interval": lambda df, t: writes.replace_window(df, t, "day", "2024-01-01", "2024-02-01", "date"),
+}
+WIDER = "id double, day date, v string"
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_declared_types_refuse_values_that_would_change(spark, target, strategy):
+    whole = spark.createDataFrame([(7.0, D(2024, 1, 5), "w"), (None, D(2024, 1, 6), "n")], WIDER)
+    with pytest.raises(writes.WriteRefused, match="bigint cannot hold 1.7"):
+        STRATEGIES[strategy](whole.union(spark.createDataFrame([(1.7, D(2024, 1, 5), "x")], WIDER)), target)
+    assert values(spark, target) == list("abcd")
+    STRATEGIES[strategy](whole, target)
+    assert {(r.id, r.v) for r in target.read(spark).collect()} >= {(7, "w"), (None, "n")}
+
+
+@pytest.mark.parametrize("partition_of", ["day", None])
+@pytest.mark.parametrize("strategy", sorted(set(STRATEGIES) - {"truncate+insert", "create+replace"}))
+def test_open_tables_widen(spark, strategy, partition_of):
+    """Whole numbers, then fractions, then text: every value stays, and so do the files of other months."""
+    table = ParquetTable(new_location(spark, "open"), None, partition_of)
+    large = 2**53 + 1
+    writes.append(spark.createDataFrame([(large, D(2023, 5, 1), "a"), (None, D(2024, 1, 9), "b")], SCHEMA), table)
+    STRATEGIES[strategy](spark.createDataFrame([(1.25, D(2024, 1, 2), "c")], WIDER), table)
+    got = {r.v: r.id for r in table.read(spark).collect()}
+    assert got["c"] == 1.25 and got["a" if "a" in got else "c"] in (float(large), 1.25)
+    writes.append(spark.createDataFrame([("x1", D(2024, 3, 2), "d")], "id string, day date, v string"), table)
+    got = {r.v: r.id for r in table.read(spark).collect()}
+    assert got["c"] == "1.25" and got["d"] == "x1"
+    if strategy != "time_interval" or partition_of:
+        assert "a" in got
+
+
+def test_a_column_may_arrive_late_and_change_its_type_in_any_order(spark):
+    day = D(2024, 1, 1)
+    for order in ([1, 1.5, None], [1.5, None, 1], [None, 1, 1.5]):
+        table = ParquetTable(new_location(spark, "late"), None, "day")
+        writes.append(spark.createDataFrame([(day,)], "day date"), table)
+        for value in order:
+            kind = "double" if isinstance(value, float) else "bigint"
+            writes.append(spark.createDataFrame([(day, value)], f"day date, fee {kind}"), table)
+        assert sorted(map(str, (r.fee for r in table.read(spark).collect()))) == ["1.0", "1.5", "None", "None"]
+
+
+def test_a_failed_append_leaves_an_open_table_as_it_was(spark):
+    table = ParquetTable(new_location(spark, "open"), None, "day")
+    bad = spark.createDataFrame([(1.5, D(2024, 1, 1))], "id double, day date").withColumn("more", F.raise_error(F.lit("stop")).cast("int"))
+    for _ in range(2):  # before the first rows and after
+        with pytest.raises(Exception, match="stop"):
+            writes.append(bad, table)
+        writes.append(spark.createDataFrame([(1, D(2024, 1, 1))], "id bigint, day date"), table)
+        assert table.read(spark).dtypes == [("id", "bigint"), ("day", "date")]
+    assert table.read(spark).count() == 2
+
+
+@pytest.mark.parametrize("mode", ["dynamic", "static"])
+def test_replacing_a_table_does_not_depend_on_the_session(spark, target, mode):
+    other = spark.newSession()
+    other.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    for strategy in (writes.create_replace, writes.truncate_insert, writes.full_refresh):
+        writes.append(batch(spark, TARGET), target)
+        strategy(other.createDataFrame(BATCH, SCHEMA), target)
+        assert values(spark, target) == ["x", "y"]
+    writes.create_replace(batch(spark, TARGET), target)
+    writes.replace_window(other.createDataFrame(BATCH, SCHEMA), target, "day", "2024-01-01", "2024-02-01", "date")
+    assert values(spark, target) == list("dxy")
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_a_batch_is_written_once(spark, strategy, monkeypatch):
+    table = ParquetTable(new_location(spark, "t"), COLUMNS, "day")
+    writes.create_replace(batch(spark, TARGET), table)
+    written = []
+    parquet = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: (written.append(path), parquet(self, path, *a, **k))[1])
+    STRATEGIES[strategy](batch(spark), table)
+    assert written == [table.path]
+
+
+def test_files_follow_the_size_of_the_data(spark):
+    """Many tasks that each hold all months leave one small file per month."""
+    table = ParquetTable(new_location(spark, "t"), None, "day")
+    rows = spark.range(0, 3000, 1, 30).select("id", F.date_add(F.lit(D(2024, 1, 1)), (F.col("id") % 90).cast("int")).alias("day"))
+    writes.append(rows, table)
+    assert len(spark.read.parquet(table.path).inputFiles()) == 3

@@ -269,7 +269,7 @@ def data_dictionary(spark: SparkSession, tables: dict[str, tuple[ParquetTable, t
     """
     rows = []
     for name, (table, key) in tables.items():
-        fields = [f for f in spark.read.parquet(table.path).schema.fields if f.name != table.partition_col]
+        fields = [f for f in spark.read.parquet(table.path).schema.fields if f.name not in table.folders]
         for pos, f in enumerate(fields, start=1):
             rows.append((name, pos, f.name, f.dataType.simpleString(), f.metadata.get("comment"), f.name in key))
     return spark.createDataFrame(

@@ -4,26 +4,29 @@ Every source keeps all its rows; nothing is filtered by date.  Each source row g
 feed's taxi type and an ``extracted_at`` load time: the run time plus the source's
 position in seconds, so later files of a run win a keep-latest dedup and reruns are
 repeatable.  Sources are read in a case-sensitive child session, so a file holding both
-``airport_fee`` and ``Airport_fee`` can be read and merged.
+``airport_fee`` and ``Airport_fee`` can be read and merged.  Every file's rows lie in folders of
+their own load, so a load can be put again, or taken out, without touching others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.functions.bounds import as_naive, parse_bound
 from tidewater.functions.values import nan_to_null
 from tidewater.operators.normalize import normalised_columns
-from tidewater.plans.layers import Layers, load_seed
+from tidewater.plans.layers import LOAD, Layers, load_seed
 from tidewater.plans.tripschema import DECLARED_RAW, RAW_COLUMNS, RAW_NAMES, SOURCE_RENAMES
 from tidewater.session import new_location, work_root
 from tidewater.sinks import writes
 from tidewater.sinks.table import ParquetTable
-from tidewater.sources.files import SourceFile, load_sources, month_manifest
+from tidewater.sources.files import SOURCE, SourceFile, load_sources, month_manifest
 from tidewater.sources.tables import read_table, table_path
 
 RAW_LAYOUT = tuple((n, t) for n, t, _ in RAW_COLUMNS)
@@ -37,17 +40,21 @@ def load_time(run_time, position: int) -> dt.datetime:
     return as_naive(run_time) + dt.timedelta(seconds=position)
 
 
-def normalise_source(df: DataFrame, src: SourceFile, run_time) -> DataFrame:
+def normalise_source(df: DataFrame, run_time, loads: Mapping[int, str]) -> DataFrame:
     """Case twins, exact renames, lower-case names, NaN to NULL, then provenance.
 
     The whole normalisation is planned from the source schema and applied as a single
-    projection, so it fuses into the scan and costs one analysis pass per file.
+    projection, so it fuses into the scan and costs one analysis pass per scan.
     """
+    started = F.lit(as_naive(run_time).isoformat(sep=" ")).cast("timestamp_ntz")
+    names = F.create_map(*[F.lit(x) for item in loads.items() for x in item])
     provenance = {
-        "taxi_type": F.lit(src.taxi_type),
-        "extracted_at": F.lit(load_time(run_time, src.position).isoformat(sep=" ")).cast("timestamp_ntz"),
+        "taxi_type": F.col(f"{SOURCE}.taxi_type"),
+        "extracted_at": F.timestamp_add("SECOND", F.col(f"{SOURCE}.position"), started),
+        LOAD: names[F.col(f"{SOURCE}.number")],
     }
-    return df.select(*normalised_columns(df.schema, RAW_LAYOUT, SOURCE_RENAMES, provenance))
+    columns = StructType([f for f in df.schema.fields if f.name != SOURCE])
+    return df.select(*normalised_columns(columns, RAW_LAYOUT, SOURCE_RENAMES, provenance))
 
 
 def _case_sensitive(spark: SparkSession) -> SparkSession:
@@ -58,21 +65,24 @@ def _case_sensitive(spark: SparkSession) -> SparkSession:
 
 
 def ingest_files(
-    spark: SparkSession, sources: Sequence[SourceFile], run_time, target: ParquetTable
+    spark: SparkSession, sources: Sequence[SourceFile], run_time, target: ParquetTable, loads: Sequence[str] | None = None
 ) -> DataFrame:
-    """Append every readable source to the ingestion table; return the per-file load report.
+    """Add every readable source to the ingestion table; return the per-file load report.
 
     Unreadable sources are skipped and reported; :class:`NothingLoaded` is raised when
-    none loads.  The input is read once: the append and the per-file row counts share
-    the pass.
+    none loads.  Every call adds its sources anew, unless ``loads`` names them: a load whose name
+    the table already has is replaced.
     """
-    cs = _case_sensitive(spark)
-    return load_sources(
-        cs,
-        sources,
-        lambda df, src: normalise_source(df, src, run_time),
-        lambda rows: writes.append(rows, target),
-    )
+    run = uuid.uuid4().hex[:12]
+    names = dict(enumerate(loads or [f"{run}-{i}" for i in range(len(sources))]))
+
+    def put(rows: DataFrame) -> None:
+        if target.load_col:
+            writes.put_loads(target.conform(rows), target)
+        else:
+            writes.append(rows.drop(LOAD), target)
+
+    return load_sources(_case_sensitive(spark), sources, lambda df: normalise_source(df, run_time, names), put)
 
 
 def feed_sources(folder: str) -> list[SourceFile]:

@@ -40,6 +40,9 @@ from tidewater.session import new_location
 from tidewater.sinks import writes
 from tidewater.sinks.table import ParquetTable
 
+# Names the load that an ingested row came with; a partition column, not part of the rows.
+LOAD = "load"
+
 # Stored check results: one row per check and run.
 _RESULT_COLUMNS = CHECK_RESULT_COLUMNS + (("checked_at", "timestamp_ntz"),)
 
@@ -79,9 +82,9 @@ class Layers:
 
     @classmethod
     def at(cls, root: str) -> Layers:
-        """Layer tables under ``root``; the ingestion layer is partitioned by pickup month."""
+        """Layer tables under ``root``; the ingestion layer is partitioned by load and pickup month."""
         return cls(
-            ingestion=ParquetTable(f"{root}/ingestion/trips", None, "pickup_datetime", "pickup_month", RAW_COMMENTS),
+            ingestion=ParquetTable(f"{root}/ingestion/trips", None, "pickup_datetime", "pickup_month", RAW_COMMENTS, LOAD),
             lookup=ParquetTable(f"{root}/ingestion/payment_lookup", LOOKUP_COLUMNS, comments=LOOKUP_COMMENTS),
             staging=ParquetTable(
                 f"{root}/staging/trips", STAGED_COLUMNS, "pickup_datetime", "pickup_month", STAGED_COMMENTS

@@ -53,6 +53,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None if there is no such file."""
+    fs, hpath = fs_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    fs, hpath = fs_path(spark, path)
+    stream = fs.create(hpath, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def remove_own_scratch(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created itself in this run."""
     fs, hpath = fs_path(spark, path)

@@ -1,22 +1,64 @@
-"""Parquet tables as folders, optionally partitioned by the month of a time column.
+"""Parquet tables as folders, optionally partitioned by load and by the month of a time column.
 
 A table is a plain Parquet dataset at ``path``.  When ``partition_of`` is set, rows are
 stored under ``<partition_col>=<first day of month>/`` folders derived from that column,
-so window writes rewrite only the months they touch and window reads prune the rest.
-Column descriptions are stored in the files' footers.
+so window writes rewrite only the months they touch and window reads prune the rest.  When
+``load_col`` is set, the months lie under one folder per load.
+
+A table with declared ``columns`` keeps them.  An open table takes the columns that its rows
+bring, and their types may widen: a column that first held whole numbers and later holds
+fractions is stored as two columns of the files, one for each type, which a read puts together
+again.  So files never disagree about a column's type, nothing is rewritten, and every value
+stays as it was loaded.  The list of stored columns lies beside the data in ``_schema.json``, so
+that no read has to merge the footers of all files.  Column descriptions are stored with it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tidewater.functions.bounds import as_naive, month_start
-from tidewater.session import path_exists
+from tidewater.session import path_exists, read_text, write_text
+
+#: Types in the order in which each holds all values of those before it.
+_WIDENING = (
+    ("tinyint", "smallint", "int", "bigint"),
+    ("tinyint", "smallint", "int", "double"),
+    ("float", "double"),
+    ("date", "timestamp_ntz"),
+)
+#: Start of the messages of rows that a write refuses.
+REFUSED = "refused: "
+#: Field metadata that names the table column a stored column belongs to.
+_PART_OF = "column"
+
+
+def _holds(wide: str, narrow: str) -> bool:
+    return wide == narrow or any(narrow in c and wide in c[c.index(narrow) :] for c in _WIDENING)
+
+
+def _column_of(field: StructField) -> str:
+    return field.metadata.get(_PART_OF, field.name)
+
+
+def _together(name: str, fields: Sequence[StructField]) -> Column:
+    """A table column from the stored columns that hold its values, in their common type."""
+    parts = [F.col(f"`{f.name}`") for f in fields]
+    if len(fields) == 1:
+        return parts[0].alias(name)
+    numbers = all(re.match("(tiny|small|big)?int|float|double|decimal", f.dataType.simpleString()) for f in fields)
+    times = all(f.dataType.simpleString() in ("date", "timestamp_ntz") for f in fields)
+    described = {"comment": c} if (c := fields[0].metadata.get("comment")) else {}
+    return F.coalesce(*(parts if numbers or times else [p.cast("string") for p in parts])).alias(name, metadata=described)
 
 
 @dataclass(frozen=True)
@@ -26,6 +68,7 @@ class ParquetTable:
     partition_of: str | None = None
     partition_col: str = "part_month"
     comments: Mapping[str, str] | None = None
+    load_col: str | None = None
 
     @property
     def names(self) -> tuple[str, ...] | None:
@@ -35,6 +78,11 @@ class ParquetTable:
     def partitioned(self) -> bool:
         return self.partition_of is not None
 
+    @property
+    def folders(self) -> list[str]:
+        """The partition columns, outermost first."""
+        return [c for c in (self.load_col, self.partition_col if self.partitioned else None) if c]
+
     def _ddl(self) -> str:
         """The declared columns with their descriptions, as a Spark schema string."""
         texts = {n: c.replace("'", "\\'") for n, c in (self.comments or {}).items()}
@@ -43,32 +91,63 @@ class ParquetTable:
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)
 
+    @property
+    def schema_file(self) -> str:
+        return f"{self.path}/_schema.json"
+
+    def stored_columns(self, spark: SparkSession) -> StructType:
+        """The columns that the files hold, without partition columns."""
+        if self.columns is not None:
+            return StructType.fromDDL(self._ddl())
+        if text := read_text(spark, self.schema_file):
+            return StructType.fromJson(json.loads(text))
+        try:
+            merged = spark.read.option("mergeSchema", "true").parquet(self.path).schema
+        except AnalysisException as exc:
+            if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return StructType()  # a folder without files: a first write that failed
+        return StructType([f for f in merged.fields if f.name not in self.folders])
+
     def read(self, spark: SparkSession, with_partition: bool = False) -> DataFrame:
         """Scan the table; files written with fewer columns read those columns as NULL.
 
-        Declared tables are read with their declared schema (no footer inference, and an
-        empty table still has its columns); open tables merge the schemas of their files.
+        ``with_partition`` adds the partition columns.
         """
-        if self.columns is not None:
-            schema = self._ddl()
-            if self.partitioned:
-                schema += f", `{self.partition_col}` date"
-            df = spark.read.schema(schema).parquet(self.path)
-        else:
-            df = spark.read.option("mergeSchema", "true").parquet(self.path)
-        cols = list(self.names) if self.names is not None else [
-            c for c in df.columns if c != self.partition_col
-        ]
-        if with_partition and self.partitioned:
-            cols.append(self.partition_col)
-        return df.select(*cols)
-
-    def stored_types(self, spark: SparkSession) -> dict:
-        """Column types as stored: declared ones, or one footer's (no schema merge)."""
-        if self.columns is not None:
-            return {n: t for n, t in self.columns}
-        fields = spark.read.parquet(self.path).schema.fields
-        return {f.name: f.dataType.simpleString() for f in fields if f.name != self.partition_col}
+        stored = self.stored_columns(spark)
+        folders = [StructField(c, StringType() if c == self.load_col else DateType()) for c in self.folders]
+        df = spark.read.schema(StructType(stored.fields + folders)).parquet(self.path)
+        columns: dict[str, list[StructField]] = {}
+        for field in stored.fields:
+            columns.setdefault(_column_of(field), []).append(field)
+        return df.select(*[_together(n, f) for n, f in columns.items()], *(self.folders if with_partition else []))
+
+    def as_stored(self, df: DataFrame, stored: StructType) -> tuple[DataFrame, StructType]:
+        """Rows in the columns of the files, and the stored columns with those that the rows add.
+
+        A value goes to the stored column of its type, or else to one that holds all values of
+        its type, or else to a new one.
+        """
+        stored = list(stored.fields)
+        out = []
+        for field in df.schema.fields:
+            kind = field.dataType.simpleString()
+            if field.name in self.folders:
+                out.append(F.col(f"`{field.name}`"))
+                continue
+            mine = [f for f in stored if _column_of(f) == field.name]
+            fitting = [f for f in mine if kind == "void" or _holds(f.dataType.simpleString(), kind)]
+            place = next((f for f in fitting if f.dataType == field.dataType), fitting[0] if fitting else None)
+            if place is None:
+                name = f"{field.name}__{re.sub('[^a-z0-9]+', '_', kind)}" if mine else field.name
+                described = dict(field.metadata) | ({_PART_OF: field.name} if mine else {})
+                place = StructField(name, StringType() if kind == "void" else field.dataType, True, described)
+                stored.append(place)
+            out.append(F.col(f"`{field.name}`").cast(place.dataType).alias(place.name, metadata=place.metadata))
+        return df.select(*out), StructType(stored)
+
+    def save_columns(self, spark: SparkSession, stored: StructType) -> None:
+        write_text(spark, self.schema_file, stored.json())
 
     def read_months(self, spark: SparkSession, start, end) -> DataFrame:
         """Scan only the partitions overlapping ``[start, end)`` (all rows if unpartitioned).
@@ -79,14 +158,10 @@ class ParquetTable:
         if not self.partitioned:
             return self.read(spark)
         df = self.read(spark, with_partition=True)
-        return df.where(F.col(self.partition_col).isin(months_of_window(start, end))).drop(
-            self.partition_col
-        )
+        return df.where(F.col(self.partition_col).isin(months_of_window(start, end))).drop(*self.folders)
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        if self.columns is None:
-            raise ValueError(f"table {self.path} has no declared columns")
-        return spark.createDataFrame([], self._ddl())
+        return spark.createDataFrame([], self.stored_columns(spark))
 
     def partition_value(self) -> Column:
         return month_start(self.partition_of)
@@ -101,15 +176,29 @@ class ParquetTable:
         return f"{self.path}/{self.partition_col}={value}"
 
     def conform(self, df: DataFrame) -> DataFrame:
-        """Select the declared columns in order, cast to the declared types, with descriptions."""
+        """Select the declared columns in order, in the declared types, with descriptions.
+
+        A value that the declared type cannot hold unchanged raises an error when it is written.
+        """
         if self.columns is not None:
-            df = df.select(*[F.col(n).cast(t).alias(n) for n, t in self.columns])
+            df = df.select(*[fitted(df.schema[n], t) for n, t in self.columns])
         if not self.comments:
             return df
         described = {n: {"comment": text} for n, text in self.comments.items()}
         return df.select(*[F.col(f"`{n}`").alias(n, metadata=described.get(n, {})) for n in df.columns])
 
 
+def fitted(field: StructField, kind: str) -> Column:
+    """The column in another type; a value that would change raises an error."""
+    column = F.col(f"`{field.name}`")
+    if _holds(kind, given := field.dataType.simpleString()) or given == "void":
+        return column.cast(kind).alias(field.name)
+    cast = column.try_cast(kind)
+    changed = column.isNotNull() & ~cast.cast(field.dataType).eqNullSafe(column)
+    message = F.concat(F.lit(f"{REFUSED}{field.name}: {kind} cannot hold "), column.cast("string"))
+    return F.when(changed, F.raise_error(message)).otherwise(cast).alias(field.name)
+
+
 def months_of_window(start, end) -> list[dt.date]:
     """First days of every month overlapping the half-open window ``[start, end)``."""
     s, e = as_naive(start), as_naive(end)

@@ -1,28 +1,32 @@
 """Write strategies on Parquet tables.
 
-Plain Parquet has no row-level DELETE or MERGE, so every strategy that removes rows
-rewrites whole partitions: it computes the new contents of the partitions it touches,
-writes them to a scratch folder under the shared work root (which also cuts lineage, so a
-lost executor only re-runs tasks of the current stage), then publishes them with a dynamic
-partition overwrite.  Partitions left without rows are overwritten with an empty file.
-Untouched partitions are never read or written.  One writer per table is assumed.
+Plain Parquet has no row-level DELETE or MERGE, so every strategy that removes rows rewrites
+whole partitions: the new rows and those that stay go through one write, a dynamic partition
+overwrite, which stages its files and swaps partitions only when all of them are complete.
+The rules of a strategy are part of that write: a row that breaks one stops it, and the table
+stays as it was.  The write also notes which partitions it fills, so that those left without
+rows can be emptied.  Untouched partitions are never read or written.  One writer per table is
+assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
 
 from tidewater.functions.bounds import as_naive, in_window
 from tidewater.functions.keys import null_safe_match
-from tidewater.session import fs_path, new_location, path_exists, remove_own_scratch
-from tidewater.sinks.table import ParquetTable, months_of_window
+from tidewater.session import fs_path, new_location, read_text, remove_own_scratch, write_text
+from tidewater.sinks.table import REFUSED, ParquetTable, fitted, months_of_window
 
 
 class WriteRefused(ValueError):
@@ -32,240 +36,171 @@ class WriteRefused(ValueError):
 # ---------------------------------------------------------------------------- helpers
 
 
-def _refresh(spark: SparkSession, table: ParquetTable) -> None:
-    """Drop cached file listings of the table so views and later scans see the new files."""
-    spark.catalog.refreshByPath(table.path)
-
-
-def _read_for_rewrite(spark: SparkSession, table: ParquetTable) -> DataFrame | None:
-    """The stored rows with their partition column, or None for a table not yet written."""
-    if not table.exists(spark):
-        return None
-    return table.read(spark, with_partition=table.partitioned)
-
-
-def _month_filter(table: ParquetTable, months: Sequence[dt.date | None]):
-    real = [m for m in months if m is not None]
-    pred = F.col(table.partition_col).isin(real) if real else F.lit(False)
-    if any(m is None for m in months):
-        pred = pred | F.col(table.partition_col).isNull()
-    return pred
-
-
-def _listed_partitions(spark: SparkSession, folder: str, col: str) -> set[dt.date | None]:
-    """Partition values present under ``folder``, from a directory listing (no data read)."""
-    fs, hpath = fs_path(spark, folder)
+def _partitions(spark: SparkSession, table: ParquetTable) -> set[dt.date | None]:
+    """The months that a table has folders for, from a directory listing (no data read)."""
+    fs, hpath = fs_path(spark, table.path)
     out: set[dt.date | None] = set()
     if not fs.exists(hpath):
         return out
-    prefix = f"{col}="
+    prefix = f"{table.partition_col}="
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
-            value = name[len(prefix):]
+            value = name[len(prefix) :]
             out.add(None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value))
     return out
 
 
-def _by_month(table: ParquetTable, rows: DataFrame) -> DataFrame:
-    """Rows grouped by the table's partitions, so that files follow the size of the data and
-    not tasks times months; adaptive execution splits large months and joins small ones."""
-    return rows.hint("rebalance", F.col(table.partition_col)) if table.partitioned else rows
+def _of_months(table: ParquetTable, months: Sequence[dt.date | None]) -> Column:
+    real = [m for m in months if m is not None]
+    found = F.col(table.partition_col).isin(real) if real else F.lit(False)
+    return found | F.col(table.partition_col).isNull() if None in months else found
 
 
-def _publish_partitions(
-    spark: SparkSession,
-    table: ParquetTable,
-    rows: DataFrame,
-    months: Sequence[dt.date | None],
-    reads_target: bool = True,
-    may_empty: bool = True,
-    filled: set | None = None,
-) -> None:
-    """Replace partitions ``months`` of ``table`` with ``rows`` (which carry the partition column).
+@contextmanager
+def _guarded(spark: SparkSession, table: ParquetTable, stored: StructType | None) -> Iterator[None]:
+    """Keep an open table's list of columns in step with a write; turn refused rows into an error.
 
-    A dynamic partition overwrite stages its output and swaps partitions only at commit,
-    so ``rows`` may read the partitions it replaces.  Only when a month may end up with
-    no rows (``may_empty``, a window delete) are the rows first written to scratch, whose
-    listing tells which months must be emptied explicitly.
+    Added columns are listed before the rows arrive, where older readers see them as NULL, and
+    taken back if the write fails.
     """
-    scratch = None
-    reads_target = reads_target and may_empty
-    if reads_target:
-        scratch = new_location(spark, "scratch")
-        _by_month(table, rows).write.mode("errorifexists").partitionBy(table.partition_col).parquet(scratch)
-        written = _listed_partitions(spark, scratch, table.partition_col)
-        staged = spark.read.parquet(scratch) if written else None
-    else:
-        staged = rows
-        written = None
-    if staged is not None:
-        if table.columns is not None:
-            staged = staged.select(*table.names, table.partition_col)
-        (
-            _by_month(table, staged).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(table.partition_col)
-            .parquet(table.path)
-        )
-    if filled is not None:
-        written = set(filled)
-    if reads_target or filled is not None:
-        present = _listed_partitions(spark, table.path, table.partition_col) if table.exists(spark) else set()
-        for month in (set(months) - written) & present:
-            table.empty(spark).write.mode("overwrite").parquet(table.partition_path(month))
-    if not table.exists(spark):
-        _create_empty(spark, table)
-    if scratch is not None:
-        remove_own_scratch(spark, scratch)
-    _refresh(spark, table)
-
-
-def _whole_months(s: dt.datetime, e: dt.datetime) -> bool:
-    """Whether ``[s, e)`` starts and ends on month boundaries (covers whole months)."""
-    return all(b == dt.datetime(b.year, b.month, 1) for b in (s, e))
-
-
-def _touches_stored(spark: SparkSession, table: ParquetTable, months: Sequence[dt.date | None]) -> bool:
-    """Whether the table already has any of ``months`` (a directory listing, no data read)."""
-    if not table.exists(spark):
-        return False
-    return bool(_listed_partitions(spark, table.path, table.partition_col) & set(months))
-
-
-def _rewrite_whole(spark: SparkSession, table: ParquetTable, rows: DataFrame) -> None:
-    """Replace every row of ``table`` with ``rows``, staging through scratch first."""
-    scratch = new_location(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(scratch)
-    staged = spark.read.parquet(scratch)
-    _overwrite(table, staged)
-    remove_own_scratch(spark, scratch)
+    before = read_text(spark, table.schema_file) if stored is not None else None
+    if before is not None and before != stored.json():
+        table.save_columns(spark, stored)
+    try:
+        yield
+    except Exception as exc:
+        if before is not None and before != stored.json():
+            write_text(spark, table.schema_file, before)
+        if refused := re.search(f"{REFUSED}(.*?)( SQLSTATE|$)", str(exc), re.MULTILINE):
+            raise WriteRefused(refused[1]) from exc
+        raise
+    if stored is not None and before is None:
+        table.save_columns(spark, stored)
+
+
+def _write(table: ParquetTable, rows: DataFrame, mode: str, replaces: str = "dynamic") -> set[dt.date | None]:
+    """Write rows that have their partition columns; return the months that they fill.
+
+    With mode ``overwrite`` the rows replace the partitions they fill (``dynamic``) or the whole
+    table (``static``), whatever the session's own setting is.
+    """
+    spark = rows.sparkSession
+    stored = None
+    if table.columns is None:
+        known = replaces == "dynamic" and table.exists(spark)
+        rows, stored = table.as_stored(rows, table.stored_columns(spark) if known else StructType())
+    seen = Observation()
+    if table.partitioned:
+        # Files follow the size of the data and not tasks times months; adaptive execution
+        # splits large months and joins small ones.
+        month = F.coalesce(F.col(table.partition_col).cast("string"), F.lit(""))
+        rows = rows.observe(seen, F.collect_set(month).alias("months"))
+        rows = rows.hint("rebalance", *[F.col(c) for c in table.folders])
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", replaces)
+    with _guarded(spark, table, stored):
+        (writer.partitionBy(*table.folders) if table.folders else writer).parquet(table.path)
+    # Drop cached file listings, so that views and later scans see the new files.
+    spark.catalog.refreshByPath(table.path)
+    return _months_seen(seen) if table.partitioned else set()
 
 
-def _overwrite(table: ParquetTable, df: DataFrame) -> None:
-    out = table.with_partition(df)
-    writer = _by_month(table, out).write.mode("overwrite")
-    if table.partitioned:
-        writer = writer.partitionBy(table.partition_col)
-    writer.parquet(table.path)
+def _months_seen(seen: Observation) -> set[dt.date | None]:
+    try:
+        months = seen.get["months"]
+    except Py4JJavaError:  # a plan without any rows is cut short, and nothing is observed
+        return set()
+    return {dt.date.fromisoformat(m) if m else None for m in months}
+
+
+def _replace_all(table: ParquetTable, df: DataFrame) -> None:
+    if table.load_col:
+        df = df.withColumn(table.load_col, F.lit("first"))
     spark = df.sparkSession
-    if table.partitioned and not _listed_partitions(spark, table.path, table.partition_col):
-        _create_empty(spark, table)
-    _refresh(spark, table)
+    filled = _write(table, table.with_partition(df), "overwrite", "static")
+    if table.partitioned and not filled and table.columns is not None:
+        # An empty file carries the columns of a table without rows.
+        table.empty(spark).write.mode("overwrite").parquet(table.partition_path(dt.date(1970, 1, 1)))
+        spark.catalog.refreshByPath(table.path)
+
+
+def _replace_months(table: ParquetTable, rows: DataFrame, months: Sequence[dt.date | None]) -> None:
+    """Replace all rows of some months, among them months that get none."""
+    spark = rows.sparkSession
+    present = _partitions(spark, table)
+    filled = _write(table, rows, "overwrite")
+    for month in (set(months) & present) - filled:
+        table.empty(spark).write.mode("overwrite").parquet(table.partition_path(month))
+    if not present and not filled:
+        table.empty(spark).write.mode("overwrite").parquet(table.partition_path(dt.date(1970, 1, 1)))
+    spark.catalog.refreshByPath(table.path)
 
 
-def _create_empty(spark: SparkSession, table: ParquetTable) -> None:
-    """Give a table with no rows a readable footer (an empty file carrying the schema)."""
-    if table.columns is None:
-        return
-    month = dt.date(1970, 1, 1)
-    empty = table.empty(spark)
-    if table.partitioned:
-        empty.write.mode("overwrite").parquet(table.partition_path(month))
-    else:
-        empty.write.mode("overwrite").parquet(table.path)
+def _rewrite(table: ParquetTable, stays: DataFrame | None, batch: DataFrame) -> None:
+    """Replace a table by some of its own rows and a batch, by way of a copy."""
+    spark = batch.sparkSession
+    rows = batch if stays is None else stays.unionByName(batch, allowMissingColumns=table.columns is None)
+    scratch = new_location(spark, "scratch")
+    with _guarded(spark, table, None):
+        rows.write.mode("errorifexists").parquet(scratch)
+    _replace_all(table, spark.read.schema(rows.schema).parquet(scratch))
+    remove_own_scratch(spark, scratch)
 
 
 @contextmanager
-def _materialized_batch(table: ParquetTable, df: DataFrame, stored: bool = False):
-    """The conformed batch, written once to scratch and read back.
+def _computed_once(batch: DataFrame, stored: bool) -> Iterator[DataFrame]:
+    """The batch, kept on the executors' disks while its keys are looked at and its rows written.
 
-    Validation, the partition list and the rewrite all read this copy, so the batch's
-    upstream plan (a staging query, say) runs once, and a retried task re-reads files
-    instead of recomputing it.  A batch that is already stored files (``stored``) is
-    used as it is.
+    A batch that is read from files as it is (``stored``) needs no copy.
     """
     if stored:
-        yield table.conform(df)
+        yield batch
         return
-    spark = df.sparkSession
-    scratch = new_location(spark, "batch")
-    table.conform(df).write.mode("errorifexists").parquet(scratch)
+    batch = batch.persist(StorageLevel.DISK_ONLY)
     try:
-        yield spark.read.parquet(scratch)
+        yield batch
     finally:
-        remove_own_scratch(spark, scratch)
+        batch.unpersist()
 
 
-def _batch_months(table: ParquetTable, batch: DataFrame) -> list[dt.date | None]:
-    """Distinct partition values of a batch; one row per month, so the list stays small."""
-    rows = table.with_partition(batch).select(table.partition_col).distinct().collect()
-    return [r[0] for r in rows]
+def _no_loads(table: ParquetTable) -> None:
+    if table.load_col:
+        raise ValueError(f"{table.path} is kept by load: its rows can only be added or replaced as whole loads")
 
 
 # ---------------------------------------------------------------------------- strategies
 
 
-def _fitted(field: StructField, stored: str) -> Column:
-    """The column as the stored type; a value that would change raises an error."""
-    column = F.col(field.name)
-    if field.dataType.simpleString() == stored:
-        return column
-    fitted = column.try_cast(stored)
-    changed = column.isNotNull() & ~fitted.cast(field.dataType).eqNullSafe(column)
-    message = F.concat(F.lit(f"{field.name}: {stored} cannot hold "), column.cast("string"))
-    return F.when(changed, F.raise_error(message)).otherwise(fitted).alias(field.name)
-
-
-def _fitted_batch(df: DataFrame, table: ParquetTable) -> DataFrame:
-    """The batch in the table's stored types, with its partition column, grouped by month."""
-    spark = df.sparkSession
-    if table.exists(spark):
-        stored = table.stored_types(spark)
-        df = df.select(*[_fitted(f, stored[f.name]) if f.name in stored else F.col(f.name) for f in df.schema])
-    return _by_month(table, table.with_partition(table.conform(df)))
-
-
 def append(df: DataFrame, table: ParquetTable) -> None:
     """Add the batch's rows; existing rows stay.  Running it twice adds the rows twice.
 
-    Columns new to the table are written as they are; readers merge schemas, so older
-    files show them as NULL.  Existing columns are cast to the table's stored types; a value
-    that the stored type cannot hold fails the append, and nothing is added.
+    Columns new to an open table are added, and its types widen where the batch needs it.
     """
-    writer = _fitted_batch(df, table).write.mode("append")
-    if table.partitioned:
-        writer = writer.partitionBy(table.partition_col)
-    writer.parquet(table.path)
-    _refresh(df.sparkSession, table)
+    rows = table.with_partition(table.conform(df))
+    if table.load_col:
+        rows = rows.withColumn(table.load_col, F.lit(uuid.uuid4().hex))
+    _write(table, rows, "append")
 
 
-def append_once(df: DataFrame, table: ParquetTable, batch: int, log: str) -> None:
-    """Append a numbered batch to a partitioned table, once however often it is replayed.
+def put_loads(df: DataFrame, table: ParquetTable) -> None:
+    """Add whole loads, named in the table's load column; a load that is there already is replaced.
 
-    The batch is written to a folder of its own under ``log``, which must lie on the table's
-    file system and belong to one stream.  Its files are then moved into the table one by
-    one.  A replay finds the complete folder and moves only what is still there.
+    So a load that stopped half-way, or whose end was not noted, can simply be put again.
     """
-    spark = df.sparkSession
-    fs, root = fs_path(spark, log)
-    attempts = [s.getPath().toString() for s in fs.listStatus(root)] if fs.exists(root) else []
-    mine = [a for a in attempts if a.rsplit("/", 1)[-1].startswith(f"{batch}-") and path_exists(spark, f"{a}/_SUCCESS")]
-    folder = mine[0] if mine else f"{log}/{batch}-{uuid.uuid4().hex}"
-    if not mine:
-        _fitted_batch(df, table).write.partitionBy(table.partition_col).parquet(folder)
-    for month in _listed_partitions(spark, folder, table.partition_col):
-        goal = fs_path(spark, table.partition_path(month))[1]
-        fs.mkdirs(goal)
-        for status in fs.listStatus(fs_path(spark, f"{folder}/{goal.getName()}")[1]):
-            file = status.getPath()
-            if not fs.rename(file, fs_path(spark, f"{goal}/{file.getName()}")[1]):
-                raise OSError(f"could not move {file} to {goal}")
-    _refresh(spark, table)
+    _write(table, table.with_partition(df), "overwrite")
 
 
 def create_replace(df: DataFrame, table: ParquetTable) -> None:
     """Drop and rebuild the table from the batch; its schema becomes the batch's."""
-    _overwrite(table, table.conform(df))
+    _replace_all(table, table.conform(df))
 
 
 def truncate_insert(df: DataFrame, table: ParquetTable) -> None:
     """Replace every row with the batch, keeping the table's column names, order and types."""
     spark = df.sparkSession
     if table.exists(spark):
-        stored = table.read(spark).schema
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in stored.fields])
-    _overwrite(table, table.conform(df))
+        df = df.select(*[fitted(df.schema[f.name], f.dataType.simpleString()) for f in table.read(spark).schema.fields])
+    _replace_all(table, table.conform(df))
 
 
 def replace_window(
@@ -279,59 +214,30 @@ def replace_window(
     """Delete the rows whose ``key`` lies in ``[start, end)``, then insert the batch.
 
     The delete follows the window, not the batch: an empty batch clears the window, and
-    stored rows with a NULL key are kept.  A batch row outside the window is refused
-    before anything is written, since a rerun would otherwise duplicate it.  With
-    ``granularity='date'`` the key is a DATE and both bounds must be midnight.
+    stored rows with a NULL key are kept.  A batch row outside the window is refused, since a
+    rerun would otherwise duplicate it.  With ``granularity='date'`` the key is a DATE and both
+    bounds must be midnight.  Windows of whole months do not read the stored rows.
     """
+    _no_loads(table)
     spark = df.sparkSession
     s, e = as_naive(start), as_naive(end)
-    if granularity == "date":
-        for b in (s, e):
-            if b.time() != dt.time(0):
-                raise WriteRefused(f"date window bounds must be midnight, got {b}")
-    with _materialized_batch(table, df) as batch:
-        _replace_window(spark, batch, table, key, s, e)
-
-
-def _replace_window(spark, batch, table, key, s, e) -> None:
-    inside = in_window(F.col(key).cast("timestamp_ntz"), s, e)
-    outside = ~inside | F.col(key).isNull()
-    # One aggregate over the stored batch: rows outside the window, and (for a
-    # partitioned table) the months the batch fills, one row per month.
-    if table.partitioned:
-        profile = (
-            table.with_partition(batch)
-            .groupBy(table.partition_col)
-            .agg(F.count_if(outside).alias("__outside"))
-            .collect()
-        )
-        bad = sum(r["__outside"] for r in profile)
-        filled = {r[table.partition_col] for r in profile}
-    else:
-        bad = batch.where(outside).limit(1).count()
-    if bad:
-        raise WriteRefused(f"batch has rows with {key} outside [{s}, {e})")
+    if granularity == "date" and (late := [b for b in (s, e) if b.time() != dt.time(0)]):
+        raise WriteRefused(f"date window bounds must be midnight, got {late[0]}")
+    inside = F.coalesce(in_window(F.col(key).cast("timestamp_ntz"), s, e), F.lit(False))
+    batch = table.conform(df)
+    refusal = F.raise_error(F.lit(f"{REFUSED}batch has rows with {key} outside [{s}, {e})"))
+    checked = F.when(inside, F.col(key)).otherwise(refusal).alias(key, metadata=batch.schema[key].metadata)
+    batch = batch.select(*[checked if c == key else F.col(f"`{c}`") for c in batch.columns])
+    old = table.read(spark, with_partition=True) if table.exists(spark) else None
     if not table.partitioned:
-        old = _read_for_rewrite(spark, table)
-        kept = old.where(~in_window(F.col(key).cast("timestamp_ntz"), s, e) | F.col(key).isNull()) if old is not None else None
-        rows = batch if kept is None else kept.unionByName(batch)
-        _rewrite_whole(spark, table, rows)
+        _rewrite(table, None if old is None else old.where(~inside), batch)
         return
     months = months_of_window(s, e)
-    new_rows = table.with_partition(batch)
-    if _whole_months(s, e):
-        # No stored row of these months lies outside the window, so nothing is kept:
-        # the batch replaces the months, and months it has no rows for are emptied.
-        _publish_partitions(spark, table, new_rows, months, reads_target=False, filled=filled)
-        return
-    touches = _touches_stored(spark, table, months)
-    if touches:
-        old = _read_for_rewrite(spark, table)
-        kept = old.where(_month_filter(table, months)).where(
-            ~in_window(F.col(key).cast("timestamp_ntz"), s, e) | F.col(key).isNull()
-        )
-        new_rows = kept.unionByName(new_rows)
-    _publish_partitions(spark, table, new_rows, months, reads_target=touches)
+    rows = table.with_partition(batch)
+    whole = all(b == dt.datetime(b.year, b.month, 1) for b in (s, e))
+    if old is not None and not whole:
+        rows = old.where(_of_months(table, months) & ~inside).unionByName(rows, allowMissingColumns=table.columns is None)
+    _replace_months(table, rows, months)
 
 
 def delete_insert(df: DataFrame, table: ParquetTable, key: str, stored_batch: bool = False) -> None:
@@ -340,30 +246,13 @@ def delete_insert(df: DataFrame, table: ParquetTable, key: str, stored_batch: bo
     Keys match NULL-safely.  Batch repeats are kept.  When the table is partitioned by
     the month of ``key`` only the batch's months are rewritten.
     """
-    with _materialized_batch(table, df, stored_batch) as batch:
-        _delete_insert(df.sparkSession, batch, table, key)
-
-
-def _delete_insert(spark, batch, table, key) -> None:
-    keys = batch.select(key).distinct()
-    old = _read_for_rewrite(spark, table)
-    if table.partitioned and table.partition_of == key:
-        months = _batch_months(table, batch)
-        new_rows = table.with_partition(batch)
-        touches = _touches_stored(spark, table, months)
-        if touches:
-            scope = old.where(_month_filter(table, months))
-            kept = scope.join(keys, null_safe_match(scope, keys, [key]), "left_anti")
-            new_rows = kept.unionByName(new_rows)
-        # Every rewritten month receives batch rows, so none can end up empty.
-        _publish_partitions(spark, table, new_rows, months, reads_target=touches, may_empty=False)
-        return
-    rows = batch
-    if old is not None:
-        old = old.drop(table.partition_col) if table.partitioned else old
-        kept = old.join(keys, null_safe_match(old, keys, [key]), "left_anti")
-        rows = kept.unionByName(batch)
-    _rewrite_whole(spark, table, rows)
+    _no_loads(table)
+    with _computed_once(table.conform(df), stored_batch) as batch:
+        months = None
+        if table.partition_of == key:
+            with _guarded(df.sparkSession, table, None):
+                months = [r[0] for r in table.with_partition(batch).select(table.partition_col).distinct().collect()]
+        _replace_keys(table, batch, [key], months)
 
 
 def merge(df: DataFrame, table: ParquetTable, keys: Sequence[str], stored_batch: bool = False) -> None:
@@ -373,42 +262,34 @@ def merge(df: DataFrame, table: ParquetTable, keys: Sequence[str], stored_batch:
     When the partition column derives from a key column only the batch's months are
     rewritten; otherwise the whole table is.
     """
-    with _materialized_batch(table, df, stored_batch) as batch:
-        _merge(df.sparkSession, batch, table, keys)
-
-
-def _merge(spark, batch, table, keys) -> None:
-    by_month = table.partitioned and table.partition_of in keys
-    # One small aggregate answers both questions: is any key repeated, and which
-    # months does the batch touch (one row per month).
-    per_key = table.with_partition(batch) if by_month else batch.withColumn("__m", F.lit(None).cast("date"))
-    month_col = table.partition_col if by_month else "__m"
-    summary = (
-        per_key.groupBy(*keys, month_col).agg(F.count(F.lit(1)).alias("__n"))
-        .groupBy(month_col).agg(F.max("__n").alias("__max"))
-        .collect()
-    )
-    if any(r["__max"] > 1 for r in summary):
-        raise WriteRefused(f"batch holds a key of {tuple(keys)} more than once")
-    batch_keys = batch.select(*keys)
-    old = _read_for_rewrite(spark, table)
-    if by_month:
-        months = [r[month_col] for r in summary]
-        new_rows = table.with_partition(batch)
-        touches = _touches_stored(spark, table, months)
-        if touches:
-            scope = old.where(_month_filter(table, months))
-            kept = scope.join(batch_keys, null_safe_match(scope, batch_keys, keys), "left_anti")
-            new_rows = kept.unionByName(new_rows)
-        # Every rewritten month receives batch rows, so none can end up empty.
-        _publish_partitions(spark, table, new_rows, months, reads_target=touches, may_empty=False)
+    _no_loads(table)
+    with _computed_once(table.conform(df), stored_batch) as batch:
+        by_month = table.partition_of in keys
+        month = table.partition_value() if by_month else F.lit(None).cast("date")
+        counts = batch.groupBy(*keys, month.alias("month")).agg(F.count(F.lit(1)).alias("rows"))
+        # One row per month: which months the batch fills, and whether a key is repeated.
+        with _guarded(df.sparkSession, table, None):
+            summary = counts.groupBy("month").agg(F.max("rows").alias("most")).collect()
+        if any(r["most"] > 1 for r in summary):
+            raise WriteRefused(f"batch holds a key of {tuple(keys)} more than once")
+        _replace_keys(table, batch, keys, [r["month"] for r in summary] if by_month else None)
+
+
+def _replace_keys(table: ParquetTable, batch: DataFrame, keys: Sequence[str], months: list | None) -> None:
+    """Replace the stored rows of the batch's keys by the batch, in its months or everywhere."""
+    spark = batch.sparkSession
+    old = table.read(spark, with_partition=months is not None) if table.exists(spark) else None
+    if old is not None:
+        scope = old if months is None else old.where(_of_months(table, months))
+        given = batch.select(*keys).distinct()
+        old = scope.join(given, null_safe_match(scope, given, keys), "left_anti")
+    if months is None:
+        _rewrite(table, old, batch)
         return
-    rows = batch
+    rows = table.with_partition(batch)
     if old is not None:
-        old = old.drop(table.partition_col) if table.partitioned else old
-        kept = old.join(batch_keys, null_safe_match(old, batch_keys, keys), "left_anti")
-        rows = kept.unionByName(batch)
-    _rewrite_whole(spark, table, rows)
+        rows = old.unionByName(rows, allowMissingColumns=table.columns is None)
+    _replace_months(table, rows, months)
 
 
 def create_view(spark: SparkSession, name: str, sql: str, store_at: str | None = None) -> DataFrame:

@@ -3,12 +3,14 @@
 Each feed's landing folder is a file stream; rows are normalised exactly as the batch
 loader does (case twins, renames, lower-case names, NaN to NULL, taxi type) and stamped
 with the processing time of the micro-batch that read them, which is one value per file
-because a file is never split across batches.  Every batch lands exactly once, also across
-stops and restarts, as plain files of the table: batch loads can share it.
+because a file is never split across batches.  Every batch is a load of the table by its own
+name, which Spark's writer commits as a whole and a replay replaces; batch loads can share the
+table.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.normalize import normalised_columns
 from tidewater.plans.ingest import RAW_LAYOUT
-from tidewater.plans.layers import Layers
+from tidewater.plans.layers import LOAD, Layers
 from tidewater.plans.tripschema import RAW_NAMES, SOURCE_RENAMES
 from tidewater.session import new_location, work_root
 from tidewater.sinks import writes
@@ -39,14 +41,14 @@ def normalised_stream(spark: SparkSession, path: str, taxi_type: str) -> DataFra
 def ingest_stream(
     spark: SparkSession,
     feeds: Sequence[tuple[str, str]],
-    target_path: str,
+    table: ParquetTable,
     checkpoint: str,
 ) -> None:
     """Append every file available now under the feeds' folders to the ingestion table.
 
-    ``feeds`` are ``(taxi_type, landing path)`` pairs.  Progress lives in ``checkpoint``
-    and a folder beside it;
-    rerunning with the same checkpoint loads only files not yet committed.
+    ``feeds`` are ``(taxi_type, landing path)`` pairs and ``table`` is an ingestion layer.
+    Progress lives in ``checkpoint``; rerunning with the same checkpoint loads only files not yet
+    committed.
     """
     child = spark.newSession()
     child.conf.set("spark.sql.caseSensitive", "true")
@@ -55,10 +57,11 @@ def ingest_stream(
     rows = streams[0]
     for s in streams[1:]:
         rows = rows.unionByName(s, allowMissingColumns=True)
-    table = ParquetTable(target_path, None, "pickup_datetime", "pickup_month")
+    # A batch that is replayed after a stop has the same number, and so replaces itself.
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def land(batch: DataFrame, number: int) -> None:
-        writes.append_once(batch, table, number, f"{checkpoint}-batches")
+        writes.put_loads(batch.withColumn(LOAD, F.lit(f"stream-{stream}-{number}")), table)
 
     run_available(rows.writeStream.foreachBatch(land), checkpoint)
 
@@ -67,5 +70,5 @@ def stream_ingest_trip_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream both stored feeds into a fresh ingestion table; return its rows."""
     layers = Layers.fresh(spark)
     feeds = [("yellow", table_path(folder, "yellow_tripdata")), ("green", table_path(folder, "green_tripdata"))]
-    ingest_stream(spark, feeds, layers.ingestion.path, new_location(spark, "streams/ingest"))
-    return spark.read.parquet(layers.ingestion.path).select(*RAW_NAMES)
+    ingest_stream(spark, feeds, layers.ingestion, new_location(spark, "streams/ingest"))
+    return layers.ingestion.read(spark).select(*RAW_NAMES)
