@@ -42,7 +42,8 @@ REFUSED = "refused: "
 _PART_OF = "column"
 
 
-def _holds(wide: str, narrow: str) -> bool:
+def holds(wide: str, narrow: str) -> bool:
+    """Whether a type has room for every value of another."""
     return wide == narrow or any(narrow in c and wide in c[c.index(narrow) :] for c in _WIDENING)
 
 
@@ -136,7 +137,7 @@ class ParquetTable:
                 out.append(F.col(f"`{field.name}`"))
                 continue
             mine = [f for f in stored if _column_of(f) == field.name]
-            fitting = [f for f in mine if kind == "void" or _holds(f.dataType.simpleString(), kind)]
+            fitting = [f for f in mine if kind == "void" or holds(f.dataType.simpleString(), kind)]
             place = next((f for f in fitting if f.dataType == field.dataType), fitting[0] if fitting else None)
             if place is None:
                 name = f"{field.name}__{re.sub('[^a-z0-9]+', '_', kind)}" if mine else field.name
@@ -191,7 +192,7 @@ class ParquetTable:
 def fitted(field: StructField, kind: str) -> Column:
     """The column in another type; a value that would change raises an error."""
     column = F.col(f"`{field.name}`")
-    if _holds(kind, given := field.dataType.simpleString()) or given == "void":
+    if holds(kind, given := field.dataType.simpleString()) or given == "void":
         return column.cast(kind).alias(field.name)
     cast = column.try_cast(kind)
     changed = column.isNotNull() & ~cast.cast(field.dataType).eqNullSafe(column)

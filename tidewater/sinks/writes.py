@@ -26,7 +26,7 @@ from pyspark.storagelevel import StorageLevel
 from tidewater.functions.bounds import as_naive, in_window
 from tidewater.functions.keys import null_safe_match
 from tidewater.session import fs_path, new_location, read_text, remove_own_scratch, write_text
-from tidewater.sinks.table import REFUSED, ParquetTable, fitted, months_of_window
+from tidewater.sinks.table import REFUSED, ParquetTable, fitted, holds, months_of_window
 
 
 class WriteRefused(ValueError):
@@ -190,17 +190,28 @@ def put_loads(df: DataFrame, table: ParquetTable) -> None:
     _write(table, table.with_partition(df), "overwrite")
 
 
+def _replace_checked(table: ParquetTable, given: DataFrame, rows: DataFrame) -> None:
+    """Replace all rows; where types differ, look for values to refuse before the old rows go."""
+    kinds = {f.name: f.dataType.simpleString() for f in given.schema.fields}
+    safe = all(holds(f.dataType.simpleString(), kinds[f.name]) for f in rows.schema.fields)
+    with _computed_once(rows, stored=safe) as batch:
+        if not safe:
+            with _guarded(batch.sparkSession, table, None):
+                batch.write.format("noop").mode("overwrite").save()
+        _replace_all(table, batch)
+
+
 def create_replace(df: DataFrame, table: ParquetTable) -> None:
     """Drop and rebuild the table from the batch; its schema becomes the batch's."""
-    _replace_all(table, table.conform(df))
+    _replace_checked(table, df, table.conform(df))
 
 
 def truncate_insert(df: DataFrame, table: ParquetTable) -> None:
     """Replace every row with the batch, keeping the table's column names, order and types."""
-    spark = df.sparkSession
+    spark, rows = df.sparkSession, df
     if table.exists(spark):
-        df = df.select(*[fitted(df.schema[f.name], f.dataType.simpleString()) for f in table.read(spark).schema.fields])
-    _replace_all(table, table.conform(df))
+        rows = df.select(*[fitted(df.schema[f.name], f.dataType.simpleString()) for f in table.read(spark).schema.fields])
+    _replace_checked(table, df, table.conform(rows))
 
 
 def replace_window(
