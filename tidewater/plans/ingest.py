@@ -50,7 +50,9 @@ def normalise_source(df: DataFrame, run_time, loads: Mapping[int, str]) -> DataF
     names = F.create_map(*[F.lit(x) for item in loads.items() for x in item])
     provenance = {
         "taxi_type": F.col(f"{SOURCE}.taxi_type"),
-        "extracted_at": F.timestamp_add("SECOND", F.col(f"{SOURCE}.position"), started),
+        "extracted_at": F.coalesce(
+            F.col(f"{SOURCE}.loaded_at").cast("timestamp_ntz"), F.timestamp_add("SECOND", F.col(f"{SOURCE}.position"), started)
+        ),
         LOAD: names[F.col(f"{SOURCE}.number")],
     }
     columns = StructType([f for f in df.schema.fields if f.name != SOURCE])

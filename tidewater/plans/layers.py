@@ -11,6 +11,7 @@ appended to ``quality/check_results``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -103,6 +104,11 @@ class Layers:
             layers = replace(layers, ingestion=ParquetTable(ingestion_path))
         return layers
 
+    @property
+    def root(self) -> str:
+        """The folder that holds all layers."""
+        return self.staging.path.rsplit("/staging/", 1)[0]
+
     def read_ingestion(self, spark: SparkSession, start=None, end=None) -> DataFrame:
         """Scan the ingestion layer, pruning to the months of ``[start, end)`` when partitioned."""
         if start is None:
@@ -220,6 +226,26 @@ def run_report(
     return rows
 
 
+def refresh_months(spark: SparkSession, layers: Layers, months: Sequence[dt.date]) -> None:
+    """Rebuild some months, given by their first days, in staging and report, and check both.
+
+    Only these months are read and written, each layer by one job.
+    """
+    if not months:
+        return
+    start, end = min(months), (max(months).replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+
+    def of_months(table: ParquetTable) -> DataFrame:
+        return table.read(spark, with_partition=True).where(F.col(table.partition_col).isin(list(months))).drop(*table.folders)
+
+    with batched_check_results(spark, layers):
+        staged = stage_trips(of_months(layers.ingestion), layers.lookup.read(spark), start, end)
+        writes.replace_months(staged, layers.staging, months)
+        record_checks(spark, layers, run_checks(of_months(layers.staging), "staged_trips", STAGING_CHECKS))
+        writes.replace_months(trips_report(of_months(layers.staging)), layers.report, months)
+        record_checks(spark, layers, run_checks(of_months(layers.report), "trips_report", REPORT_CHECKS))
+
+
 def run_window(
     spark: SparkSession,
     layers: Layers,

@@ -42,8 +42,7 @@ class ProgressLog:
 
     @classmethod
     def beside(cls, layers: Layers, name: str) -> ProgressLog:
-        root = layers.staging.path.rsplit("/staging/", 1)[0]
-        return cls(f"{root}/_progress/{name}")
+        return cls(f"{layers.root}/_progress/{name}")
 
     @staticmethod
     def _marker(step: str) -> str:

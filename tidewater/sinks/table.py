@@ -176,6 +176,9 @@ class ParquetTable:
         value = "__HIVE_DEFAULT_PARTITION__" if month is None else month.isoformat()
         return f"{self.path}/{self.partition_col}={value}"
 
+    def load_folder(self, load: str) -> str:
+        return f"{self.path}/{self.load_col}={load}"
+
     def conform(self, df: DataFrame) -> DataFrame:
         """Select the declared columns in order, in the declared types, with descriptions.
 

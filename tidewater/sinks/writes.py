@@ -25,7 +25,7 @@ from pyspark.storagelevel import StorageLevel
 
 from tidewater.functions.bounds import as_naive, in_window
 from tidewater.functions.keys import null_safe_match
-from tidewater.session import fs_path, new_location, read_text, remove_own_scratch, write_text
+from tidewater.session import fs_path, new_location, path_exists, read_text, remove_own_scratch, write_text
 from tidewater.sinks.table import REFUSED, ParquetTable, fitted, holds, months_of_window
 
 
@@ -251,6 +251,36 @@ def replace_window(
     _replace_months(table, rows, months)
 
 
+def replace_months(df: DataFrame, table: ParquetTable, months: Sequence[dt.date]) -> None:
+    """Replace all rows of some months, given by their first days; those without new rows end up empty.
+
+    A batch row of another month is refused.
+    """
+    _no_loads(table)
+    rows = table.with_partition(table.conform(df))
+    month = F.col(table.partition_col)
+    refusal = F.raise_error(F.lit(f"{REFUSED}batch has rows outside the months to replace"))
+    inside = F.coalesce(_of_months(table, months), F.lit(False))
+    _replace_months(table, rows.withColumn(table.partition_col, F.when(inside, month).otherwise(refusal)), months)
+
+
+def move_loads(source: ParquetTable, target: ParquetTable, spark: SparkSession, loads: Sequence[str]) -> None:
+    """Move whole loads to another table of the same layout, one folder at a time.
+
+    No row is read or written.  Loads that the source no longer has are passed over, so a move that
+    stopped can be repeated.
+    """
+    fs, root = fs_path(spark, target.path)
+    fs.mkdirs(root)
+    target.save_columns(spark, source.stored_columns(spark))
+    for load in loads:
+        folder = source.load_folder(load)
+        if path_exists(spark, folder) and not fs.rename(fs_path(spark, folder)[1], fs_path(spark, target.load_folder(load))[1]):
+            raise OSError(f"could not move {folder} to {target.path}")
+    for table in (source, target):
+        spark.catalog.refreshByPath(table.path)
+
+
 def delete_insert(df: DataFrame, table: ParquetTable, key: str, stored_batch: bool = False) -> None:
     """Remove every stored row whose ``key`` value occurs in the batch, then insert the batch.
 
