@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidewater.operators.dedup import keep_latest, rank_versions
+from tidewater.operators.dedup import keep_latest, number_versions, rank_versions
 
 KEYS = ["k1", "k2"]
 
@@ -33,6 +33,18 @@ def test_ranks_run_without_gaps(spark):
     assert ranked.count() == 3300 and per_key.where("lo != 1 OR hi != n OR d != n").count() == 0
 
 
+def test_a_large_key_is_numbered_by_many_tasks(spark):
+    df = _skewed(spark).repartition(6)
+    df = df.unionByName(df.where("k1 = 1 AND v = 3")).withColumn("more", F.lit("x"))  # exact repeats
+    got = number_versions(df, KEYS, "t", ["v"])
+    want = rank_versions(df, KEYS, "t", ["v"])
+    assert got.columns == want.columns and got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    assert number_versions(df.limit(0), KEYS, "t", ["v"]).collect() == []
+    hot = spark.read.parquet(*got.inputFiles()).where("k1 = 1").groupBy("__range").count()
+    assert hot.count() >= 6 and hot.agg(F.max("count")).first()[0] < 1500
+
+
 def test_keep_latest_limits_rows_before_the_shuffle(spark):
     df = _skewed(spark)
     plan = keep_latest(df, KEYS, "t", ["v"])._jdf.queryExecution().executedPlan().toString()

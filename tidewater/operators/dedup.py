@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.values import wall_micros
+from tidewater.session import materialize
 
 ROW_NUMBER = "row_number"
 
@@ -38,6 +39,38 @@ def rank_versions(
     return df.withColumn(out, F.row_number().over(w).cast("bigint"))
 
 
+def number_versions(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: str,
+    tiebreak: Sequence[str],
+    out: str = ROW_NUMBER,
+) -> DataFrame:
+    """The numbers of :func:`rank_versions`, for tables where one key may hold most of the rows.
+
+    Rows are dealt by ranges of key and version order, exact repeats too, so a large key spans
+    several ranges.  They are numbered within each range, and the rows of the same key in the ranges
+    before are added.  Only a range's last key can continue in the next, so there are fewer such
+    sums than ranges.  All steps read one stored copy, so the ranges cannot shift between them.
+    """
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [*version_order(order_by, tiebreak), F.col("__row")]
+    dealt = df.withColumn("__row", F.monotonically_increasing_id()).repartitionByRange(ranges, *keys, *order)
+    stored = materialize(dealt.withColumn("__range", F.spark_partition_id()), "versions")
+
+    key = F.struct(*keys)
+    last = stored.groupBy("__range").agg(F.max(key).alias("__key")).select("__key").distinct()
+    shared = stored.select("__range", key.alias("__key")).join(F.broadcast(last), "__key", "left_semi")
+    before = Window.partitionBy("__key").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = shared.groupBy("__key", "__range").agg(F.count(F.lit(1)).alias("__size"))
+    sums = sizes.select("__range", F.col("__key").alias("__of"), F.sum("__size").over(before).alias("__before")).where("__before > 0")
+
+    within = F.row_number().over(Window.partitionBy("__range", *keys).orderBy(*order))
+    numbered = stored.withColumn("__within", within).withColumnRenamed("__range", "__in")
+    joined = numbered.join(F.broadcast(sums), (F.col("__in") == F.col("__range")) & key.eqNullSafe(F.col("__of")), "left")
+    return joined.select(*df.columns, (F.col("__within") + F.coalesce("__before", F.lit(0))).cast("bigint").alias(out))
+
+
 def version_sort_key(order_by: str, tiebreak: Sequence[str], newest_first: bool = True) -> Column:
     """A struct whose ascending order is the version order (min = the chosen version).
 

@@ -19,7 +19,7 @@ from tidewater.functions.values import nan_to_null
 from tidewater.operators.dedup import keep_latest
 from tidewater.session import materialize
 
-from tidewater.operators.dedup import rank_versions
+from tidewater.operators.dedup import number_versions
 from tidewater.operators.enrich import enrich
 from tidewater.plans.layers import Layers, run_report, run_staging
 from tidewater.plans.tripschema import RAW_NAMES, SPAN_END, SPAN_START, TRIP_KEY, UNKNOWN_PAYMENT
@@ -137,7 +137,7 @@ WHERE rn = 1
 def rank_trip_versions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every ingested row numbered within its trip key, newest load first."""
     raw = read_table(spark, folder, "ingested_trips")
-    return rank_versions(raw, TRIP_KEY, "extracted_at", RAW_TIEBREAK)
+    return number_versions(raw, TRIP_KEY, "extracted_at", RAW_TIEBREAK)
 
 
 RANK_TRIP_VERSIONS_SQL = f"""
@@ -187,7 +187,7 @@ def staging_rejects(raw: DataFrame, start, end) -> DataFrame:
     tiebreak = [staged.get(c, c) for c in STAGE_TIEBREAK] + [c for c in RAW_TIEBREAK if c not in STAGE_TIEBREAK]
     passed = tagged.where(F.col("reject_reason").isNull())
     passed = passed.withColumn("__passengers", nan_to_null("passenger_count").cast("bigint"))
-    ranked = rank_versions(passed, TRIP_KEY, "extracted_at", tiebreak, out="__rank")
+    ranked = number_versions(passed, TRIP_KEY, "extracted_at", tiebreak, out="__rank")
     superseded = ranked.where(F.col("__rank") > 1).drop("__rank", "__passengers").withColumn(
         "reject_reason", F.lit("superseded")
     )
