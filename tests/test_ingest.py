@@ -7,6 +7,7 @@ import pytest
 from comparison import assert_same_rows
 
 from tidewater.plans import ingest as ig
+from tidewater.plans.layers import Layers
 from tidewater.session import new_location
 from tidewater.sources.files import NothingLoaded, SourceFile, load_sources, month_manifest, scan_sources
 
@@ -95,7 +96,17 @@ def test_schema_drift(spark, sf01):
 
 
 def test_load_payment_types(spark, sf01):
-    assert_same_rows(ig.load_payment_types_job(spark, sf01), sf01, ig.LOAD_PAYMENT_TYPES_SQL)
+    path, layers = new_location(spark, "seed"), Layers.fresh(spark)
+    spark.read.parquet(f"{sf01}/payment_types.parquet").write.csv(path, header=True)
+    for _ in range(2):
+        assert_same_rows(ig.load_payment_types(spark, layers, path), sf01, ig.LOAD_PAYMENT_TYPES_SQL)
+    assert {r.passed for r in layers.check_results.read(spark).collect()} == {True}
+
+
+def test_a_seed_with_a_wrong_type_is_an_error(spark, tmp_path):
+    (tmp_path / "seed.csv").write_text("payment_type_id,payment_type_name\n1,card\ntwo,cash\n")
+    with pytest.raises(Exception, match="MALFORMED|two"):
+        ig.load_payment_types(spark, Layers.fresh(spark), str(tmp_path / "seed.csv"))
 
 
 def _write(path, table):

@@ -22,12 +22,12 @@ from tidewater.functions.bounds import as_naive, parse_bound
 from tidewater.functions.values import nan_to_null
 from tidewater.operators.normalize import normalised_columns
 from tidewater.plans.layers import LOAD, Layers, load_seed
-from tidewater.plans.tripschema import DECLARED_RAW, RAW_COLUMNS, RAW_NAMES, SOURCE_RENAMES
+from tidewater.plans.tripschema import DECLARED_RAW, LOOKUP_COLUMNS, RAW_COLUMNS, RAW_NAMES, SOURCE_RENAMES, ddl
 from tidewater.session import new_location, work_root
 from tidewater.sinks import writes
 from tidewater.sinks.table import ParquetTable
 from tidewater.sources.files import SOURCE, SourceFile, load_sources, month_manifest
-from tidewater.sources.tables import read_table, table_path
+from tidewater.sources.tables import read_seed, read_table, table_path
 
 RAW_LAYOUT = tuple((n, t) for n, t, _ in RAW_COLUMNS)
 
@@ -259,12 +259,9 @@ def source_schema_drift_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def load_payment_types_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the lookup table with the seed (twice, to show a rerun never doubles it) and check it."""
-    layers = Layers.fresh(spark)
-    seed = read_table(spark, folder, "payment_types")
-    load_seed(spark, layers, seed)
-    load_seed(spark, layers, seed)
+def load_payment_types(spark: SparkSession, layers: Layers, path: str) -> DataFrame:
+    """Replace the lookup table with a CSV seed, run its checks, and return the table."""
+    load_seed(spark, layers, read_seed(spark, path, ddl(LOOKUP_COLUMNS)))
     return layers.lookup.read(spark)
 
 
