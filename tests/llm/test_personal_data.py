@@ -76,3 +76,15 @@ def test_tagger_adds_irregular_numbers_and_masks(spark):
     assert sorted(len(r.spans) for r in find_personal_data(odd, tagger).collect()) == [0, 0, 2]
     assert find_personal_data(odd.limit(0), train(odd.limit(0))).collect() == []
     assert encode("a😀").tolist() == [2, 5]
+
+
+def test_memory_does_not_grow_with_the_longest_text_times_all_texts():
+    import tracemalloc
+
+    texts = [encode("12 34 " * 170_000)] + [encode("call 555 12") for _ in range(300)]
+    tracemalloc.start()
+    found = Tagger(9).tag(texts, np.array([1]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {i for i, *_ in found} == set(range(301)) and sum(len(tags) for i, _, tags, _ in found if i == 0) == 1_020_000
+    assert peak < 600e6

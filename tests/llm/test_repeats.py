@@ -67,3 +67,14 @@ def test_texts_too_short_for_a_passage_give_no_rows(spark):
     docs = spark.createDataFrame([(1, "short"), (2, "short")], "doc_id long, text string")
     assert repeats.find_repeats(docs).collect() == []
     assert sorted(repeats.drop_repeats(docs).collect()) == [(1, "short"), (2, "short")]
+
+
+def test_passages_of_the_least_length_are_found(spark):
+    """Recall at the stated length, and of shorter and longer passages, among texts of random words."""
+    rng = random.Random(9)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(n))
+    for length, recall in ((repeats.LEAST_WORDS, 0.9), (40, 0.97)):
+        shared = [prose(length) for _ in range(400)]
+        rows = [(i, f"{prose(40)} {shared[i // 2]} {prose(40)}") for i in range(800)] + [(1000 + i, prose(120)) for i in range(100)]
+        got = {r.doc_id for r in repeats.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert max(got) < 1000 and len(got) >= recall * 800

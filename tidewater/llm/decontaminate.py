@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tidewater.llm.words import mix, word_hashes
 
-#: Which positions of a window count (1); each mask keeps five of up to nine words.
+#: Which positions of a window count (1); each mask keeps five or six of up to nine words.
 MASKS = ("11111", "1101011", "111001011", "110010111")
 #: Shortest overlap to report, in words, unless the whole item is shorter.
 LEAST_WORDS = 13
@@ -76,15 +76,20 @@ class _Items:
             a = max(self.first[item], first[text] - shift)
             b = min(self.first[item + 1], first[text + 1] - shift)
             same = self.words[a:b] == words[a + shift : b + shift]
-            # The best stretch: every agreement counts for, every replaced word against it.
+            # Every agreement counts for a stretch and every replaced word against it, so enough
+            # agree in a stretch where the sum does not fall.  Take the best of those long enough.
             gain = np.concatenate([[0], np.cumsum(np.where(same, 100 - AGREE, -AGREE))])
-            start = np.maximum.accumulate(np.where(gain == np.minimum.accumulate(gain), np.arange(len(gain)), 0))
-            stop = int(np.argmax(gain - gain[start]))
-            length, agree = stop - start[stop], int(same[start[stop] : stop].sum())
-            whole = self.first[item + 1] - self.first[item]
-            if length >= min(LEAST_WORDS, math.ceil(whole * AGREE / 100)) and agree * 100 >= AGREE * length:
+            whole = int(self.first[item + 1] - self.first[item])
+            least = min(LEAST_WORDS, math.ceil(whole * AGREE / 100))
+            if len(same) < least:
+                continue
+            lowest = np.minimum.accumulate(gain[: len(gain) - least])
+            stop = int(np.argmax(gain[least:] - lowest)) + least
+            if gain[stop] >= lowest[stop - least]:
+                start = int(np.argmin(gain[: stop - least + 1]))
                 old = best.get((text, item), (0, 0, 0))
-                best[text, item] = max(old, (agree, int(length), int(a + shift + start[stop] - first[text])))
+                found = int(same[start:stop].sum()), stop - start, int(a + shift + start - first[text])
+                best[text, item] = max(old, found)
         return best
 
 

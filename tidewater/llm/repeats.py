@@ -30,9 +30,10 @@ BLOCK = 6 << 20
 DRAWN = 32
 #: One in so many words begins a chunk, so a chunk has four words on average.
 CHUNK = 4
-#: Shortest stretch to compare, in words.  A shared passage loses a part of a chunk at either
-#: end, so this finds passages of 50 words almost surely.
-LEAST_WORDS = 16
+#: Words from which on a shared passage is found: nine in ten with so many, nearly all with 40.
+#: Passages are compared in stretches of whole chunks with at least half as many words, since a
+#: passage loses a part of a chunk at either end.
+LEAST_WORDS = 32
 GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
 GEAR[ord("A") : ord("Z") + 1] = GEAR[ord("a") : ord("z") + 1]
 
@@ -133,6 +134,7 @@ def _compare(rows: DataFrame, least_words: int, result: Callable[..., pa.Table],
     stretches are later copies: a text before, or the same text further up, has them too.
     """
     rows, blocks = _deal(rows)
+    least_words //= 2  # of a stretch
 
     def kinds(texts: pa.Table) -> list[tuple[np.ndarray, list[np.ndarray]]]:
         """Digests of stretches, counted once for each text that holds them."""
@@ -164,10 +166,12 @@ def _compare(rows: DataFrame, least_words: int, result: Callable[..., pa.Table],
 def find_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents that share passages of ``least_words`` words or more with others.
 
+    Shorter passages, from half as many words on, are found too if they begin and end with chunks.
+
     ``docs`` needs (doc_id, text); other columns are ignored.  Returns (doc_id, n_words,
     passages) for each row with a repeated passage: the words in its passages, and for each
     passage where it starts and ends (in characters, end exclusive), its words, the number of
-    documents that hold its rarest stretch of ``least_words`` words, and how many of its words
+    documents that hold its rarest stretch of half as many, and how many of its words
     are a later copy: none in the first holder, which has the smallest doc_id.  Stretches that
     overlap or touch are one passage, also if different documents hold them.  Words are
     compared with A-Z read as a-z and blanks ignored.

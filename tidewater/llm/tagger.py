@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Characters of padded stretches that are decoded together; a longer stretch is decoded alone.
+DECODED = 1 << 18
 #: Characters from one window to the next; a window has twice as many.
 STEP = 32
 HIDDEN = 16
@@ -123,17 +125,18 @@ class Tagger:
 
     def decode(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The best tags of each padded sequence (sequence, time, tag)."""
-        best, came = scores[:, 0], []
-        for t in range(1, scores.shape[1]):
+        rows, time, kinds = scores.shape
+        best, came = scores[:, 0], np.empty((time, rows, kinds), np.int8)
+        for t in range(1, time):
             options = best[:, :, None] + self.params["move"]
-            came.append(options.argmax(1))
             live = (t < lengths)[:, None]
-            came[-1] = np.where(live, came[-1], np.arange(best.shape[1]))
+            came[t] = np.where(live, options.argmax(1), np.arange(kinds))
             best = np.where(live, options.max(1) + scores[:, t], best)
-        tags = [best.argmax(1)]
-        for back in reversed(came):
-            tags.append(back[np.arange(len(back)), tags[-1]])
-        return np.stack(tags[::-1], 1)
+        tags = np.empty((rows, time), np.int8)
+        tags[:, -1] = best.argmax(1)
+        for t in range(time - 1, 0, -1):
+            tags[:, t - 1] = came[t][np.arange(rows), tags[:, t]]
+        return tags
 
     def tag(self, texts: list[np.ndarray], wanted: np.ndarray) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
         """Tag the stretches of texts around characters of the ``wanted`` kinds.
@@ -168,9 +171,14 @@ class Tagger:
             else:
                 runs.append([b[0], b[1], b[1] + 1])
         runs.sort(key=lambda r: r[2] - r[1])
-        out = []
-        for begin in range(0, len(runs), 256):
-            part = runs[begin : begin + 256]
+        out, begin = [], 0
+        while begin < len(runs):
+            # The runs are sorted by length, so the last of some is the longest.
+            some = 1
+            while begin + some < len(runs) and (some + 1) * (runs[begin + some][2] - runs[begin + some][1]) * STEP <= DECODED:
+                some += 1
+            part = runs[begin : begin + some]
+            begin += some
             lengths = np.array([min(e * STEP, len(texts[i])) - b * STEP for i, b, e in part])
             scores = np.zeros((len(part), lengths.max(), total.shape[2]), np.float32)
             for row, (i, b, e) in enumerate(part):
