@@ -7,7 +7,8 @@ import pytest
 import tidewater.llm.centroids as centroids
 import tidewater.llm.nearest as nearest
 from tidewater.llm.hard_negatives import hard_negatives
-from tidewater.llm.vectors import first_by_hash, whole_vectors
+from tidewater.llm.sampling import first_by_hash
+from tidewater.llm.vectors import whole_vectors
 
 SCHEMA = "embedding array<double>, vec_id long, label int, part string, query int, scaled int, hash int, cluster string"
 
@@ -135,5 +136,7 @@ def test_first_rows_by_hash_are_those_of_a_full_sort(spark):
     hashed = F.sha2(F.col("id").cast("string"), 256)
     want = [r.id for r in rows.orderBy(hashed).limit(9).collect()]
     assert [r.id for r in first_by_hash(rows, hashed, 9)] == want
+    repeated = rows.union(rows).union(rows.where("id = 7").crossJoin(spark.range(9000).toDF("n")).select("id"))
+    assert [r.id for r in first_by_hash(repeated, hashed, 9)] == want
     same = spark.range(50).select("id", F.lit("ff").alias("h"))  # all hashes alike, beyond any cut-off
     assert [r.id for r in first_by_hash(same, F.col("h"), 3, "id")] == [0, 1, 2]

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.vectors import as_matrix, first_by_hash, whole_vectors
+from tidewater.llm.sampling import first_by_hash
+from tidewater.llm.vectors import as_matrix, whole_vectors
 from tidewater.session import new_location
 
 #: Components in a block, and vectors that share dictionaries.
@@ -99,7 +100,10 @@ def _totals(packs: DataFrame, centroids: np.ndarray) -> list[Row]:
 
 
 def first_centroids(vectors: DataFrame, count: int, salt: str) -> np.ndarray:
-    """The ``count`` vectors with the smallest hashes of ``salt`` and id; all, if there are fewer."""
+    """The ``count`` vectors with the smallest hashes of ``salt`` and id; all, if there are fewer.
+
+    Rows that repeat both id and vector count once.
+    """
     hashed = F.sha2(F.concat(F.lit(salt), F.col("vec_id").cast("string")), 256)
     return np.array([r["vector"] for r in first_by_hash(vectors, hashed, count, "vector")], np.int64)
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.columns import let
+from tidewater.llm.sampling import first_by_hash
 
 #: Hash buckets of the n-grams, and so the number of weights.
 BUCKETS = 4096
@@ -58,15 +59,13 @@ class UrlModel:
 def train(labelled: DataFrame, steps: int = 300, decay: float = 1e-3) -> UrlModel:
     """Fit the model to a labelled table (url, blocked).
 
-    Rows without a label are ignored, and of more than ``MOST_LABELLED`` rows only the first
-    by hash count.  Without any rows the model blocks nothing.
+    Rows without a label are ignored, and of more than ``MOST_LABELLED`` distinct rows only the
+    first by hash count.  Without any rows the model blocks nothing.
     """
     host, path = split_url(F.col("url"))
-    chosen = (
-        labelled.where("blocked is not null").select("url", F.col("blocked").cast("int").alias("y"))
-        .orderBy(F.xxhash64("url"), "url", "y").limit(MOST_LABELLED)
-    )
-    rows = chosen.select(_grams(host, path).alias("grams"), "y").collect()
+    known = labelled.where("blocked is not null").select("url", F.col("blocked").cast("int").alias("y"))
+    known = known.withColumn("grams", _grams(host, path))
+    rows = first_by_hash(known, F.sha2(F.coalesce("url", F.lit("")), 256), MOST_LABELLED, "url", "y")
     if not rows:
         return UrlModel((0.0,) * BUCKETS, -1.0)
     x, y = np.zeros((len(rows), BUCKETS), np.float32), np.array([r.y for r in rows], np.float32)
