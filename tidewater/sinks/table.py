@@ -11,6 +11,9 @@ fractions is stored as two columns of the files, one for each type, which a read
 again.  So files never disagree about a column's type, nothing is rewritten, and every value
 stays as it was loaded.  The list of stored columns lies beside the data in ``_schema.json``, so
 that no read has to merge the footers of all files.  Column descriptions are stored with it.
+
+While months are being rewritten from a copy, ``_rewriting.json`` names the copy, and reads take
+these months from it.
 """
 
 from __future__ import annotations
@@ -115,14 +118,43 @@ class ParquetTable:
 
         ``with_partition`` adds the partition columns.
         """
-        stored = self.stored_columns(spark)
-        folders = [StructField(c, StringType() if c == self.load_col else DateType()) for c in self.folders]
-        df = spark.read.schema(StructType(stored.fields + folders)).parquet(self.path)
+        df = self.read_stored(spark)
         columns: dict[str, list[StructField]] = {}
-        for field in stored.fields:
+        for field in df.schema.fields[: len(df.columns) - len(self.folders)]:
             columns.setdefault(_column_of(field), []).append(field)
         return df.select(*[_together(n, f) for n, f in columns.items()], *(self.folders if with_partition else []))
 
+    def read_stored(self, spark: SparkSession) -> DataFrame:
+        """The columns as the files hold them, and the partition columns."""
+        folders = [StructField(c, StringType() if c == self.load_col else DateType()) for c in self.folders]
+        reader = spark.read.schema(StructType(self.stored_columns(spark).fields + folders))
+        df = reader.parquet(self.path)
+        if unfinished := self.unfinished_rewrite(spark):
+            copy, months = unfinished
+            df = df.where(~F.coalesce(self.of_months(months), F.lit(False))).unionByName(reader.parquet(copy))
+        return df
+
+    def of_months(self, months: Sequence[dt.date | None]) -> Column:
+        """Whether a row with its partition column is of one of the months; None stands for rows without a time."""
+        real = [m for m in months if m is not None]
+        found = F.col(self.partition_col).isin(real) if real else F.lit(False)
+        return found | F.col(self.partition_col).isNull() if None in months else found
+
+    @property
+    def rewrite_note(self) -> str:
+        return f"{self.path}/_rewriting.json"
+
+    def unfinished_rewrite(self, spark: SparkSession) -> tuple[str, list[dt.date | None]] | None:
+        """The copy that months are being rewritten from, and these months."""
+        text = read_text(spark, self.rewrite_note) if self.partitioned else None
+        if not text:
+            return None
+        note = json.loads(text)
+        return note["copy"], [dt.date.fromisoformat(m) if m else None for m in note["months"]]
+
+    def note_rewrite(self, spark: SparkSession, copy: str, months: Sequence[dt.date | None]) -> None:
+        write_text(spark, self.rewrite_note, json.dumps({"copy": copy, "months": [m and m.isoformat() for m in months]}))
+
     def as_stored(self, df: DataFrame, stored: StructType) -> tuple[DataFrame, StructType]:
         """Rows in the columns of the files, and the stored columns with those that the rows add.
 

@@ -36,7 +36,7 @@ class WriteRefused(ValueError):
 # ---------------------------------------------------------------------------- helpers
 
 
-def _partitions(spark: SparkSession, table: ParquetTable) -> set[dt.date | None]:
+def stored_months(spark: SparkSession, table: ParquetTable) -> set[dt.date | None]:
     """The months that a table has folders for, from a directory listing (no data read)."""
     fs, hpath = fs_path(spark, table.path)
     out: set[dt.date | None] = set()
@@ -51,10 +51,18 @@ def _partitions(spark: SparkSession, table: ParquetTable) -> set[dt.date | None]
     return out
 
 
-def _of_months(table: ParquetTable, months: Sequence[dt.date | None]) -> Column:
-    real = [m for m in months if m is not None]
-    found = F.col(table.partition_col).isin(real) if real else F.lit(False)
-    return found | F.col(table.partition_col).isNull() if None in months else found
+def finish_rewrite(spark: SparkSession, table: ParquetTable) -> None:
+    """Overwrite the months that a compaction has copied from their copy, if it has not come to that yet.
+
+    The copy's files are taken as they are.  The step can be repeated until the note is cleared.
+    """
+    unfinished = table.unfinished_rewrite(spark)
+    if unfinished is None:
+        return
+    copy = spark.read.schema(table.read_stored(spark).schema).parquet(unfinished[0])
+    copy.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(table.partition_col).parquet(table.path)
+    write_text(spark, table.rewrite_note, "")
+    spark.catalog.refreshByPath(table.path)
 
 
 @contextmanager
@@ -86,6 +94,8 @@ def _write(table: ParquetTable, rows: DataFrame, mode: str, replaces: str = "dyn
     table (``static``), whatever the session's own setting is.
     """
     spark = rows.sparkSession
+    if replaces == "dynamic":
+        finish_rewrite(spark, table)
     stored = None
     if table.columns is None:
         known = replaces == "dynamic" and table.exists(spark)
@@ -127,7 +137,7 @@ def _replace_all(table: ParquetTable, df: DataFrame) -> None:
 def _replace_months(table: ParquetTable, rows: DataFrame, months: Sequence[dt.date | None]) -> None:
     """Replace all rows of some months, among them months that get none."""
     spark = rows.sparkSession
-    present = _partitions(spark, table)
+    present = stored_months(spark, table)
     filled = _write(table, rows, "overwrite")
     for month in (set(months) & present) - filled:
         table.empty(spark).write.mode("overwrite").parquet(table.partition_path(month))
@@ -247,7 +257,7 @@ def replace_window(
     rows = table.with_partition(batch)
     whole = all(b == dt.datetime(b.year, b.month, 1) for b in (s, e))
     if old is not None and not whole:
-        rows = old.where(_of_months(table, months) & ~inside).unionByName(rows, allowMissingColumns=table.columns is None)
+        rows = old.where(table.of_months(months) & ~inside).unionByName(rows, allowMissingColumns=table.columns is None)
     _replace_months(table, rows, months)
 
 
@@ -260,7 +270,7 @@ def replace_months(df: DataFrame, table: ParquetTable, months: Sequence[dt.date]
     rows = table.with_partition(table.conform(df))
     month = F.col(table.partition_col)
     refusal = F.raise_error(F.lit(f"{REFUSED}batch has rows outside the months to replace"))
-    inside = F.coalesce(_of_months(table, months), F.lit(False))
+    inside = F.coalesce(table.of_months(months), F.lit(False))
     _replace_months(table, rows.withColumn(table.partition_col, F.when(inside, month).otherwise(refusal)), months)
 
 
@@ -321,7 +331,7 @@ def _replace_keys(table: ParquetTable, batch: DataFrame, keys: Sequence[str], mo
     spark = batch.sparkSession
     old = table.read(spark, with_partition=months is not None) if table.exists(spark) else None
     if old is not None:
-        scope = old if months is None else old.where(_of_months(table, months))
+        scope = old if months is None else old.where(table.of_months(months))
         given = batch.select(*keys).distinct()
         old = scope.join(given, null_safe_match(scope, given, keys), "left_anti")
     if months is None:
