@@ -1,10 +1,10 @@
-import time
-
 import pytest
 from comparison import assert_same_rows
 
 from tidewater.plans import runs
 from tidewater.plans.layers import ChecksFailed, Layers, run_window
+from tidewater.session import new_location
+from tidewater.sinks import writes
 from tidewater.sources.tables import read_table, table_path
 
 
@@ -31,8 +31,26 @@ def test_failing_check_stops_later_layers(spark, sf01):
     assert not layers.report.exists(spark)
 
 
-def test_backfill_matches_sql_and_resumes(spark, odd):
-    assert_same_rows(runs.backfill_trip_windows_job(spark, odd), odd, runs.BACKFILL_TRIP_WINDOWS_SQL)
+def stopping_after(calls, count, real):
+    """The function, noting its calls in a list and failing once there are ``count`` of them."""
+
+    def run(*args, **kwargs):
+        if len(calls) == count:
+            raise RuntimeError("stopped")
+        calls.append(args)
+        return real(*args, **kwargs)
+
+    return run
+
+
+def test_backfill_matches_sql_and_resumes(spark, odd, monkeypatch):
+    root, staged, real = new_location(spark, "backfilled"), [], runs.run_staging
+    monkeypatch.setattr(runs, "run_staging", stopping_after(staged, 5, real))
+    with pytest.raises(RuntimeError):
+        runs.backfill_trip_windows_job(spark, odd, root)
+    monkeypatch.setattr(runs, "run_staging", stopping_after(staged, 18, real))
+    assert_same_rows(runs.backfill_trip_windows_job(spark, odd, root), odd, runs.BACKFILL_TRIP_WINDOWS_SQL)
+    assert len({args[2] for args in staged}) == 18
 
 
 def test_backfill_order_and_repeats_do_not_matter(spark, sf01):
@@ -50,10 +68,16 @@ def test_end_to_end_matches_sql(spark, odd):
     assert_same_rows(runs.trips_end_to_end_job(spark, odd), odd, runs.TRIPS_END_TO_END_SQL)
 
 
-def test_fold_matches_batch_staging(spark, small):
-    t = time.time()
-    assert_same_rows(runs.incremental_load_fold_job(spark, small), small, runs.INCREMENTAL_LOAD_FOLD_SQL)
-    print("fold seconds", time.time() - t)
+def test_fold_matches_batch_staging_and_resumes(spark, small, monkeypatch):
+    root, merged, merge, stage, read = new_location(spark, "folded"), [], writes.merge, runs.stage_trips, []
+    loads = read_table(spark, small, "ingested_trips").select("extracted_at").distinct().count()
+    monkeypatch.setattr(runs, "stage_trips", lambda raw, *a, **k: (read.append(raw.select("extracted_at").distinct().count()), stage(raw, *a, **k))[1])
+    monkeypatch.setattr(writes, "merge", stopping_after(merged, 10, merge))
+    with pytest.raises(RuntimeError):
+        runs.incremental_load_fold_job(spark, small, root)
+    monkeypatch.setattr(writes, "merge", stopping_after(merged, loads, merge))
+    assert_same_rows(runs.incremental_load_fold_job(spark, small, root), small, runs.INCREMENTAL_LOAD_FOLD_SQL)
+    assert read == [loads, loads - 10]  # the second run stages only what was left
 
 
 def test_backfill_resumes_after_a_stop(spark, small, monkeypatch):

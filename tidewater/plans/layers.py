@@ -97,9 +97,9 @@ class Layers:
         )
 
     @classmethod
-    def fresh(cls, spark: SparkSession, ingestion_path: str | None = None) -> Layers:
-        """New, empty layers in the work root; optionally reading an existing ingestion table."""
-        layers = cls.at(new_location(spark, "layers"))
+    def fresh(cls, spark: SparkSession, ingestion_path: str | None = None, root: str | None = None) -> Layers:
+        """New, empty layers in the work root, or those under ``root``; optionally reading an existing ingestion table."""
+        layers = cls.at(root or new_location(spark, "layers"))
         if ingestion_path is not None:
             layers = replace(layers, ingestion=ParquetTable(ingestion_path))
         return layers

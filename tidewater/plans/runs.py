@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.bounds import as_naive
+from tidewater.functions.bounds import as_naive, timestamp_literal
 from tidewater.functions.values import wall_micros
 from tidewater.plans.ingest import INGEST_RUN_TIME, feed_sources, ingest_files, ingest_sql
 from tidewater.plans.layers import Layers, batched_check_results, load_seed, run_report, run_staging, run_window
@@ -119,9 +119,13 @@ def backfill(
         log.mark(spark, step)
 
 
-def backfill_trip_windows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill 2023-01 .. 2024-06 month by month; return the final report table."""
-    layers = Layers.fresh(spark, ingestion_path=table_path(folder, "ingested_trips"))
+def backfill_trip_windows_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Backfill 2023-01 .. 2024-06 month by month; return the final report table.
+
+    ``root`` is where the layers lie.  A job that stopped goes on with the first unfinished month when it is started
+    again with the same ``root``; without one it starts with new layers.
+    """
+    layers = Layers.fresh(spark, table_path(folder, "ingested_trips"), root)
     backfill(spark, layers, read_table(spark, folder, "payment_types"), SPAN_START, SPAN_END)
     return layers.report.read(spark)
 
@@ -158,34 +162,39 @@ def fold_loads(
 
     Each load's rows are staged alone (same filters, dedup and labels as a batch run)
     and merged by trip key, so a newer load replaces the stored version.  The list of
-    loads is one row per load time, small next to the rows themselves.
+    loads is one row per load time, small next to the rows themselves.  After a stop, only
+    the loads that are not merged yet are read and staged.
     """
     log = ProgressLog.beside(layers, log_name)
     done = log.done(spark)
     raw = layers.read_ingestion(spark, start, end)
-    # All loads are staged by one job, written once partitioned by load; each merge then
+    loads = [r[0] for r in raw.select("extracted_at").distinct().orderBy("extracted_at").collect()]
+    loads = [load for load in loads if load.isoformat() not in done]
+    if not loads:
+        return
+    # All open loads are staged by one job, written once partitioned by load; each merge then
     # reads only its own load's folder.
-    per_load = stage_trips(raw, layers.lookup.read(spark), start, end, per_load=True).withColumn(
+    still_open = raw.where(F.col("extracted_at").isin([timestamp_literal(load) for load in loads]))
+    per_load = stage_trips(still_open, layers.lookup.read(spark), start, end, per_load=True).withColumn(
         "load_id", wall_micros("extracted_at")
     )
     staged_loads = new_location(spark, f"{log_name}-loads")
     per_load.drop("extracted_at").write.partitionBy("load_id").parquet(staged_loads)
-    loads = [r[0] for r in raw.select("extracted_at").distinct().orderBy("extracted_at").collect()]
     for load in loads:
-        step = load.isoformat()
-        if step in done:
-            continue
         load_id = (load - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
         path = f"{staged_loads}/load_id={load_id}"
         batch = spark.read.parquet(path) if path_exists(spark, path) else layers.staging.empty(spark)
         writes.merge(batch, layers.staging, TRIP_KEY, stored_batch=True)
-        log.mark(spark, step)
+        log.mark(spark, load.isoformat())
     remove_own_scratch(spark, staged_loads)
 
 
-def incremental_load_fold_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold every load of the stored ingestion table into a fresh staging table."""
-    layers = Layers.fresh(spark, ingestion_path=table_path(folder, "ingested_trips"))
+def incremental_load_fold_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Fold every load of the stored ingestion table into the staging table under ``root``, by default a new one.
+
+    Started again with the same ``root``, a job that stopped goes on with the first load that is not merged.
+    """
+    layers = Layers.fresh(spark, table_path(folder, "ingested_trips"), root)
     load_seed(spark, layers, read_table(spark, folder, "payment_types"))
     fold_loads(spark, layers, SPAN_START, SPAN_END)
     return layers.staging.read(spark)
