@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -207,3 +208,35 @@ def test_files_follow_the_size_of_the_data(spark):
     rows = spark.range(0, 3000, 1, 30).select("id", F.date_add(F.lit(D(2024, 1, 1)), (F.col("id") % 90).cast("int")).alias("day"))
     writes.append(rows, table)
     assert len(spark.read.parquet(table.path).inputFiles()) == 3
+
+
+def month_files(path):
+    return {str(p): p.stat().st_mtime_ns for p in Path(path.removeprefix("file:")).glob("*_month=*/*.parquet")}
+
+
+def test_merges_laid_beside_the_months_read_like_rewritten_ones(spark):
+    """Stored repeats stay unless a batch has their key; the newest batch wins; months are rewritten by settling only."""
+    columns = (("id", "bigint"), ("day", "date"), ("cost", "double"), ("v", "string"))
+    schema = "id bigint, day date, cost double, v string"
+    keys = ["id", "day", "cost"]
+    first = [(1, D(2024, 1, 2), 0.0, "a"), (2, D(2024, 1, 3), None, "b"), (2, D(2024, 1, 3), None, "c"), (3, None, 1.0, "d"),
+             (4, D(2024, 3, 1), 1.0, "e"), (4, D(2024, 3, 1), 1.0, "e")]
+    batches = [[(1, D(2024, 1, 2), -0.0, "f"), (5, D(2024, 2, 1), 1.0, "g")], [], [(1, D(2024, 1, 2), 0.0, "h"), (3, None, 1.0, "i")],
+               [(2, D(2024, 1, 3), None, "j")]]
+    tables = [ParquetTable(new_location(spark, "merged"), columns, "day", "day_month") for _ in range(2)]
+    for table in tables:
+        writes.create_replace(spark.createDataFrame(first, schema), table)
+    files = month_files(tables[1].path)
+    for batch in batches:
+        for table, rewrite in zip(tables, (True, False)):
+            writes.merge(spark.createDataFrame(batch, schema), table, keys, rewrite=rewrite)
+        assert values(spark, tables[0]) == values(spark, tables[1])
+    assert files and month_files(tables[1].path) == files
+    with pytest.raises(writes.WriteRefused):
+        twice = [(9, D(2024, 1, 2), 0.0, "x"), (9, D(2024, 1, 2), -0.0, "y")]
+        writes.merge(spark.createDataFrame(twice, schema), tables[1], keys, rewrite=False)
+    january = tables[1].read_months(spark, "2024-01-01", "2024-02-01")
+    assert sorted(r.v for r in january.collect()) == ["h", "j"]
+    writes.append(spark.createDataFrame([(1, D(2024, 1, 2), 0.0, "k")], schema), tables[1])
+    assert tables[1].unsettled_merges(spark) is None
+    assert values(spark, tables[1]) == sorted([*values(spark, tables[0]), "k"])

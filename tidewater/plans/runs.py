@@ -163,7 +163,8 @@ def fold_loads(
     Each load's rows are staged alone (same filters, dedup and labels as a batch run)
     and merged by trip key, so a newer load replaces the stored version.  The list of
     loads is one row per load time, small next to the rows themselves.  After a stop, only
-    the loads that are not merged yet are read and staged.
+    the loads that are not merged yet are read and staged.  Loads touch many months, so their
+    months are rewritten once, after the last merge.
     """
     log = ProgressLog.beside(layers, log_name)
     done = log.done(spark)
@@ -171,6 +172,7 @@ def fold_loads(
     loads = [r[0] for r in raw.select("extracted_at").distinct().orderBy("extracted_at").collect()]
     loads = [load for load in loads if load.isoformat() not in done]
     if not loads:
+        writes.settle(spark, layers.staging)
         return
     # All open loads are staged by one job, written once partitioned by load; each merge then
     # reads only its own load's folder.
@@ -184,8 +186,9 @@ def fold_loads(
         load_id = (load - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
         path = f"{staged_loads}/load_id={load_id}"
         batch = spark.read.parquet(path) if path_exists(spark, path) else layers.staging.empty(spark)
-        writes.merge(batch, layers.staging, TRIP_KEY, stored_batch=True)
+        writes.merge(batch, layers.staging, TRIP_KEY, stored_batch=True, rewrite=False)
         log.mark(spark, load.isoformat())
+    writes.settle(spark, layers.staging)
     remove_own_scratch(spark, staged_loads)
 
 

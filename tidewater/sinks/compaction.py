@@ -45,6 +45,7 @@ def compact(spark: SparkSession, table: ParquetTable) -> DataFrame:
     if not table.partitioned or table.load_col:
         raise ValueError(f"{table.path} is not partitioned by month alone")
     writes.finish_rewrite(spark, table)
+    writes.settle(spark, table)
     before = files_and_bytes(spark, table)
     crowded = {m: -(-size // LARGE) for m, (files, size) in before.items() if files > 1 + -(-size // SMALL)}
     if not crowded:

@@ -14,6 +14,9 @@ that no read has to merge the footers of all files.  Column descriptions are sto
 
 While months are being rewritten from a copy, ``_rewriting.json`` names the copy, and reads take
 these months from it.
+
+Merged batches may lie beside the months for a while, in ``_merged``; ``_merged.json`` tells how many
+there are.  Reads put their rows in the place of the stored rows with the same key.
 """
 
 from __future__ import annotations
@@ -25,9 +28,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from tidewater.functions.bounds import as_naive, month_start
 from tidewater.session import path_exists, read_text, write_text
@@ -43,6 +46,8 @@ _WIDENING = (
 REFUSED = "refused: "
 #: Field metadata that names the table column a stored column belongs to.
 _PART_OF = "column"
+#: Numbers the merged batches that lie beside the months, oldest first.
+MERGE = "merge"
 
 
 def holds(wide: str, narrow: str) -> bool:
@@ -132,6 +137,14 @@ class ParquetTable:
         if unfinished := self.unfinished_rewrite(spark):
             copy, months = unfinished
             df = df.where(~F.coalesce(self.of_months(months), F.lit(False))).unionByName(reader.parquet(copy))
+        if merged := self.unsettled_merges(spark):
+            keys, count, _ = merged
+            fields = StructType([*self.stored_columns(spark).fields, StructField(MERGE, IntegerType())])
+            batches = self.with_partition(spark.read.schema(fields).parquet(self.merged_folder).where(F.col(MERGE) <= count))
+            # The newest batch with a key has its rows; the month is part of the key, so that reads can skip others.
+            newest = F.rank().over(Window.partitionBy(self.partition_col, *keys).orderBy(F.desc(MERGE)))
+            both = df.withColumn(MERGE, F.lit(0)).unionByName(batches)
+            df = both.withColumn("__age", newest).where("__age = 1").select(*df.columns)
         return df
 
     def of_months(self, months: Sequence[dt.date | None]) -> Column:
@@ -155,6 +168,22 @@ class ParquetTable:
     def note_rewrite(self, spark: SparkSession, copy: str, months: Sequence[dt.date | None]) -> None:
         write_text(spark, self.rewrite_note, json.dumps({"copy": copy, "months": [m and m.isoformat() for m in months]}))
 
+    @property
+    def merged_folder(self) -> str:
+        return f"{self.path}/_merged"
+
+    def unsettled_merges(self, spark: SparkSession) -> tuple[list[str], int, list[dt.date | None]] | None:
+        """Key, number and months of the merged batches that lie beside the months."""
+        text = read_text(spark, f"{self.merged_folder}.json") if self.partitioned else None
+        if not text:
+            return None
+        note = json.loads(text)
+        return note["keys"], note["count"], [dt.date.fromisoformat(m) if m else None for m in note["months"]]
+
+    def note_merges(self, spark: SparkSession, keys: Sequence[str], count: int, months: Sequence[dt.date | None]) -> None:
+        note = {"keys": list(keys), "count": count, "months": [m and m.isoformat() for m in months]}
+        write_text(spark, f"{self.merged_folder}.json", json.dumps(note) if count else "")
+
     def as_stored(self, df: DataFrame, stored: StructType) -> tuple[DataFrame, StructType]:
         """Rows in the columns of the files, and the stored columns with those that the rows add.
 

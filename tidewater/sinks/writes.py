@@ -7,6 +7,9 @@ The rules of a strategy are part of that write: a row that breaks one stops it,
 stays as it was.  The write also notes which partitions it fills, so that those left without
 rows can be emptied.  Untouched partitions are never read or written.  One writer per table is
 assumed.
+
+Many merges in a row would rewrite the same months again and again.  They can lay their batches
+beside the months instead, which the next write of another kind, or ``settle``, rewrites once.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.storagelevel import StorageLevel
 from tidewater.functions.bounds import as_naive, in_window
 from tidewater.functions.keys import null_safe_match
 from tidewater.session import fs_path, new_location, path_exists, read_text, remove_own_scratch, write_text
-from tidewater.sinks.table import REFUSED, ParquetTable, fitted, holds, months_of_window
+from tidewater.sinks.table import MERGE, REFUSED, ParquetTable, fitted, holds, months_of_window
 
 
 class WriteRefused(ValueError):
@@ -186,6 +189,7 @@ def append(df: DataFrame, table: ParquetTable) -> None:
 
     Columns new to an open table are added, and its types widen where the batch needs it.
     """
+    settle(df.sparkSession, table)
     rows = table.with_partition(table.conform(df))
     if table.load_col:
         rows = rows.withColumn(table.load_col, F.lit(uuid.uuid4().hex))
@@ -241,6 +245,7 @@ def replace_window(
     """
     _no_loads(table)
     spark = df.sparkSession
+    settle(spark, table)
     s, e = as_naive(start), as_naive(end)
     if granularity == "date" and (late := [b for b in (s, e) if b.time() != dt.time(0)]):
         raise WriteRefused(f"date window bounds must be midnight, got {late[0]}")
@@ -267,6 +272,7 @@ def replace_months(df: DataFrame, table: ParquetTable, months: Sequence[dt.date]
     A batch row of another month is refused.
     """
     _no_loads(table)
+    settle(df.sparkSession, table)
     rows = table.with_partition(table.conform(df))
     month = F.col(table.partition_col)
     refusal = F.raise_error(F.lit(f"{REFUSED}batch has rows outside the months to replace"))
@@ -298,6 +304,7 @@ def delete_insert(df: DataFrame, table: ParquetTable, key: str, stored_batch: bo
     the month of ``key`` only the batch's months are rewritten.
     """
     _no_loads(table)
+    settle(df.sparkSession, table)
     with _computed_once(table.conform(df), stored_batch) as batch:
         months = None
         if table.partition_of == key:
@@ -306,24 +313,59 @@ def delete_insert(df: DataFrame, table: ParquetTable, key: str, stored_batch: bo
         _replace_keys(table, batch, [key], months)
 
 
-def merge(df: DataFrame, table: ParquetTable, keys: Sequence[str], stored_batch: bool = False) -> None:
+def merge(df: DataFrame, table: ParquetTable, keys: Sequence[str], stored_batch: bool = False, rewrite: bool = True) -> None:
     """Upsert by primary key: every stored row of a batch key is replaced by the batch row.
 
     Keys match NULL-safely.  A batch holding a key twice is refused before any write.
     When the partition column derives from a key column only the batch's months are
     rewritten; otherwise the whole table is.
+
+    Without ``rewrite`` the batch is stored beside its months, which stay as they are until
+    :func:`settle`; reads see the same rows either way.  A series of merges then costs as much as
+    its batches and not as much as the months that they touch.  The table must have declared columns
+    and be partitioned by the month of a key column.
     """
     _no_loads(table)
+    spark = df.sparkSession
+    by_month = table.partition_of in keys
+    if not rewrite and not (by_month and table.columns):
+        raise ValueError(f"{table.path} has no declared columns or is not partitioned by the month of a key column")
+    beside = table.unsettled_merges(spark)
+    if beside and (rewrite or beside[0] != list(keys)):
+        settle(spark, table)
+        beside = None
     with _computed_once(table.conform(df), stored_batch) as batch:
-        by_month = table.partition_of in keys
         month = table.partition_value() if by_month else F.lit(None).cast("date")
-        counts = batch.groupBy(*keys, month.alias("month")).agg(F.count(F.lit(1)).alias("rows"))
-        # One row per month: which months the batch fills, and whether a key is repeated.
-        with _guarded(df.sparkSession, table, None):
+        # Equal keys have equal hashes, so the keys themselves are compared only if a hash is repeated.
+        counts = batch.groupBy(F.xxhash64(*keys).alias("key"), month.alias("month")).agg(F.count(F.lit(1)).alias("rows"))
+        # One row per month: which months the batch fills, and whether a key may be repeated.
+        with _guarded(spark, table, None):
             summary = counts.groupBy("month").agg(F.max("rows").alias("most")).collect()
-        if any(r["most"] > 1 for r in summary):
+        if any(r["most"] > 1 for r in summary) and batch.groupBy(*keys).count().where("count > 1").head(1):
             raise WriteRefused(f"batch holds a key of {tuple(keys)} more than once")
-        _replace_keys(table, batch, keys, [r["month"] for r in summary] if by_month else None)
+        months = [r["month"] for r in summary] if by_month else None
+        if rewrite:
+            _replace_keys(table, batch, keys, months)
+            return
+        _, count, before = beside or (keys, 0, [])
+        batch.write.mode("overwrite").parquet(f"{table.merged_folder}/{MERGE}={count + 1}")
+        table.note_merges(spark, keys, count + 1, list({*before, *months}))
+        spark.catalog.refreshByPath(table.path)
+
+
+def settle(spark: SparkSession, table: ParquetTable) -> None:
+    """Rewrite the months that merged batches lie beside, each once, so that its files hold what reads see.
+
+    After a stop it can simply be repeated.
+    """
+    merged = table.unsettled_merges(spark)
+    if merged is None:
+        return
+    keys, _, months = merged
+    _replace_months(table, table.read(spark, with_partition=True).where(table.of_months(months)), months)
+    table.note_merges(spark, keys, 0, [])
+    table.empty(spark).write.mode("overwrite").parquet(table.merged_folder)
+    spark.catalog.refreshByPath(table.path)
 
 
 def _replace_keys(table: ParquetTable, batch: DataFrame, keys: Sequence[str], months: list | None) -> None:
