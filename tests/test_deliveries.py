@@ -11,7 +11,7 @@ from comparison import assert_same_rows
 from pyspark.sql import functions as F
 
 from tidewater.plans import deliveries as dl
-from tidewater.plans import runs
+from tidewater.plans import runs, trips
 from tidewater.plans.layers import Layers, load_seed, refresh_months
 from tidewater.plans.staging_jobs import report_sql
 from tidewater.plans.tripschema import SPAN_END, SPAN_START
@@ -101,6 +101,23 @@ def test_monthly_runs_end_like_a_backfill_and_resume(spark, small, delivered, mo
     assert layers.ingestion.read(spark).count() == read_table(spark, small, "ingested_trips").count()
 
 
+def test_versions_are_found_once_for_all_open_runs(spark, tmp_path, monkeypatch):
+    found, keep = [], trips.keep_latest
+    monkeypatch.setattr(trips, "keep_latest", lambda *a: (found.append(a[1]), keep(*a))[1])
+    files = []
+    for run, fares_ in enumerate(([1.0, 2.0, 2.0], [2.0, 3.0], [3.0]), 1):  # made-up trips of January, some delivered again
+        trip_file(path := tmp_path / f"{run}.parquet", fares_)
+        pq.write_table(pq.read_table(path).append_column("total_amount", pa.array([10.0 * run] * len(fares_))), path)
+        files.append((str(path), "yellow", T.replace(month=run + 1)))
+    deliveries = spark.createDataFrame(files, "path string, taxi_type string, delivered_at timestamp_ntz")
+    seed = spark.createDataFrame([(1, "Card")], "payment_type_id bigint, payment_type_name string")
+    layers = Layers.fresh(spark)
+    log = dl.run_monthly_schedule(spark, layers, seed, deliveries).orderBy("run_month").collect()
+    assert [(r.files, r.new_rows, r.trip_count, r.total_amount) for r in log] == [(1, 3, 2, 20.0), (1, 2, 3, 50.0), (1, 1, 3, 60.0)]
+    assert len(found) == 1
+    assert len(layers.ingestion.read(spark).collect()) == 6
+
+
 def test_undone_loads_leave_no_trace(spark, small):
     layers, stored = Layers.fresh(spark), read_table(spark, small, "ingested_trips")
     dl.adopt_loads(stored, layers)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ from tidewater.functions.bounds import as_naive, in_window
 from tidewater.plans.ingest import ingest_files
 from tidewater.plans.layers import LOAD, Layers, load_seed, refresh_months
 from tidewater.plans.staging_jobs import staged_sql
+from tidewater.plans.trips import newest_by_step
 from tidewater.plans.tripschema import SPAN_END, SPAN_START, TAXI_TYPES, ddl
+from tidewater.session import new_location
 from tidewater.sinks import writes
 from tidewater.sinks.table import ParquetTable, months_of_window
 from tidewater.sources.files import LOAD_REPORT_SCHEMA, NothingLoaded, SourceFile
@@ -84,6 +87,61 @@ def load_due_files(spark: SparkSession, layers: Layers, sources: Sequence[Source
 # ---------------------------------------------------------------------------- monthly runs
 
 
+def _load_delivered(
+    spark: SparkSession, layers: Layers, deliveries: DataFrame, start, end, taxi_types: Sequence[str]
+) -> list[str]:
+    """Load the files delivered in ``[start, end)``; return the names of their loads."""
+    wanted = deliveries.where(in_window("delivered_at", start, end) & F.col("taxi_type").isin(list(taxi_types)))
+    files = wanted.select("path", "taxi_type", F.col("delivered_at").cast("string").alias("at")).orderBy("at", "taxi_type", "path").collect()
+    if files:
+        load_due_files(spark, layers, [SourceFile(r["path"], r["taxi_type"], i, r["at"]) for i, r in enumerate(files)], start)
+    return [load_name(r["path"]) for r in files]
+
+
+def _touched(spark: SparkSession, layers: Layers, loads: DataFrame, span: tuple) -> dict[int, list[tuple]]:
+    """Per run the pickup months of its loads, with their files and rows; ``loads`` has the run of every load."""
+    table = layers.ingestion
+    rows = table.read(spark, with_partition=True).where(F.col(table.partition_col).isin(months_of_window(*span)))
+    found = (
+        rows.groupBy(table.load_col, F.col(table.partition_col).alias("pickup_month"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .join(F.broadcast(loads), table.load_col)
+        .groupBy("run", "pickup_month")
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("new_rows"))
+    )
+    runs: dict[int, list[tuple]] = {}
+    for r in found.collect():
+        runs.setdefault(r["run"], []).append((r["pickup_month"], r["files"], r["new_rows"]))
+    return runs
+
+
+def _rebuild(spark: SparkSession, layers: Layers, seed: DataFrame, start, touched: Sequence[tuple]) -> DataFrame:
+    """Rebuild the touched months in all layers; return a row for each, as :func:`run_deliveries` does."""
+    load_seed(spark, layers, seed)
+    months = [month for month, _, _ in touched]
+    refresh_months(spark, layers, months)
+
+    amount = F.sum(F.when(~F.isnan("total_amount"), F.col("total_amount")))
+    staged = layers.staging.read(spark, with_partition=True) if months else layers.staging.empty(spark)
+    month = F.col(layers.staging.partition_col) if months else F.lit(None).cast("date")
+    left = staged.groupBy(month.alias("pickup_month")).agg(F.count(F.lit(1)).alias("trip_count"), amount.alias("total_amount"))
+    new = spark.createDataFrame(list(touched), "pickup_month date, files bigint, new_rows bigint")
+    return new.join(left.where(F.col("pickup_month").isin(months)), "pickup_month", "left").select(
+        F.lit(as_naive(start).date()).alias("run_month"),
+        "pickup_month",
+        "files",
+        "new_rows",
+        F.coalesce("trip_count", F.lit(0)).alias("trip_count"),
+        F.coalesce("total_amount", F.lit(0.0)).alias("total_amount"),
+    )
+
+
+def _runs_of_loads(spark: SparkSession, layers: Layers, runs: Sequence[Sequence[str]]) -> DataFrame:
+    """The loads of some runs, each with the number of its run, from 1."""
+    rows = [(load, number) for number, loads in enumerate(runs, 1) for load in loads]
+    return spark.createDataFrame(rows, f"{layers.ingestion.load_col} string, run int").distinct()
+
+
 def run_deliveries(
     spark: SparkSession,
     layers: Layers,
@@ -102,39 +160,28 @@ def run_deliveries(
     and its staged trips and revenue after the run.  Repeating a run rebuilds the same months
     from the same loads; files that are still missing are tried again.
     """
-    wanted = deliveries.where(in_window("delivered_at", start, end) & F.col("taxi_type").isin(list(taxi_types)))
-    files = wanted.select("path", "taxi_type", F.col("delivered_at").cast("string").alias("at")).orderBy("at", "taxi_type", "path").collect()
-    if not files:
+    loads = _load_delivered(spark, layers, deliveries, start, end, taxi_types)
+    if not loads:
         return spark.createDataFrame([], ddl(_TOUCHED))
-    load_seed(spark, layers, seed)
-    load_due_files(spark, layers, [SourceFile(r["path"], r["taxi_type"], i, r["at"]) for i, r in enumerate(files)], start)
+    touched = _touched(spark, layers, _runs_of_loads(spark, layers, [loads]), span)
+    return _rebuild(spark, layers, seed, start, touched.get(1, []))
 
-    table = layers.ingestion
-    of_run = F.col(table.load_col).isin([load_name(r["path"]) for r in files])
-    in_span = F.col(table.partition_col).isin(months_of_window(*span))
-    touched = (
-        table.read(spark, with_partition=True)
-        .where(of_run & in_span)
-        .groupBy(F.col(table.partition_col).alias("pickup_month"))
-        .agg(F.count_distinct(table.load_col).alias("files"), F.count(F.lit(1)).alias("new_rows"))
-        .collect()
-    )
-    months = [r["pickup_month"] for r in touched]
-    refresh_months(spark, layers, months)
 
-    amount = F.sum(F.when(~F.isnan("total_amount"), F.col("total_amount")))
-    staged = layers.staging.read(spark, with_partition=True) if months else layers.staging.empty(spark)
-    month = F.col(layers.staging.partition_col) if months else F.lit(None).cast("date")
-    left = staged.groupBy(month.alias("pickup_month")).agg(F.count(F.lit(1)).alias("trip_count"), amount.alias("total_amount"))
-    new = spark.createDataFrame([tuple(r) for r in touched], "pickup_month date, files bigint, new_rows bigint")
-    return new.join(left.where(F.col("pickup_month").isin(months)), "pickup_month", "left").select(
-        F.lit(as_naive(start).date()).alias("run_month"),
-        "pickup_month",
-        "files",
-        "new_rows",
-        F.coalesce("trip_count", F.lit(0)).alias("trip_count"),
-        F.coalesce("total_amount", F.lit(0.0)).alias("total_amount"),
-    )
+def _versions_of_runs(spark: SparkSession, layers: Layers, loads: DataFrame, months: Sequence[dt.date], span: tuple) -> DataFrame:
+    """The versions that staging keeps in some months after each of several runs, stored by month.
+
+    Loads of no run count as there before the first.
+    """
+    table, by_month = layers.ingestion, layers.staging
+    rows = table.read(spark, with_partition=True).where(F.col(table.partition_col).isin(list(months)))
+    numbered = rows.join(F.broadcast(loads), table.load_col, "left").withColumn("run", F.coalesce("run", F.lit(0)))
+    found = by_month.with_partition(newest_by_step(numbered, *span, "run"))
+    path = new_location(spark, "versions")
+    found.write.partitionBy(by_month.partition_col).parquet(path)
+    # Small tasks sort their rows by month in memory when they write them to the staging table.
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    return reader.read.schema(found.schema).parquet(path)
 
 
 def run_monthly_schedule(
@@ -142,21 +189,34 @@ def run_monthly_schedule(
 ) -> DataFrame:
     """One run for every calendar month with deliveries, oldest first; return the rows of all runs.
 
+    The runs that are still to be done load their files first, in order.  What each of them has to
+    stage, the newest versions among the files up to its own, is then found for all by one job, so
+    that late files do not have the same months sorted out again in every run.  Each run replaces its
+    months from that.
+
     A finished run is noted with its rows and not repeated.  After a stop, the unfinished run is the
     first that is done again.  A month none of whose files can be loaded is passed over, and its
     files stay due.
     """
-    log = finished_runs(layers)
+    log, span = finished_runs(layers), (SPAN_START, SPAN_END)
     month = F.trunc(F.col("delivered_at").cast("date"), "MM")
     asked = deliveries.where(F.col("taxi_type").isin(list(taxi_types))).select(month.alias("run_month")).distinct()
     if log.exists(spark):
         asked = asked.join(log.read(spark), "run_month", "left_anti")
+    runs: dict[dt.date, list[str]] = {}
     for (run_month,) in asked.orderBy("run_month").collect():
         end = (run_month + dt.timedelta(days=31)).replace(day=1)
         try:
-            rows = run_deliveries(spark, layers, seed, deliveries, run_month, end, taxi_types)
+            runs[run_month] = _load_delivered(spark, layers, deliveries, run_month, end, taxi_types)
         except NothingLoaded:
             continue
+    if runs:
+        loads = _runs_of_loads(spark, layers, list(runs.values()))
+        touched = _touched(spark, layers, loads, span)
+        versions = _versions_of_runs(spark, layers, loads, sorted({m for rows in touched.values() for m, _, _ in rows}), span)
+    for number, run_month in enumerate(runs, 1):
+        newest = versions.where((F.col("run") <= number) & (F.col("until").isNull() | (F.col("until") > number)))
+        rows = _rebuild(spark, replace(layers, versions=newest), seed, run_month, touched.get(number, []))
         found = [tuple(r) for r in rows.collect()] or [(run_month, None, 0, 0, 0, 0.0)]
         writes.append(spark.createDataFrame(found, ddl(_TOUCHED)).coalesce(1), log)
     done = log.read(spark) if log.exists(spark) else spark.createDataFrame([], ddl(_TOUCHED))

@@ -73,14 +73,15 @@ def ingest_files(
 
     Unreadable sources are skipped and reported; :class:`NothingLoaded` is raised when
     none loads.  Every call adds its sources anew, unless ``loads`` names them: a load whose name
-    the table already has is replaced.
+    the table already has is replaced.  Named loads are deliveries, which mostly hold the trips of one
+    month; their rows are not shuffled.
     """
     run = uuid.uuid4().hex[:12]
     names = dict(enumerate(loads or [f"{run}-{i}" for i in range(len(sources))]))
 
     def put(rows: DataFrame) -> None:
         if target.load_col:
-            writes.put_loads(target.conform(rows), target)
+            writes.put_loads(target.conform(rows), target, by_load=loads is not None)
         else:
             writes.append(rows.drop(LOAD), target)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ from tidewater.plans.tripschema import (
     STAGED_COLUMNS,
     STAGED_COMMENTS,
 )
-from tidewater.plans.trips import stage_trips, trips_report
+from tidewater.plans.trips import label_payments, stage_trips, trips_report
 from tidewater.session import new_location
 from tidewater.sinks import writes
 from tidewater.sinks.table import ParquetTable
@@ -80,6 +80,8 @@ class Layers:
     staging: ParquetTable
     report: ParquetTable
     check_results: ParquetTable
+    # The trip versions to stage, found beforehand for several runs and stored by month; None to find them in the ingestion layer.
+    versions: DataFrame | None = field(default=None, compare=False)
 
     @classmethod
     def at(cls, root: str) -> Layers:
@@ -239,8 +241,12 @@ def refresh_months(spark: SparkSession, layers: Layers, months: Sequence[dt.date
         return table.read(spark, with_partition=True).where(F.col(table.partition_col).isin(list(months))).drop(*table.folders)
 
     with batched_check_results(spark, layers):
-        staged = stage_trips(of_months(layers.ingestion), layers.lookup.read(spark), start, end)
-        writes.replace_months(staged, layers.staging, months)
+        if layers.versions is None:
+            staged = stage_trips(of_months(layers.ingestion), layers.lookup.read(spark), start, end)
+        else:
+            found = layers.versions.where(F.col(layers.staging.partition_col).isin(list(months)))
+            staged = label_payments(found, layers.lookup.read(spark))
+        writes.replace_months(staged, layers.staging, months, by_month=layers.versions is not None)
         record_checks(spark, layers, run_checks(of_months(layers.staging), "staged_trips", STAGING_CHECKS))
         writes.replace_months(trips_report(of_months(layers.staging)), layers.report, months)
         record_checks(spark, layers, run_checks(of_months(layers.report), "trips_report", REPORT_CHECKS))

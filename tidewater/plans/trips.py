@@ -6,12 +6,12 @@ Both are pure ``DataFrame -> DataFrame`` functions; the layer runs in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.bounds import in_window
 from tidewater.functions.values import nan_to_null
-from tidewater.operators.dedup import keep_latest
+from tidewater.operators.dedup import keep_latest, version_order
 from tidewater.operators.enrich import enrich
 from tidewater.operators.filters import non_negative_pred
 from tidewater.operators.rollup import daily_rollup
@@ -37,21 +37,9 @@ def stageable(raw: DataFrame, start, end) -> DataFrame:
     )
 
 
-def stage_trips(
-    raw: DataFrame, lookup: DataFrame, start, end, per_load: bool = False, with_load_time: bool = False
-) -> DataFrame:
-    """Staging rows for the window ``[start, end)``.
-
-    Filter, then keep the newest load of every trip key (ties by the other output
-    columns, NULLs last), then label the payment code from the lookup ('unknown' for a
-    NULL or unlisted code).  Filters come first: every filtered column is part of the
-    key, so the order cannot change which version wins, and the filters reach the scan.
-
-    With ``per_load`` every load is staged on its own (the load time joins the key) and
-    ``extracted_at`` is kept, so all loads of a fold are staged by one job;
-    ``with_load_time`` keeps the kept version's ``extracted_at`` as a last column.
-    """
-    rows = stageable(raw, start, end).select(
+def _candidates(raw: DataFrame, start, end, *more: str) -> DataFrame:
+    """The rows that pass staging's filters, with the columns that staging takes over."""
+    return stageable(raw, start, end).select(
         "vendor_id",
         *TRIP_KEY,
         nan_to_null("passenger_count").cast("bigint").alias("passenger_count"),
@@ -64,9 +52,12 @@ def stage_trips(
         "total_amount",
         "taxi_type",
         "extracted_at",
+        *more,
     )
-    keys = (*TRIP_KEY, "extracted_at") if per_load else TRIP_KEY
-    latest = keep_latest(rows, keys, "extracted_at", STAGE_TIEBREAK)
+
+
+def label_payments(latest: DataFrame, lookup: DataFrame, *more: str) -> DataFrame:
+    """Staging rows from the kept versions: their payment code gets its name, or 'unknown'."""
     labelled = enrich(
         latest,
         lookup,
@@ -75,12 +66,47 @@ def stage_trips(
         {"payment_type_name": "payment_type_name"},
         {"payment_type_name": UNKNOWN_PAYMENT},
     )
-    extra = ["extracted_at"] if per_load or with_load_time else []
     return labelled.select(
-        *[c for c in STAGED_NAMES if c != "row_number"], F.lit(1).cast("bigint").alias("row_number"), *extra
+        *[c for c in STAGED_NAMES if c != "row_number"], F.lit(1).cast("bigint").alias("row_number"), *more
     )
 
 
+def stage_trips(
+    raw: DataFrame, lookup: DataFrame, start, end, per_load: bool = False, with_load_time: bool = False
+) -> DataFrame:
+    """Staging rows for the window ``[start, end)``.
+
+    Filter, then keep the newest load of every trip key (ties by the other output
+    columns, NULLs last), then label the payment code from the lookup ('unknown' for a
+    NULL or unlisted code).  Filters come first: every filtered column is part of the
+    key, so the order cannot change which version wins, and the filters reach the scan.
+
+    With ``per_load`` every load is staged on its own (the load time joins the key) and
+    ``extracted_at`` is kept, so all loads of a fold are staged by one job;
+    ``with_load_time`` keeps the kept version's ``extracted_at`` as a last column.
+    """
+    keys = (*TRIP_KEY, "extracted_at") if per_load else TRIP_KEY
+    latest = keep_latest(_candidates(raw, start, end), keys, "extracted_at", STAGE_TIEBREAK)
+    return label_payments(latest, lookup, *(["extracted_at"] if per_load or with_load_time else []))
+
+
+def newest_by_step(raw: DataFrame, start, end, step: str) -> DataFrame:
+    """The versions that staging keeps after any step, when rows arrive in numbered steps.
+
+    A version is the newest of its trip from its own ``step`` on, until the first step that brings a
+    newer one (``until``, NULL if none does).  The rows after step n, ``step <= n`` and ``until``
+    later or NULL, are those that :func:`stage_trips` keeps of all rows up to step n, without
+    the payment names.  They are dealt by ranges of pickup time.
+    """
+    # First one row per trip and step, so that a trip with very many rows does not reach one task as a whole.
+    kept = keep_latest(_candidates(raw, start, end, step), (*TRIP_KEY, step), "extracted_at", STAGE_TIEBREAK)
+    # The fare is left out of the ranges: 0.0 and -0.0 are one key, but could lie in two ranges.
+    dealt = kept.repartitionByRange(*[c for c in TRIP_KEY if c != "fare_amount"])
+    newer = Window.partitionBy(*TRIP_KEY).orderBy(*version_order("extracted_at", STAGE_TIEBREAK))
+    until = F.min(step).over(newer.rowsBetween(Window.unboundedPreceding, -1))
+    return dealt.withColumn("until", until).where(F.col("until").isNull() | (F.col("until") > F.col(step)))
+
+
 def trips_report(staged: DataFrame, start=None, end=None) -> DataFrame:
     """Daily report: trips and money per pickup date, taxi type and payment name.
 

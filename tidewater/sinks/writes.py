@@ -90,11 +90,12 @@ def _guarded(spark: SparkSession, table: ParquetTable, stored: StructType | None
         table.save_columns(spark, stored)
 
 
-def _write(table: ParquetTable, rows: DataFrame, mode: str, replaces: str = "dynamic") -> set[dt.date | None]:
+def _write(table: ParquetTable, rows: DataFrame, mode: str, replaces: str = "dynamic", in_place: bool = False) -> set[dt.date | None]:
     """Write rows that have their partition columns; return the months that they fill.
 
     With mode ``overwrite`` the rows replace the partitions they fill (``dynamic``) or the whole
-    table (``static``), whatever the session's own setting is.
+    table (``static``), whatever the session's own setting is.  Rows that are written ``in_place``
+    are not shuffled: each of their tasks has rows of few partitions.
     """
     spark = rows.sparkSession
     if replaces == "dynamic":
@@ -109,7 +110,8 @@ def _write(table: ParquetTable, rows: DataFrame, mode: str, replaces: str = "dyn
         # splits large months and joins small ones.
         month = F.coalesce(F.col(table.partition_col).cast("string"), F.lit(""))
         rows = rows.observe(seen, F.collect_set(month).alias("months"))
-        rows = rows.hint("rebalance", *[F.col(c) for c in table.folders])
+        if not in_place:
+            rows = rows.hint("rebalance", *[F.col(c) for c in table.folders])
     writer = rows.write.mode(mode).option("partitionOverwriteMode", replaces)
     with _guarded(spark, table, stored):
         (writer.partitionBy(*table.folders) if table.folders else writer).parquet(table.path)
@@ -137,11 +139,11 @@ def _replace_all(table: ParquetTable, df: DataFrame) -> None:
         spark.catalog.refreshByPath(table.path)
 
 
-def _replace_months(table: ParquetTable, rows: DataFrame, months: Sequence[dt.date | None]) -> None:
+def _replace_months(table: ParquetTable, rows: DataFrame, months: Sequence[dt.date | None], by_month: bool = False) -> None:
     """Replace all rows of some months, among them months that get none."""
     spark = rows.sparkSession
     present = stored_months(spark, table)
-    filled = _write(table, rows, "overwrite")
+    filled = _write(table, rows, "overwrite", in_place=by_month)
     for month in (set(months) & present) - filled:
         table.empty(spark).write.mode("overwrite").parquet(table.partition_path(month))
     if not present and not filled:
@@ -196,12 +198,13 @@ def append(df: DataFrame, table: ParquetTable) -> None:
     _write(table, rows, "append")
 
 
-def put_loads(df: DataFrame, table: ParquetTable) -> None:
+def put_loads(df: DataFrame, table: ParquetTable, by_load: bool = False) -> None:
     """Add whole loads, named in the table's load column; a load that is there already is replaced.
 
-    So a load that stopped half-way, or whose end was not noted, can simply be put again.
+    So a load that stopped half-way, or whose end was not noted, can simply be put again.  With
+    ``by_load`` the rows are read from a file or few per load, and written as they lie, without a shuffle.
     """
-    _write(table, table.with_partition(df), "overwrite")
+    _write(table, table.with_partition(df), "overwrite", in_place=by_load)
 
 
 def _replace_checked(table: ParquetTable, given: DataFrame, rows: DataFrame) -> None:
@@ -266,10 +269,11 @@ def replace_window(
     _replace_months(table, rows, months)
 
 
-def replace_months(df: DataFrame, table: ParquetTable, months: Sequence[dt.date]) -> None:
+def replace_months(df: DataFrame, table: ParquetTable, months: Sequence[dt.date], by_month: bool = False) -> None:
     """Replace all rows of some months, given by their first days; those without new rows end up empty.
 
-    A batch row of another month is refused.
+    A batch row of another month is refused.  ``by_month`` says that the batch is read from files that
+    hold one or few months each: it is then written as it lies, without a shuffle.
     """
     _no_loads(table)
     settle(df.sparkSession, table)
@@ -277,7 +281,7 @@ def replace_months(df: DataFrame, table: ParquetTable, months: Sequence[dt.date]
     month = F.col(table.partition_col)
     refusal = F.raise_error(F.lit(f"{REFUSED}batch has rows outside the months to replace"))
     inside = F.coalesce(table.of_months(months), F.lit(False))
-    _replace_months(table, rows.withColumn(table.partition_col, F.when(inside, month).otherwise(refusal)), months)
+    _replace_months(table, rows.withColumn(table.partition_col, F.when(inside, month).otherwise(refusal)), months, by_month)
 
 
 def move_loads(source: ParquetTable, target: ParquetTable, spark: SparkSession, loads: Sequence[str]) -> None:
