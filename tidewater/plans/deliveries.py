@@ -136,7 +136,7 @@ def _rebuild(spark: SparkSession, layers: Layers, seed: DataFrame, start, touche
     )
 
 
-def _runs_of_loads(spark: SparkSession, layers: Layers, runs: Sequence[Sequence[str]]) -> DataFrame:
+def runs_of_loads(spark: SparkSession, layers: Layers, runs: Sequence[Sequence[str]]) -> DataFrame:
     """The loads of some runs, each with the number of its run, from 1."""
     rows = [(load, number) for number, loads in enumerate(runs, 1) for load in loads]
     return spark.createDataFrame(rows, f"{layers.ingestion.load_col} string, run int").distinct()
@@ -163,21 +163,25 @@ def run_deliveries(
     loads = _load_delivered(spark, layers, deliveries, start, end, taxi_types)
     if not loads:
         return spark.createDataFrame([], ddl(_TOUCHED))
-    touched = _touched(spark, layers, _runs_of_loads(spark, layers, [loads]), span)
+    touched = _touched(spark, layers, runs_of_loads(spark, layers, [loads]), span)
     return _rebuild(spark, layers, seed, start, touched.get(1, []))
 
 
-def _versions_of_runs(spark: SparkSession, layers: Layers, loads: DataFrame, months: Sequence[dt.date], span: tuple) -> DataFrame:
-    """The versions that staging keeps in some months after each of several runs, stored by month.
+def versions_of_runs(layers: Layers, rows: DataFrame, loads: DataFrame, months: Sequence[dt.date], span: tuple) -> DataFrame:
+    """The versions that staging keeps of ingested rows in some months after each of several runs.
 
     Loads of no run count as there before the first.
     """
-    table, by_month = layers.ingestion, layers.staging
-    rows = table.read(spark, with_partition=True).where(F.col(table.partition_col).isin(list(months)))
-    numbered = rows.join(F.broadcast(loads), table.load_col, "left").withColumn("run", F.coalesce("run", F.lit(0)))
-    found = by_month.with_partition(newest_by_step(numbered, *span, "run"))
-    path = new_location(spark, "versions")
-    found.write.partitionBy(by_month.partition_col).parquet(path)
+    table = layers.ingestion
+    found = rows.where(F.col(table.partition_col).isin(list(months)))
+    numbered = found.join(F.broadcast(loads), table.load_col, "left").withColumn("run", F.coalesce("run", F.lit(0)))
+    return layers.staging.with_partition(newest_by_step(numbered, *span, "run"))
+
+
+def store_versions(found: DataFrame, layers: Layers, path: str) -> DataFrame:
+    """The versions of runs, stored by month in a new folder."""
+    spark = found.sparkSession
+    found.write.partitionBy(layers.staging.partition_col).parquet(path)
     # Small tasks sort their rows by month in memory when they write them to the staging table.
     reader = spark.newSession()
     reader.conf.set("spark.sql.files.maxPartitionBytes", "16m")
@@ -211,9 +215,11 @@ def run_monthly_schedule(
         except NothingLoaded:
             continue
     if runs:
-        loads = _runs_of_loads(spark, layers, list(runs.values()))
+        loads = runs_of_loads(spark, layers, list(runs.values()))
         touched = _touched(spark, layers, loads, span)
-        versions = _versions_of_runs(spark, layers, loads, sorted({m for rows in touched.values() for m, _, _ in rows}), span)
+        months = sorted({m for rows in touched.values() for m, _, _ in rows})
+        found = versions_of_runs(layers, layers.ingestion.read(spark, with_partition=True), loads, months, span)
+        versions = store_versions(found, layers, new_location(spark, "versions"))
     for number, run_month in enumerate(runs, 1):
         newest = versions.where((F.col("run") <= number) & (F.col("until").isNull() | (F.col("until") > number)))
         rows = _rebuild(spark, replace(layers, versions=newest), seed, run_month, touched.get(number, []))

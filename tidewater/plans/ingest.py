@@ -85,7 +85,9 @@ def ingest_files(
         else:
             writes.append(rows.drop(LOAD), target)
 
-    return load_sources(_case_sensitive(spark), sources, lambda df: normalise_source(df, run_time, names), put)
+    return load_sources(
+        _case_sensitive(spark), sources, lambda df: normalise_source(df, run_time, names), put, share_repeats=loads is None
+    )
 
 
 def feed_sources(folder: str) -> list[SourceFile]:

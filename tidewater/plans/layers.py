@@ -18,7 +18,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.bounds import as_naive
+from tidewater.functions.bounds import as_naive, in_window
 from tidewater.operators.checks import (
     CHECK_RESULT_COLUMNS,
     custom_check,
@@ -39,7 +39,7 @@ from tidewater.plans.tripschema import (
 from tidewater.plans.trips import label_payments, stage_trips, trips_report
 from tidewater.session import new_location
 from tidewater.sinks import writes
-from tidewater.sinks.table import ParquetTable
+from tidewater.sinks.table import ParquetTable, months_of_window
 
 # Names the load that an ingested row came with; a partition column, not part of the rows.
 LOAD = "load"
@@ -184,11 +184,17 @@ def run_staging(
     checking cost grows with each window, not with the whole table; the table-wide
     suite is ``quality_check_suite``.
     """
-    staged = stage_trips(layers.read_ingestion(spark, start, end), layers.lookup.read(spark), start, end)
+    by_month = layers.versions is not None
+    if by_month:
+        of_months = F.col(layers.staging.partition_col).isin(months_of_window(start, end))
+        found = layers.versions.where(of_months & in_window("pickup_datetime", start, end))
+        staged = label_payments(found, layers.lookup.read(spark))
+    else:
+        staged = stage_trips(layers.read_ingestion(spark, start, end), layers.lookup.read(spark), start, end)
     if full_refresh:
         writes.full_refresh(staged, layers.staging)
     else:
-        writes.replace_window(staged, layers.staging, "pickup_datetime", start, end)
+        writes.replace_window(staged, layers.staging, "pickup_datetime", start, end, by_month=by_month)
     checked = layers.staging.read_months(spark, start, end)
     rows = record_checks(spark, layers, run_checks(checked, "staged_trips", STAGING_CHECKS))
     _enforce(rows, stop_on_failure, "staged_trips")

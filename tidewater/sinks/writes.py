@@ -238,13 +238,15 @@ def replace_window(
     start,
     end,
     granularity: str = "timestamp",
+    by_month: bool = False,
 ) -> None:
     """Delete the rows whose ``key`` lies in ``[start, end)``, then insert the batch.
 
     The delete follows the window, not the batch: an empty batch clears the window, and
     stored rows with a NULL key are kept.  A batch row outside the window is refused, since a
     rerun would otherwise duplicate it.  With ``granularity='date'`` the key is a DATE and both
-    bounds must be midnight.  Windows of whole months do not read the stored rows.
+    bounds must be midnight.  Windows of whole months do not read the stored rows.  ``by_month`` is
+    that of :func:`replace_months`.
     """
     _no_loads(table)
     spark = df.sparkSession
@@ -266,7 +268,7 @@ def replace_window(
     whole = all(b == dt.datetime(b.year, b.month, 1) for b in (s, e))
     if old is not None and not whole:
         rows = old.where(table.of_months(months) & ~inside).unionByName(rows, allowMissingColumns=table.columns is None)
-    _replace_months(table, rows, months)
+    _replace_months(table, rows, months, by_month)
 
 
 def replace_months(df: DataFrame, table: ParquetTable, months: Sequence[dt.date], by_month: bool = False) -> None:
